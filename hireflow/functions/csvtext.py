@@ -63,13 +63,19 @@ def field_at(fields: Column, position: int) -> Column:
     return na_to_null(raw)
 
 
+def whole_int32(trimmed: Column, value: Column) -> Column:
+    """The 32-bit integer named by trimmed text whose decimal value is
+    `value`; NULL unless the text is a decimal number with a whole value in
+    range."""
+    whole = (trimmed.rlike(_DECIMAL_NUMBER) & value.isNotNull() & (value == F.floor(value))
+             & value.between(INT32_MIN, INT32_MAX))
+    return F.when(whole, value.cast("int"))
+
+
 def int32_of(text: Column) -> Column:
     """The 32-bit integer a text names ('7.0' -> 7, '1e3' -> 1000), else NULL."""
     t = trim_space(text)
-    value = t.try_cast("decimal(38,10)")
-    whole = (t.rlike(_DECIMAL_NUMBER) & value.isNotNull() & (value == F.floor(value))
-             & value.between(INT32_MIN, INT32_MAX))
-    return F.when(whole, value.cast("int"))
+    return whole_int32(t, t.try_cast("decimal(38,10)"))
 
 
 def bad_int32(text: Column) -> Column:

@@ -14,9 +14,10 @@ never depends on the session time zone or ANSI setting.
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from hireflow.functions.evaluate import evaluate_once
 from hireflow.functions.text import trim_space
 
 # Groups: 1 year, 2 month, 3 day, 4 hour, 5 minute, 6 second, 7 fraction, 8 zone.
@@ -27,36 +28,62 @@ HIRE_TIME_PATTERN = (
 )
 
 
-def _part(text: Column, group: int) -> Column:
-    return F.regexp_extract(text, HIRE_TIME_PATTERN, group)
+_SEP = "\u0001"
+_REPLACEMENT = _SEP.join(f"${i}" for i in range(1, 9))
+
+
+def hire_time_parts(text: Column | str) -> Column:
+    """ARRAY of the 8 parts (year, month, day, hour, minute, second, fraction,
+    zone) of a readable-looking text, '' for absent parts; NULL when the text
+    does not have the shape. One regular-expression pass per row."""
+    t = trim_space(F.col(text) if isinstance(text, str) else text)
+    parts = F.split(F.regexp_replace(t, HIRE_TIME_PATTERN, _REPLACEMENT), _SEP)
+    return F.when((F.size(parts) == 8) & ~t.contains(_SEP), parts)
 
 
 def _or_default(part: Column, default: str) -> Column:
     return F.when(part == "", F.lit(default)).otherwise(part)
 
 
-def hire_ts(text: Column | str) -> Column:
-    """Timestamp (without zone) of a hire time text, NULL when unreadable."""
-    t = trim_space(F.col(text) if isinstance(text, str) else text)
-    fraction = F.rpad(F.substring(_part(t, 7), 1, 6), 6, "0")
+def ts_from_parts(parts: Column) -> Column:
+    """Timestamp without zone from :func:`hire_time_parts`; NULL for
+    impossible dates or times (2021-02-30, 24:00)."""
+    p = [F.element_at(parts, i) for i in range(1, 9)]
+    fraction = F.rpad(F.substring(p[6], 1, 6), 6, "0")
     canonical = F.concat(
-        _part(t, 1), F.lit("-"), _or_default(_part(t, 2), "01"), F.lit("-"),
-        _or_default(_part(t, 3), "01"), F.lit(" "), _or_default(_part(t, 4), "00"),
-        F.lit(":"), _or_default(_part(t, 5), "00"), F.lit(":"),
-        _or_default(_part(t, 6), "00"), F.lit("."), fraction,
+        p[0], F.lit("-"), _or_default(p[1], "01"), F.lit("-"), _or_default(p[2], "01"),
+        F.lit(" "), _or_default(p[3], "00"), F.lit(":"), _or_default(p[4], "00"), F.lit(":"),
+        _or_default(p[5], "00"), F.lit("."), fraction,
     )
-    return F.when(t.rlike(HIRE_TIME_PATTERN), canonical.try_cast("timestamp_ntz"))
+    return canonical.try_cast("timestamp_ntz")
+
+
+def hire_ts(text: Column | str) -> Column:
+    """Timestamp (without zone) of a hire time text, NULL when unreadable.
+
+    As a single expression the parts are re-derived for every use; on a
+    DataFrame prefer :func:`add_hire_ts`, which computes them once per row.
+    """
+    return ts_from_parts(hire_time_parts(text))
+
+
+def add_hire_ts(df: DataFrame, text: str = "datetime", name: str = "hire_ts",
+                parts: str | None = None) -> DataFrame:
+    """Adds column `name` (hire time of column `text`), computing the parsed
+    parts once per row; keeps them as column `parts` when given."""
+    parts_col = parts or f"_{name}_parts"
+    parted = evaluate_once(df, **{parts_col: hire_time_parts(text)})
+    timed = evaluate_once(parted, **{name: ts_from_parts(F.col(parts_col))})
+    return timed if parts else timed.drop(parts_col)
 
 
 def hire_zone(text: Column | str) -> Column:
     """The written zone suffix: 'Z', '+hh:mm', '-hh:mm', or '' when none."""
-    t = trim_space(F.col(text) if isinstance(text, str) else text)
-    return _part(t, 8)
+    return F.coalesce(F.element_at(hire_time_parts(text), 8), F.lit(""))
 
 
 def has_time_part(text: Column | str) -> Column:
-    t = trim_space(F.col(text) if isinstance(text, str) else text)
-    return _part(t, 4) != ""
+    return F.coalesce(F.element_at(hire_time_parts(text), 4) != "", F.lit(False))
 
 
 def zone_offset_minutes(zone: Column) -> Column:

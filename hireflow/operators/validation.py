@@ -22,7 +22,9 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from hireflow.functions.csvtext import field_at, int32_of
+from hireflow.functions.csvtext import field_at, whole_int32
+from hireflow.functions.text import trim_space
+from hireflow.functions.evaluate import evaluate_once
 from hireflow.schemas import (
     BAD_TYPE, COLUMNS, DUPLICATE_KEY, DUPLICATE_VALUE, INT_COLUMNS, NULL_KEY, TOO_MANY_FIELDS,
     UNIQUE_COLUMN,
@@ -39,18 +41,25 @@ def field_values(parsed: DataFrame, table: str) -> DataFrame:
 
 
 def typed_values(valued: DataFrame, table: str) -> DataFrame:
-    """Typed table columns plus ``bad_type``; typed ids are NULL on a bad line."""
+    """Typed table columns plus ``bad_type``; typed ids are NULL on a bad line.
+
+    Trimmed text and its decimal value are computed once per field
+    (:func:`evaluate_once`) and referenced afterwards.
+    """
     ints = INT_COLUMNS[table]
-    casts = {name: int32_of(F.col(f"{name}_text")) for name in ints}
+    staged = evaluate_once(valued, **{f"_{n}_t": trim_space(F.col(f"{n}_text")) for n in ints})
+    staged = evaluate_once(staged, **{f"_{n}_d": F.col(f"_{n}_t").try_cast("decimal(38,10)")
+                                      for n in ints})
+    staged = evaluate_once(staged, **{f"_{n}_i": whole_int32(F.col(f"_{n}_t"), F.col(f"_{n}_d"))
+                                      for n in ints})
     bad = F.lit(False)
-    for name in ints:
-        bad = bad | (F.col(f"{name}_text").isNotNull() & casts[name].isNull())
-    out = valued.withColumn("bad_type", bad)
-    for name in COLUMNS[table]:
-        value = (F.when(~F.col("bad_type"), casts[name]) if name in ints
-                 else F.col(f"{name}_text"))
-        out = out.withColumn(name, value)
-    return out
+    for n in ints:
+        bad = bad | (F.col(f"{n}_text").isNotNull() & F.col(f"_{n}_i").isNull())
+    staged = staged.withColumn("bad_type", bad)
+    values = [(F.when(~F.col("bad_type"), F.col(f"_{n}_i")) if n in ints else F.col(f"{n}_text")).alias(n)
+              for n in COLUMNS[table]]
+    internal = [f"_{n}_{k}" for n in ints for k in "tdi"]
+    return staged.select("*", *values).drop(*internal)
 
 
 def row_reason(table: str) -> Column:
@@ -96,13 +105,22 @@ def later_copies(rows: DataFrame, winners: DataFrame, key: str, order=ARRIVAL_OR
 class TableCheck:
     """Check results for one table: loaded rows and rejected lines.
 
-    ``lines`` are :func:`checked_lines` output. Nothing runs until a result
-    is used; callers materialise ``lines`` once when several results are needed.
+    ``lines`` are :func:`checked_lines` output. With ``materialize=True``
+    (the default) the checked lines are written once with a reliable
+    checkpoint: every result below branches from them (winners, copies,
+    rejects), and reading the checkpoint is cheaper than parsing and typing
+    the raw lines again in every branch.
     """
 
-    def __init__(self, lines: DataFrame, table: str, order=ARRIVAL_ORDER):
+    KEEP = ("file", "file_id", "line_no", "modified_at", "line", "field_count", "bad_type", "reason")
+
+    def __init__(self, lines: DataFrame, table: str, order=ARRIVAL_ORDER,
+                 materialize: bool = True):
         self.table = table
         self.order = tuple(order)
+        if materialize:
+            keep = [c for c in (*COLUMNS[table], *self.KEEP) if c in lines.columns]
+            lines = lines.select(*keep).checkpoint(eager=True)
         self.lines = lines
         self.valid = lines.where(F.col("reason").isNull())
         carry = [*COLUMNS[table], "file", "file_id", "line_no", "modified_at", "line"]

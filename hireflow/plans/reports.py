@@ -15,7 +15,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from hireflow.functions.datetimes import hire_ts, strict_hire_ts
+from hireflow.functions.datetimes import add_hire_ts
 
 QUARTERS = (1, 2, 3, 4)
 
@@ -25,9 +25,13 @@ def with_hire_time(hires: DataFrame, strict: bool = False) -> DataFrame:
 
     With ``strict=True`` a present but unreadable datetime fails the query.
     """
-    ts = strict_hire_ts("datetime") if strict else hire_ts("datetime")
-    return (hires.withColumn("hire_ts", ts)
-            .withColumn("hire_year", F.year("hire_ts"))
+    timed = add_hire_ts(hires)
+    if strict:
+        unreadable = F.col("datetime").isNotNull() & F.col("hire_ts").isNull()
+        timed = timed.withColumn("hire_ts", F.when(
+            unreadable, F.raise_error(F.concat(F.lit("unreadable hire datetime: "), F.col("datetime")))
+        ).otherwise(F.col("hire_ts")))
+    return (timed.withColumn("hire_year", F.year("hire_ts"))
             .withColumn("hire_quarter", F.quarter("hire_ts")))
 
 

@@ -10,8 +10,12 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from hireflow.plans import reports
-from hireflow.sources.tables import hiring_tables, read_parquet_table
+from hireflow import schemas
+from hireflow.plans import estimates, history, importer, landing_reports, quality, reports, trends
+from hireflow.session import scratch_path
+from hireflow.sinks import exports
+from hireflow.sinks.tables import overwrite_table, write_json_lines
+from hireflow.sources.tables import hiring_tables, read_parquet_table, read_table
 
 DATABASE = "hiring"
 REPORT_YEAR = 2021
@@ -116,3 +120,253 @@ def run_distinct_jobs_per_department(spark: SparkSession, folder: str) -> DataFr
 
 def run_unmatched_hires(spark: SparkSession, folder: str) -> DataFrame:
     return reports.unmatched_hires(*_tables(spark, folder))
+
+
+# --- the landing bucket -----------------------------------------------------
+
+def run_list_landing_csv_files(spark: SparkSession, folder: str) -> DataFrame:
+    files, _ = landing(spark, folder)
+    return landing_reports.list_landing_csv_files(files)
+
+
+def run_route_landing_files(spark: SparkSession, folder: str) -> DataFrame:
+    files, _ = landing(spark, folder)
+    return landing_reports.route_landing_files(files)
+
+
+def run_parse_landing_csv(spark: SparkSession, folder: str) -> DataFrame:
+    return landing_reports.parse_landing_csv(*landing(spark, folder))
+
+
+def run_normalize_null_tokens(spark: SparkSession, folder: str) -> DataFrame:
+    return landing_reports.normalize_null_tokens(*landing(spark, folder))
+
+
+def run_coerce_hire_types(spark: SparkSession, folder: str) -> DataFrame:
+    return landing_reports.coerce_hire_types(*landing(spark, folder))
+
+
+def run_check_hire_primary_key(spark: SparkSession, folder: str) -> DataFrame:
+    return landing_reports.check_hire_primary_key(*landing(spark, folder))
+
+
+def run_check_unique_names(spark: SparkSession, folder: str) -> DataFrame:
+    return landing_reports.check_unique_names(*landing(spark, folder))
+
+
+def run_assign_load_batches(spark: SparkSession, folder: str) -> DataFrame:
+    return landing_reports.assign_load_batches(*landing(spark, folder))
+
+
+def run_landing_duplicate_lines(spark: SparkSession, folder: str) -> DataFrame:
+    return landing_reports.landing_duplicate_lines(*landing(spark, folder))
+
+
+def run_late_hire_lines(spark: SparkSession, folder: str) -> DataFrame:
+    return landing_reports.late_hire_lines(*landing(spark, folder))
+
+
+def run_approx_late_lag_quantiles(spark: SparkSession, folder: str) -> DataFrame:
+    return landing_reports.approx_late_lag_quantiles(*landing(spark, folder))
+
+
+def run_landing_inventory_by_table(spark: SparkSession, folder: str) -> DataFrame:
+    return landing_reports.landing_inventory_by_table(*landing(spark, folder))
+
+
+def run_landing_arrivals_by_day(spark: SparkSession, folder: str) -> DataFrame:
+    files, _ = landing(spark, folder)
+    return landing_reports.landing_arrivals_by_day(files)
+
+
+# --- import -----------------------------------------------------------------
+
+def run_import_tables(spark: SparkSession, folder: str) -> DataFrame:
+    """Full refresh of the three tables in :data:`DATABASE`; returns the report."""
+    return importer.import_tables(spark, *landing(spark, folder), database=DATABASE)
+
+
+def _imported(spark: SparkSession, folder: str, table: str) -> DataFrame:
+    run_import_tables(spark, folder)
+    return read_table(spark, table, DATABASE)
+
+
+def run_import_departments(spark: SparkSession, folder: str) -> DataFrame:
+    return _imported(spark, folder, schemas.DEPARTMENTS)
+
+
+def run_import_jobs(spark: SparkSession, folder: str) -> DataFrame:
+    return _imported(spark, folder, schemas.JOBS)
+
+
+def run_import_hired_employees(spark: SparkSession, folder: str) -> DataFrame:
+    return _imported(spark, folder, schemas.HIRED_EMPLOYEES)
+
+
+def run_import_rejects(spark: SparkSession, folder: str) -> DataFrame:
+    return _imported(spark, folder, "import_rejects")
+
+
+def run_import_hires_keep_prefix(spark: SparkSession, folder: str) -> DataFrame:
+    """Batch-committed hire load; writes hired_employees_prefix and returns it."""
+    result = importer.import_hires_keep_prefix(*landing(spark, folder))
+    spark.sql(f"CREATE DATABASE IF NOT EXISTS `{DATABASE}`")
+    overwrite_table(result.rows, DATABASE, "hired_employees_prefix",
+                    schemas.DDL[schemas.HIRED_EMPLOYEES])
+    failure = spark.createDataFrame([(result.failed_file, result.failed_batch)],
+                                    "failed_file STRING, failed_batch INT")
+    overwrite_table(failure, DATABASE, "hired_employees_prefix_failure")
+    return spark.read.table(f"`{DATABASE}`.`hired_employees_prefix`")
+
+
+def run_refresh_and_report(spark: SparkSession, folder: str) -> DataFrame:
+    """Full import, then both yearly reports on the fresh tables; the
+    above-mean report is written, the quarterly report returned."""
+    run_import_tables(spark, folder)
+    hires = read_table(spark, schemas.HIRED_EMPLOYEES, DATABASE)
+    departments = read_table(spark, schemas.DEPARTMENTS, DATABASE)
+    jobs = read_table(spark, schemas.JOBS, DATABASE)
+    overwrite_table(reports.departments_above_mean(hires, departments, REPORT_YEAR),
+                    DATABASE, "departments_above_mean")
+    return reports.hires_by_quarter(hires, departments, jobs, REPORT_YEAR)
+
+
+def run_read_table(spark: SparkSession, folder: str) -> DataFrame:
+    """Registers the folder's hiring tables in the catalog, then reads one by
+    exact name."""
+    spark.sql(f"CREATE DATABASE IF NOT EXISTS `{DATABASE}_source`")
+    for name in schemas.TABLES:
+        overwrite_table(read_parquet_table(spark, folder, name), f"{DATABASE}_source", name)
+    return read_table(spark, schemas.HIRED_EMPLOYEES, f"{DATABASE}_source")
+
+
+# --- history ----------------------------------------------------------------
+
+def run_upsert_landing_hires(spark: SparkSession, folder: str) -> DataFrame:
+    hires = read_parquet_table(spark, folder, schemas.HIRED_EMPLOYEES)
+    merged = history.upsert_landing_hires(hires, *landing(spark, folder))
+    spark.sql(f"CREATE DATABASE IF NOT EXISTS `{DATABASE}`")
+    overwrite_table(merged.checkpoint(eager=True), DATABASE, "hired_employees_merged")
+    return spark.read.table(f"`{DATABASE}`.`hired_employees_merged`")
+
+
+def run_diff_landing_against_table(spark: SparkSession, folder: str) -> DataFrame:
+    files, lines = landing(spark, folder)
+    new = importer.plan_import(files, lines).table(schemas.HIRED_EMPLOYEES)
+    old = read_parquet_table(spark, folder, schemas.HIRED_EMPLOYEES)
+    return history.diff_hires(new, old)
+
+
+def run_hire_version_history(spark: SparkSession, folder: str) -> DataFrame:
+    return history.hire_version_history(*landing(spark, folder))
+
+
+# --- quality ----------------------------------------------------------------
+
+def run_hire_datetime_quality(spark: SparkSession, folder: str) -> DataFrame:
+    return quality.hire_datetime_quality(read_parquet_table(spark, folder, schemas.HIRED_EMPLOYEES))
+
+
+def run_invalid_hire_datetimes(spark: SparkSession, folder: str) -> DataFrame:
+    return quality.invalid_hire_datetimes(read_parquet_table(spark, folder, schemas.HIRED_EMPLOYEES))
+
+
+def run_hires_table_profile(spark: SparkSession, folder: str) -> DataFrame:
+    return quality.hires_table_profile(read_parquet_table(spark, folder, schemas.HIRED_EMPLOYEES))
+
+
+def run_duplicate_hire_candidates(spark: SparkSession, folder: str) -> DataFrame:
+    return quality.duplicate_hire_candidates(
+        read_parquet_table(spark, folder, schemas.HIRED_EMPLOYEES))
+
+
+def run_department_name_conflicts(spark: SparkSession, folder: str) -> DataFrame:
+    return quality.department_name_conflicts(read_parquet_table(spark, folder, schemas.DEPARTMENTS))
+
+
+def run_job_title_conflicts(spark: SparkSession, folder: str) -> DataFrame:
+    return quality.job_title_conflicts(read_parquet_table(spark, folder, schemas.JOBS))
+
+
+def run_offset_boundary_hires(spark: SparkSession, folder: str) -> DataFrame:
+    return quality.offset_boundary_hires(read_parquet_table(spark, folder, schemas.HIRED_EMPLOYEES))
+
+
+def run_impute_missing_department(spark: SparkSession, folder: str) -> DataFrame:
+    hires, departments, _ = _tables(spark, folder)
+    return quality.impute_missing_department(hires, departments)
+
+
+def run_hire_entity_resolution(spark: SparkSession, folder: str) -> DataFrame:
+    return quality.hire_entity_resolution(read_parquet_table(spark, folder, schemas.HIRED_EMPLOYEES))
+
+
+# --- estimates and samples --------------------------------------------------
+
+def run_approx_distinct_names_per_department(spark: SparkSession, folder: str) -> DataFrame:
+    hires, departments, _ = _tables(spark, folder)
+    return estimates.approx_distinct_names_per_department(hires, departments)
+
+
+def run_approx_heavy_hitter_jobs(spark: SparkSession, folder: str) -> DataFrame:
+    return estimates.approx_heavy_hitter_jobs(read_parquet_table(spark, folder, schemas.HIRED_EMPLOYEES))
+
+
+def run_approx_median_hire_time_per_department(spark: SparkSession, folder: str) -> DataFrame:
+    hires, departments, _ = _tables(spark, folder)
+    return estimates.approx_median_hire_time_per_department(hires, departments, REPORT_YEAR)
+
+
+def run_stratified_hire_sample(spark: SparkSession, folder: str) -> DataFrame:
+    hires, departments, _ = _tables(spark, folder)
+    return estimates.stratified_hire_sample(hires, departments, k=100)
+
+
+# --- quarterly series -------------------------------------------------------
+
+def run_quarter_over_quarter_growth(spark: SparkSession, folder: str) -> DataFrame:
+    hires, departments, _ = _tables(spark, folder)
+    return trends.quarter_over_quarter_growth(hires, departments)
+
+
+def run_forecast_next_quarter_hires(spark: SparkSession, folder: str) -> DataFrame:
+    hires, departments, _ = _tables(spark, folder)
+    return trends.forecast_next_quarter_hires(hires, departments)
+
+
+def run_hiring_anomaly_quarters(spark: SparkSession, folder: str) -> DataFrame:
+    hires, departments, _ = _tables(spark, folder)
+    return trends.hiring_anomaly_quarters(hires, departments)
+
+
+def run_cluster_department_hiring_profiles(spark: SparkSession, folder: str) -> DataFrame:
+    hires, departments, _ = _tables(spark, folder)
+    return trends.cluster_department_hiring_profiles(hires, departments)
+
+
+# --- exports ----------------------------------------------------------------
+
+def run_export_table_json(spark: SparkSession, folder: str) -> DataFrame:
+    """JSON record per hire, also written as JSON lines under the checkpoint root."""
+    records = exports.json_records(read_parquet_table(spark, folder, schemas.HIRED_EMPLOYEES))
+    write_json_lines(records, scratch_path(spark, "hired-employees-json"))
+    return records
+
+
+def run_export_hires_by_quarter_json(spark: SparkSession, folder: str) -> DataFrame:
+    records = exports.ordered_json_records(run_hires_by_quarter(spark, folder))
+    exports.write_ordered_json_lines(records, scratch_path(spark, "hires-by-quarter-json"))
+    return records
+
+
+def run_store_hires_by_year(spark: SparkSession, folder: str) -> DataFrame:
+    target = scratch_path(spark, "hires-by-year")
+    exports.store_by_hire_year(read_parquet_table(spark, folder, schemas.HIRED_EMPLOYEES), target)
+    return exports.rows_per_partition(spark, target)
+
+
+def run_enrich_hires(spark: SparkSession, folder: str) -> DataFrame:
+    """Denormalised hires, written as table ``enriched_hires``."""
+    spark.sql(f"CREATE DATABASE IF NOT EXISTS `{DATABASE}`")
+    overwrite_table(reports.enrich_hires(*_tables(spark, folder)), DATABASE, "enriched_hires")
+    return spark.read.table(f"`{DATABASE}`.`enriched_hires`")

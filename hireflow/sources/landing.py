@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from hireflow.functions.csvtext import clean_line, csv_fields, is_data_line
+from hireflow.functions.evaluate import evaluate_once
 from hireflow.schemas import TABLES
 
 
@@ -55,17 +56,22 @@ def data_lines(files: DataFrame, lines: DataFrame, tables=TABLES,
     objects = objects.select("file_id", F.col("path").alias("file"), "table_name", "modified_at")
     # The object listing is small next to the lines; the planner broadcasts it
     # when its measured size is under the broadcast threshold, else shuffles.
-    joined = lines.join(objects, "file_id")
+    return keep_data_lines(lines.join(objects, "file_id"))
+
+
+def keep_data_lines(rows: DataFrame) -> DataFrame:
+    """Rows with ``file, file_id, line_no, table_name, modified_at, line``:
+    adds the cleaned ``text`` and drops blank lines (and rows without a line)."""
     text = clean_line(F.col("line"), F.col("line_no"))
-    return (joined.withColumn("text", text)
+    return (rows.where(F.col("line").isNotNull()).withColumn("text", text)
             .where(is_data_line(F.col("text")))
             .select("file", "file_id", "line_no", "table_name", "modified_at", "line", "text"))
 
 
 def parse_lines(data: DataFrame) -> DataFrame:
     """Adds ``fields`` (ARRAY<STRING>) and ``field_count`` to data lines."""
-    return (data.withColumn("fields", csv_fields(F.col("text")))
-            .withColumn("field_count", F.size("fields")))
+    parsed = evaluate_once(data, fields=csv_fields(F.col("text")))
+    return parsed.withColumn("field_count", F.size("fields"))
 
 
 def line_ranks(data: DataFrame, block_lines: int = 1 << 20) -> DataFrame:
