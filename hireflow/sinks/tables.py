@@ -13,11 +13,25 @@ def conform(df: DataFrame, ddl: str) -> DataFrame:
     return df.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in schema.fields])
 
 
+def table_location(spark, database: str, name: str) -> str:
+    """Where table `database.name` is stored: under the session's warehouse."""
+    return f"{spark.conf.get('spark.sql.warehouse.dir').rstrip('/')}/{database}.db/{name}"
+
+
 def overwrite_table(df: DataFrame, database: str, name: str, ddl: str | None = None) -> None:
-    """Replaces catalog table `database.name` with `df` (Parquet)."""
+    """Replaces catalog table `database.name` with `df` (Parquet).
+
+    The table keeps a fixed location, so a new session (whose catalog has
+    not seen the table yet) replaces the same data instead of failing on an
+    existing folder.
+    """
     if ddl:
         df = conform(df, ddl)
-    df.write.mode("overwrite").format("parquet").saveAsTable(f"`{database}`.`{name}`")
+    spark = df.sparkSession
+    spark.sql(f"CREATE DATABASE IF NOT EXISTS `{database}`")
+    (df.write.mode("overwrite").format("parquet")
+     .option("path", table_location(spark, database, name))
+     .saveAsTable(f"`{database}`.`{name}`"))
 
 
 def write_json_lines(records: DataFrame, folder: str, column: str = "record") -> None:

@@ -195,15 +195,23 @@ def start_watermarked_counts(stream: DataFrame, root: str, checkpoint: str,
                              lateness: str = "45 days",
                              trigger: dict | None = None) -> StreamingQuery:
     """Hires per department and hire day; a hire whose time is more than
-    `lateness` behind the latest hire time seen is dropped as too late."""
-    timed = add_hire_ts(valid_hire_rows(stream)).where(
-        F.col("hire_ts").isNotNull())
-    counts = (timed.withWatermark("hire_ts", lateness)
-              .groupBy("department_id", F.window("hire_ts", "1 day").alias("day"))
+    `lateness` behind the latest hire time seen is dropped as too late.
+
+    Watermarks need a zone-aware timestamp, so the wall-clock hire time is
+    read as if it were UTC; days are then UTC days, which equal the written
+    calendar days whatever the session time zone.
+    """
+    timed = add_hire_ts(valid_hire_rows(stream)).where(F.col("hire_ts").isNotNull())
+    epoch = F.lit("1970-01-01 00:00:00").cast("timestamp_ntz")
+    event = F.timestamp_micros(F.timestamp_diff("MICROSECOND", epoch, F.col("hire_ts")))
+    counts = (timed.withColumn("event_time", event).withWatermark("event_time", lateness)
+              .groupBy("department_id", F.window("event_time", "1 day").alias("day"))
               .agg(F.count(F.lit(1)).alias("hires")))
 
     def sink(batch: DataFrame, batch_id: int) -> None:
-        out = batch.select("department_id", F.to_date(F.col("day.start")).alias("hire_date"), "hires")
+        day = F.date_from_unix_date(F.floor(F.unix_micros(F.col("day.start")) / 86_400_000_000)
+                                    .cast("int"))
+        out = batch.select("department_id", day.alias("hire_date"), "hires")
         _write_partition(out, root, batch_id)
 
     writer = (counts.writeStream.outputMode("update").foreachBatch(sink)
