@@ -33,8 +33,10 @@ INT32_MIN, INT32_MAX = -2147483648, 2147483647
 
 def clean_line(line: Column, line_no: Column) -> Column:
     """Drop a byte order mark on line 1 and one trailing carriage return."""
-    no_bom = F.when(line_no == 1, F.regexp_replace(line, r"\A\x{FEFF}", "")).otherwise(line)
-    return F.regexp_replace(no_bom, r"\r\z", "")
+    no_bom = F.when((line_no == 1) & line.startswith("\ufeff"), F.substr(line, F.lit(2))
+                    ).otherwise(line)
+    return F.when(no_bom.endswith("\r"), F.substr(no_bom, F.lit(1), F.length(no_bom) - 1)
+                  ).otherwise(no_bom)
 
 
 def is_data_line(cleaned: Column) -> Column:
@@ -49,8 +51,13 @@ def unquote(field: Column) -> Column:
 
 
 def csv_fields(cleaned: Column) -> Column:
-    """ARRAY<STRING> of a line's fields, unquoted; an empty field is ''."""
-    return F.transform(F.split(cleaned, _COMMA_OUTSIDE_QUOTES, -1), unquote)
+    """ARRAY<STRING> of a line's fields, unquoted; an empty field is ''.
+
+    Lines without a double quote (most of them) take a plain split on
+    commas; only quoted lines pay for the quote-aware pattern.
+    """
+    quoted = F.transform(F.split(cleaned, _COMMA_OUTSIDE_QUOTES, -1), unquote)
+    return F.when(cleaned.contains('"'), quoted).otherwise(F.split(cleaned, ",", -1))
 
 
 def na_to_null(field: Column) -> Column:

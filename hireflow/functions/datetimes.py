@@ -18,27 +18,37 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hireflow.functions.evaluate import evaluate_once
-from hireflow.functions.text import trim_space
 
 # Groups: 1 year, 2 month, 3 day, 4 hour, 5 minute, 6 second, 7 fraction, 8 zone.
 HIRE_TIME_PATTERN = (
-    r"^(\d{4})(?:-(\d{2})(?:-(\d{2}))?)?"
-    r"(?:[T ](\d{2}):(\d{2})(?::(\d{2})(?:\.(\d+))?)?)?"
-    r"(Z|[+-]\d{2}:\d{2})?$"
+    r"^([0-9]{4})(?:-([0-9]{2})(?:-([0-9]{2}))?)?"
+    r"(?:[T ]([0-9]{2}):([0-9]{2})(?::([0-9]{2})(?:\.([0-9]+))?)?)?"
+    r"(Z|[+-][0-9]{2}:[0-9]{2})?$"
 )
-
+# The same shape with surrounding white space (any Unicode space) allowed,
+# so trimming and matching take one pass.
+_PADDED_PATTERN = r"(?U)^\s*" + HIRE_TIME_PATTERN[1:-1] + r"\s*$"
 
 _SEP = "\u0001"
 _REPLACEMENT = _SEP.join(f"${i}" for i in range(1, 9))
 
 
+def _split_parts(text: Column) -> Column:
+    return F.split(F.regexp_replace(text, _PADDED_PATTERN, _REPLACEMENT), _SEP)
+
+
+def _parts_if_matched(split: Column, text: Column) -> Column:
+    # A text that does not match comes back unchanged, as one element (the
+    # separator never occurs in readable text).
+    return F.when((F.size(split) == 8) & ~text.contains(_SEP), split)
+
+
 def hire_time_parts(text: Column | str) -> Column:
     """ARRAY of the 8 parts (year, month, day, hour, minute, second, fraction,
     zone) of a readable-looking text, '' for absent parts; NULL when the text
-    does not have the shape. One regular-expression pass per row."""
-    t = trim_space(F.col(text) if isinstance(text, str) else text)
-    parts = F.split(F.regexp_replace(t, HIRE_TIME_PATTERN, _REPLACEMENT), _SEP)
-    return F.when((F.size(parts) == 8) & ~t.contains(_SEP), parts)
+    does not have the shape."""
+    col = F.col(text) if isinstance(text, str) else text
+    return _parts_if_matched(_split_parts(col), col)
 
 
 def _or_default(part: Column, default: str) -> Column:
@@ -69,11 +79,13 @@ def hire_ts(text: Column | str) -> Column:
 
 def add_hire_ts(df: DataFrame, text: str = "datetime", name: str = "hire_ts",
                 parts: str | None = None) -> DataFrame:
-    """Adds column `name` (hire time of column `text`), computing the parsed
-    parts once per row; keeps them as column `parts` when given."""
+    """Adds column `name` (hire time of column `text`), running the pattern
+    once per row; keeps the parsed parts as column `parts` when given."""
     parts_col = parts or f"_{name}_parts"
-    parted = evaluate_once(df, **{parts_col: hire_time_parts(text)})
+    split = evaluate_once(df, **{f"_{name}_split": _split_parts(F.col(text))})
+    parted = split.withColumn(parts_col, _parts_if_matched(F.col(f"_{name}_split"), F.col(text)))
     timed = evaluate_once(parted, **{name: ts_from_parts(F.col(parts_col))})
+    timed = timed.drop(f"_{name}_split")
     return timed if parts else timed.drop(parts_col)
 
 

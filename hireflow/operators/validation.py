@@ -22,8 +22,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from hireflow.functions.csvtext import field_at, whole_int32
-from hireflow.functions.text import trim_space
+from hireflow.functions.csvtext import field_at, int32_of
 from hireflow.functions.evaluate import evaluate_once
 from hireflow.schemas import (
     BAD_TYPE, COLUMNS, DUPLICATE_KEY, DUPLICATE_VALUE, INT_COLUMNS, NULL_KEY, TOO_MANY_FIELDS,
@@ -33,46 +32,85 @@ from hireflow.schemas import (
 ARRIVAL_ORDER = ("file", "line_no")
 
 
-def field_values(parsed: DataFrame, table: str) -> DataFrame:
-    """One text column per table column (``<name>_text``), NA tokens as NULL."""
-    cols = [field_at(F.col("fields"), i + 1).alias(f"{name}_text")
-            for i, name in enumerate(COLUMNS[table])]
+def _as_tables(tables) -> tuple[str, ...]:
+    return (tables,) if isinstance(tables, str) else tuple(tables)
+
+
+def _columns_of(tables: tuple[str, ...]) -> list[str]:
+    return list(dict.fromkeys(c for t in tables for c in COLUMNS[t]))
+
+
+def field_values(parsed: DataFrame, tables) -> DataFrame:
+    """One text column per table column (``<name>_text``), NA tokens as NULL.
+
+    Fields bind to columns by position, per the line's table; a column the
+    line's table lacks is NULL. Lines of several tables are handled in one
+    pass.
+    """
+    tables = _as_tables(tables)
+    cols = []
+    for name in _columns_of(tables):
+        owners = [t for t in tables if name in COLUMNS[t]]
+        if len(tables) == 1:
+            value = field_at(F.col("fields"), COLUMNS[owners[0]].index(name) + 1)
+        else:
+            value = None
+            for t in owners:
+                branch = field_at(F.col("fields"), COLUMNS[t].index(name) + 1)
+                cond = F.col("table_name") == t
+                value = F.when(cond, branch) if value is None else value.when(cond, branch)
+        cols.append(value.alias(f"{name}_text"))
     return parsed.select("*", *cols)
 
 
-def typed_values(valued: DataFrame, table: str) -> DataFrame:
+def typed_values(valued: DataFrame, tables) -> DataFrame:
     """Typed table columns plus ``bad_type``; typed ids are NULL on a bad line.
 
-    Trimmed text and its decimal value are computed once per field
-    (:func:`evaluate_once`) and referenced afterwards.
+    Plain integers (most ids) go through a direct cast; only text it
+    rejects ('7.0', '1e3', Unicode spaces) takes the decimal route of
+    :func:`int32_of`. The direct cast also strips ASCII control characters
+    around the digits. Each value is computed once per row
+    (:func:`evaluate_once`).
     """
-    ints = INT_COLUMNS[table]
-    staged = evaluate_once(valued, **{f"_{n}_t": trim_space(F.col(f"{n}_text")) for n in ints})
-    staged = evaluate_once(staged, **{f"_{n}_d": F.col(f"_{n}_t").try_cast("decimal(38,10)")
-                                      for n in ints})
-    staged = evaluate_once(staged, **{f"_{n}_i": whole_int32(F.col(f"_{n}_t"), F.col(f"_{n}_d"))
-                                      for n in ints})
+    tables = _as_tables(tables)
+    ints = [c for c in _columns_of(tables) if any(c in INT_COLUMNS[t] for t in tables)]
+    staged = evaluate_once(valued, **{
+        f"_{n}_i": F.coalesce(F.col(f"{n}_text").try_cast("int"),
+                              F.when(F.col(f"{n}_text").isNotNull(), int32_of(F.col(f"{n}_text"))))
+        for n in ints})
     bad = F.lit(False)
     for n in ints:
         bad = bad | (F.col(f"{n}_text").isNotNull() & F.col(f"_{n}_i").isNull())
     staged = staged.withColumn("bad_type", bad)
     values = [(F.when(~F.col("bad_type"), F.col(f"_{n}_i")) if n in ints else F.col(f"{n}_text")).alias(n)
-              for n in COLUMNS[table]]
-    internal = [f"_{n}_{k}" for n in ints for k in "tdi"]
+              for n in _columns_of(tables)]
+    internal = [f"_{n}_i" for n in ints]
     return staged.select("*", *values).drop(*internal)
 
 
-def row_reason(table: str) -> Column:
+def row_reason(tables) -> Column:
     """The first failing row-level check (1-3), NULL when the line passes."""
-    return (F.when(F.col("field_count") > len(COLUMNS[table]), F.lit(TOO_MANY_FIELDS))
+    tables = _as_tables(tables)
+    if len(tables) == 1:
+        width = F.lit(len(COLUMNS[tables[0]]))
+    else:
+        width = None
+        for t in tables:
+            cond = F.col("table_name") == t
+            n = F.lit(len(COLUMNS[t]))
+            width = F.when(cond, n) if width is None else width.when(cond, n)
+    return (F.when(F.col("field_count") > width, F.lit(TOO_MANY_FIELDS))
             .when(F.col("bad_type"), F.lit(BAD_TYPE))
             .when(F.col("id").isNull(), F.lit(NULL_KEY)))
 
 
-def checked_lines(parsed: DataFrame, table: str) -> DataFrame:
-    """Parsed lines of one table with typed columns and ``reason`` for checks 1-3."""
-    typed = typed_values(field_values(parsed.where(F.col("table_name") == table), table), table)
-    return typed.withColumn("reason", row_reason(table))
+def checked_lines(parsed: DataFrame, tables) -> DataFrame:
+    """Parsed lines of one table (or several, in one pass) with typed columns
+    and ``reason`` for checks 1-3."""
+    tables = _as_tables(tables)
+    mine = parsed.where(F.col("table_name").isin(*tables))
+    typed = typed_values(field_values(mine, tables), tables)
+    return typed.withColumn("reason", row_reason(tables))
 
 
 def _order_struct(order: tuple[str, ...], extra: list[str] = ()) -> Column:

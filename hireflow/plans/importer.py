@@ -31,7 +31,7 @@ class ImportPlan:
     """Lazy results of one import: per-table checks, rejects and the report."""
 
     objects: DataFrame          # routed CSV objects (routed or not)
-    parsed: DataFrame           # parsed data lines of routed objects
+    parsed: DataFrame           # checked data lines of routed objects
     checks: dict[str, TableCheck]
 
     def table(self, name: str) -> DataFrame:
@@ -48,14 +48,30 @@ class ImportPlan:
         return load_report(self.objects, self.parsed, self.checks)
 
 
+def check_all_tables(parsed: DataFrame) -> DataFrame:
+    """Checked lines (checks 1-3) of every table, in one pass over the lines,
+    with the union of the tables' columns (NULL where a table lacks one)."""
+    keep = [*TableCheck.KEEP, "table_name", *dict.fromkeys(c for t in TABLES for c in COLUMNS[t])]
+    return checked_lines(parsed, TABLES).select(*keep)
+
+
 def plan_import(files: DataFrame, lines: DataFrame, order=ARRIVAL_ORDER,
-                parsed: DataFrame | None = None) -> ImportPlan:
-    """Builds the lazy import of all three tables; nothing runs yet."""
+                materialize: bool = False) -> ImportPlan:
+    """Builds the import of all three tables.
+
+    With ``materialize=True`` the checked lines of all tables are written
+    once with a reliable checkpoint (one job) and every result reads them;
+    otherwise nothing runs until a result is used.
+    """
     objects = route_objects(files)
-    if parsed is None:
-        parsed = parse_lines(data_lines(files, lines))
-    checks = {name: TableCheck(checked_lines(parsed, name), name, order) for name in TABLES}
-    return ImportPlan(objects, parsed, checks)
+    parsed = parse_lines(data_lines(files, lines))
+    checked = check_all_tables(parsed)
+    if materialize:
+        checked = checked.checkpoint(eager=True)
+    checks = {name: TableCheck(checked.where(F.col("table_name") == name), name, order,
+                               materialize=False)
+              for name in TABLES}
+    return ImportPlan(objects, checked, checks)
 
 
 def load_report(objects: DataFrame, parsed: DataFrame, checks: dict[str, TableCheck]) -> DataFrame:
@@ -95,17 +111,17 @@ def import_tables(spark: SparkSession, files: DataFrame, lines: DataFrame, datab
 
     Returns the per-object load report. A table with no object becomes empty.
     Rejected lines are written to `quarantine_table` with their reason.
-    Running it twice leaves the same tables.
+    Running it twice leaves the same tables. Every line is read, parsed and
+    checked (one checkpoint) before the first table is replaced.
     """
-    parsed = parse_lines(data_lines(files, lines)).checkpoint(eager=True)
-    plan = plan_import(files, lines, parsed=parsed)
-    report = plan.report().checkpoint(eager=True)
-    spark.sql(f"CREATE DATABASE IF NOT EXISTS `{database}`")
+    plan = plan_import(files, lines, materialize=True)
     for name in TABLES:
         overwrite_table(plan.table(name), database, name, DDL[name])
     overwrite_table(plan.rejects(), database, quarantine_table)
+    report = plan.report()
     if report_table:
         overwrite_table(report, database, report_table)
+        return spark.read.table(f"`{database}`.`{report_table}`")
     return report
 
 
