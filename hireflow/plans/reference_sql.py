@@ -200,3 +200,141 @@ ENRICH_HIRES_SQL = _with("""
 SELECT h.id, h.name, h.datetime, h.hire_ts, h.department_id, d.name AS department_name,
        h.job_id, j.title AS job_title
 FROM timed h JOIN departments d ON h.department_id = d.id JOIN jobs j ON h.job_id = j.id""")
+
+HIRE_DATETIME_QUALITY_SQL = _with("""
+, forms AS (
+  SELECT CASE WHEN datetime IS NULL THEN 'null'
+              WHEN hire_ts IS NULL THEN 'unreadable'
+              WHEN NOT has_time THEN 'date_only'
+              WHEN zone = 'Z' THEN 'utc'
+              WHEN zone <> '' THEN 'offset'
+              ELSE 'local' END AS form,
+         datetime <> t AS padded
+  FROM hire_times)
+SELECT form, CAST(count(*) AS BIGINT) AS hires, CAST(count(*) FILTER (WHERE padded) AS BIGINT) AS padded
+FROM forms GROUP BY form""")
+
+INVALID_HIRE_DATETIMES_SQL = _with("""
+SELECT id, datetime, department_id, job_id FROM hire_times
+WHERE datetime IS NOT NULL AND hire_ts IS NULL""")
+
+OFFSET_BOUNDARY_HIRES_SQL = _with("""
+, shifted AS (
+  SELECT id, datetime, hire_ts AS local,
+         hire_ts - to_minutes(CAST((CASE WHEN substr(zone, 1, 1) = '-' THEN -1 ELSE 1 END) *
+           (CAST(substr(zone, 2, 2) AS INT) * 60 + CAST(substr(zone, 5, 2) AS INT)) AS BIGINT)) AS utc
+  FROM hire_times
+  WHERE hire_ts IS NOT NULL AND zone NOT IN ('', 'Z')
+    AND (CAST(substr(zone, 2, 2) AS INT) * 60 + CAST(substr(zone, 5, 2) AS INT)) <> 0)
+SELECT id, datetime, CAST(year(local) AS INT) AS local_year, CAST(quarter(local) AS INT) AS local_quarter,
+       CAST(year(utc) AS INT) AS utc_year, CAST(quarter(utc) AS INT) AS utc_quarter
+FROM shifted
+WHERE year(local) <> year(utc) OR quarter(local) <> quarter(utc)""")
+
+HIRES_TABLE_PROFILE_SQL = """
+SELECT 'id' AS column_name, CAST(count(*) AS BIGINT) AS rows, CAST(count(*) - count(id) AS BIGINT) AS nulls,
+       CAST(count(DISTINCT id) AS BIGINT) AS distinct_values, CAST(NULL AS INT) AS max_length
+FROM hired_employees
+UNION ALL SELECT 'name', count(*), count(*) - count(name), count(DISTINCT name), max(length(name))
+FROM hired_employees
+UNION ALL SELECT 'datetime', count(*), count(*) - count(datetime), count(DISTINCT datetime),
+       max(length(datetime)) FROM hired_employees
+UNION ALL SELECT 'department_id', count(*), count(*) - count(department_id),
+       count(DISTINCT department_id), NULL FROM hired_employees
+UNION ALL SELECT 'job_id', count(*), count(*) - count(job_id), count(DISTINCT job_id), NULL
+FROM hired_employees"""
+
+DUPLICATE_HIRE_CANDIDATES_SQL = f"""
+WITH keyed AS (
+  SELECT id, {name_key_sql('name')} AS k,
+         regexp_replace(datetime, '^{_WS}+|{_WS}+$', '', 'g') AS dt, department_id, job_id
+  FROM hired_employees WHERE name IS NOT NULL),
+grouped AS (
+  SELECT id, min(id) OVER w AS group_id, count(*) OVER w AS group_size FROM keyed
+  WINDOW w AS (PARTITION BY k, dt, department_id, job_id))
+SELECT id, group_id, CAST(group_size AS BIGINT) AS group_size FROM grouped WHERE group_size >= 2"""
+
+DEPARTMENT_NAME_CONFLICTS_SQL = f"""
+WITH keyed AS (SELECT id, name, {name_key_sql('name')} AS name_key FROM departments
+               WHERE name IS NOT NULL),
+sized AS (SELECT *, count(*) OVER (PARTITION BY name_key) AS group_size FROM keyed)
+SELECT id AS department_id, name, name_key, CAST(group_size AS BIGINT) AS group_size
+FROM sized WHERE group_size >= 2"""
+
+JOB_TITLE_CONFLICTS_SQL = f"""
+WITH keyed AS (SELECT id, title, {name_key_sql('title')} AS title_key FROM jobs
+               WHERE title IS NOT NULL),
+sized AS (SELECT *, count(*) OVER (PARTITION BY title_key) AS group_size FROM keyed)
+SELECT id AS job_id, title, title_key, CAST(group_size AS BIGINT) AS group_size
+FROM sized WHERE group_size >= 2"""
+
+IMPUTE_MISSING_DEPARTMENT_SQL = """
+WITH training AS (
+  SELECT h.job_id, h.department_id FROM hired_employees h JOIN departments d ON h.department_id = d.id
+  WHERE h.job_id IS NOT NULL),
+pairs AS (SELECT job_id, department_id, count(*) AS n FROM training GROUP BY 1, 2),
+ranked AS (
+  SELECT *, sum(n) OVER (PARTITION BY job_id) AS total,
+         row_number() OVER (PARTITION BY job_id ORDER BY n DESC, department_id) AS r FROM pairs),
+model AS (SELECT job_id, department_id, n, total FROM ranked WHERE r = 1)
+SELECT h.id, h.job_id, CAST(m.department_id AS INT) AS predicted_department_id,
+       CAST(m.n AS BIGINT) AS support, CAST(m.n AS DOUBLE) / m.total AS confidence
+FROM hired_employees h JOIN model m ON h.job_id = m.job_id
+WHERE h.department_id IS NULL OR h.department_id NOT IN (SELECT id FROM departments)"""
+
+_SERIES = """
+, counted AS (
+  SELECT h.department_id, (h.hire_year - 2019) * 4 + h.hire_quarter - 1 AS t
+  FROM timed h JOIN departments d ON h.department_id = d.id
+  WHERE h.hire_year BETWEEN 2019 AND 2023),
+depts AS (SELECT DISTINCT department_id FROM counted),
+grid AS (SELECT department_id, t FROM depts, range(20) r(t)),
+series AS (
+  SELECT g.department_id, CAST(g.t AS INT) AS t, CAST(count(c.t) AS BIGINT) AS hires
+  FROM grid g LEFT JOIN counted c ON c.department_id = g.department_id AND c.t = g.t
+  GROUP BY g.department_id, g.t)"""
+
+QUARTER_OVER_QUARTER_GROWTH_SQL = _with(_SERIES + """
+, lagged AS (SELECT *, lag(hires) OVER (PARTITION BY department_id ORDER BY t) AS prev_hires FROM series)
+SELECT department_id, CAST(2019 + t // 4 AS INT) AS year, CAST(t % 4 + 1 AS INT) AS quarter, hires,
+       prev_hires,
+       CASE WHEN prev_hires > 0 THEN CAST(hires - prev_hires AS DOUBLE) / prev_hires END AS growth
+FROM lagged""")
+
+FORECAST_NEXT_QUARTER_HIRES_SQL = _with(_SERIES + """
+, fit AS (SELECT department_id, regr_slope(hires, t) AS slope, regr_intercept(hires, t) AS intercept
+          FROM series GROUP BY department_id)
+SELECT department_id, CAST(slope AS DOUBLE) AS slope, CAST(intercept AS DOUBLE) AS intercept,
+       CAST(intercept + slope * 20 AS DOUBLE) AS forecast FROM fit""")
+
+HIRING_ANOMALY_QUARTERS_SQL = _with(_SERIES + """
+, stats AS (SELECT department_id, avg(hires) AS mean_hires, stddev_pop(hires) AS sd_hires
+            FROM series GROUP BY department_id)
+SELECT s.department_id, CAST(2019 + s.t // 4 AS INT) AS year, CAST(s.t % 4 + 1 AS INT) AS quarter,
+       s.hires, CAST(st.mean_hires AS DOUBLE) AS mean_hires, CAST(st.sd_hires AS DOUBLE) AS sd_hires
+FROM series s JOIN stats st USING (department_id)
+WHERE st.sd_hires > 0 AND s.hires > st.mean_hires + 3 * st.sd_hires""")
+
+APPROX_HEAVY_HITTER_JOBS_SQL = """
+WITH counts AS (SELECT job_id, count(*) AS n FROM hired_employees WHERE job_id IS NOT NULL GROUP BY 1)
+SELECT job_id, CAST(n AS DOUBLE) AS hires_estimate FROM counts
+WHERE n >= 0.01 * (SELECT sum(n) FROM counts)"""
+
+STORE_HIRES_BY_YEAR_SQL = _with("""
+SELECT hire_year, CAST(count(*) AS BIGINT) AS rows FROM timed GROUP BY hire_year""")
+
+LIST_LANDING_CSV_FILES_SQL = """
+SELECT path, size_bytes, modified_at FROM landing_files WHERE suffix(path, '.csv')"""
+
+ROUTE_LANDING_FILES_SQL = """
+WITH named AS (
+  SELECT path, replace(regexp_extract(path, '[^/]*$'), '.csv', '') AS table_name
+  FROM landing_files WHERE suffix(path, '.csv'))
+SELECT path, table_name, table_name IN ('departments', 'jobs', 'hired_employees') AS routed
+FROM named"""
+
+LANDING_ARRIVALS_BY_DAY_SQL = """
+SELECT CAST(modified_at AS DATE) AS arrival_date, CAST(count(*) AS BIGINT) AS objects,
+       CAST(sum(size_bytes) AS BIGINT) AS bytes,
+       CAST(count(*) FILTER (WHERE suffix(path, '.csv')) AS BIGINT) AS csv_objects
+FROM landing_files GROUP BY 1"""
