@@ -106,3 +106,34 @@ def hire_version_history(files: DataFrame, lines: DataFrame) -> DataFrame:
     return versions.select(
         "id", "version", *VALUE_COLUMNS, F.col("modified_at").alias("valid_from"), "valid_to",
         F.col("valid_to").isNull().alias("is_current"))
+
+
+def merge_history(history: DataFrame, delivered: DataFrame) -> DataFrame:
+    """Extends a version history with the history of newer deliveries.
+
+    `delivered` is :func:`hire_version_history` over deliveries that arrived
+    after everything in `history`. Per id, the first delivered version
+    continues the current one when its values are equal; otherwise it opens a
+    new version and closes the current one. Both inputs hold one row per
+    version, so the join on id is over versions, never over lines.
+    """
+    current = history.where(F.col("is_current")).select(
+        "id", F.col("version").alias("_cur_version"),
+        *[F.col(c).alias(f"_cur_{c}") for c in VALUE_COLUMNS])
+    first = delivered.where(F.col("version") == 1).select(
+        "id", *[F.col(c).alias(f"_new_{c}") for c in VALUE_COLUMNS])
+    links = current.join(first, "id").select(
+        "id", "_cur_version", _same_values("_cur_", "_new_").alias("_continues"))
+    shifted = (delivered.join(links, "id", "left")
+               .withColumn("_continues", F.coalesce("_continues", F.lit(False)))
+               .where(~((F.col("version") == 1) & F.col("_continues")))
+               .withColumn("version", (F.col("version") + F.coalesce("_cur_version", F.lit(0))
+                                       - F.when(F.col("_continues"), 1).otherwise(0)).cast("int")))
+    opened = shifted.groupBy("id").agg(F.min(F.struct("version", "valid_from")).alias("_o"))
+    closing = opened.select("id", F.col("_o.valid_from").alias("_close_at"))
+    old = (history.join(closing, "id", "left")
+           .withColumn("valid_to", F.when(F.col("is_current") & F.col("_close_at").isNotNull(),
+                                          F.col("_close_at")).otherwise(F.col("valid_to")))
+           .withColumn("is_current", F.col("valid_to").isNull()))
+    cols = ["id", "version", *VALUE_COLUMNS, "valid_from", "valid_to", "is_current"]
+    return old.select(*cols).unionByName(shifted.select(*cols))

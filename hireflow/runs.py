@@ -258,7 +258,12 @@ def run_diff_landing_against_table(spark: SparkSession, folder: str) -> DataFram
 
 
 def run_hire_version_history(spark: SparkSession, folder: str) -> DataFrame:
-    return history.hire_version_history(*landing(spark, folder))
+    """Version history of every hire id, written as table ``hire_versions``.
+
+    Later deliveries extend that table with :func:`history.merge_history`.
+    """
+    overwrite_table(history.hire_version_history(*landing(spark, folder)), DATABASE, "hire_versions")
+    return spark.read.table(f"`{DATABASE}`.`hire_versions`")
 
 
 # --- quality ----------------------------------------------------------------

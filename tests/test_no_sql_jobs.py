@@ -209,3 +209,14 @@ def test_late_lines_match_brute_force(spark, sf001):
         if lag > timedelta(days=45):
             want[(r["file"], r["line_no"])] = lag.days
     assert got == want
+
+
+def test_history_merge_equals_history_of_all_deliveries(spark, odd):
+    files, lines = runs.landing(spark, odd)
+    times = sorted(r.modified_at for r in files.select("modified_at").collect())
+    cut = times[len(times) // 2]
+    early, late = files.where(files.modified_at <= cut), files.where(files.modified_at > cut)
+    merged = history.merge_history(history.hire_version_history(early, lines),
+                                   history.hire_version_history(late, lines))
+    whole = history.hire_version_history(files, lines)
+    assert Counter(tuple(r) for r in merged.collect()) == Counter(tuple(r) for r in whole.collect())
