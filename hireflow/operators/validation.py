@@ -124,15 +124,22 @@ def first_per_key(rows: DataFrame, key: str, order=ARRIVAL_ORDER,
     A single aggregation of ``min(struct(order..., carry...))``: partial
     aggregates combine map-side, so a hot key costs one row per task.
     """
-    carry = [c for c in (carry or rows.columns) if c not in order and c != key]
+    carry = [c for c in (carry or rows.columns) if c not in order and c not in (key, "_copies")]
     best = F.min(_order_struct(order, carry)).alias("_first")
-    return (rows.where(F.col(key).isNotNull()).groupBy(key).agg(best)
-            .select(key, *[F.col(f"_first.{c}").alias(c) for c in (*order, *carry)]))
+    return (rows.where(F.col(key).isNotNull()).groupBy(key)
+            .agg(best, F.count(F.lit(1)).alias("_copies"))
+            .select(key, *[F.col(f"_first.{c}").alias(c) for c in (*order, *carry)], "_copies"))
 
 
 def later_copies(rows: DataFrame, winners: DataFrame, key: str, order=ARRIVAL_ORDER) -> DataFrame:
-    """Rows whose `key` is held by an earlier row (the winners' positions)."""
-    w = winners.select(F.col(key).alias("_k"), *[F.col(c).alias(f"_w_{c}") for c in order])
+    """Rows whose `key` is held by an earlier row (the winners' positions).
+
+    Only keys seen more than once can have later copies, so only those
+    winners take part in the join; when they are few, adaptive execution
+    broadcasts them and the lines are never shuffled for this step.
+    """
+    w = winners.where(F.col("_copies") > 1).select(
+        F.col(key).alias("_k"), *[F.col(c).alias(f"_w_{c}") for c in order])
     same = F.lit(True)
     for c in order:
         same = same & F.col(c).eqNullSafe(F.col(f"_w_{c}"))
