@@ -96,21 +96,43 @@ def line_ranks(data: DataFrame, block_lines: int = 1 << 20) -> DataFrame:
             .drop("_block", "_offset"))
 
 
+def list_objects(spark: SparkSession, root: str) -> DataFrame:
+    """``path, size_bytes, modified_at`` of every object under `root`.
+
+    Uses the Hadoop file system listing, which — unlike Spark's file
+    sources — keeps empty objects and names starting with '_' or '.'. Only
+    metadata is read, as any object-store listing does.
+    """
+    hadoop_path = spark._jvm.org.apache.hadoop.fs.Path(root)
+    fs = hadoop_path.getFileSystem(spark._jsc.hadoopConfiguration())
+    found = fs.listFiles(hadoop_path, True)
+    rows = []
+    while found.hasNext():
+        status = found.next()
+        rows.append((status.getPath().toString(), int(status.getLen()),
+                     int(status.getModificationTime())))
+    listing = spark.createDataFrame(rows, "path STRING, size_bytes BIGINT, modified_ms BIGINT")
+    return listing.select("path", "size_bytes", F.timestamp_millis("modified_ms")
+                          .cast("timestamp_ntz").alias("modified_at"))
+
+
 def bucket_from_folder(spark: SparkSession, root: str) -> tuple[DataFrame, DataFrame]:
     """(files, lines) for every object under `root` (any Hadoop file system).
 
-    The listing reads only metadata. Lines are read as text with the object's
-    path; line numbers come from each line's byte offset order, made exact by
-    the per-split counting of :func:`_number_lines`.
+    Lines are read as text from the listed paths with each line's object
+    path, split on line feeds only (a carriage return stays on its line, as
+    the load rules expect). Spark's text reader already drops a byte order
+    mark at the start of an object, which the load rules drop too. Line
+    numbers come from the per-split counting of :func:`_number_lines`, so
+    they are exact however objects are split.
     """
-    listing = (spark.read.format("binaryFile")
-               .option("recursiveFileLookup", "true")
-               .load(root)
-               .select(F.col("path"), F.col("length").alias("size_bytes"),
-                       F.col("modificationTime").cast("timestamp_ntz").alias("modified_at")))
+    listing = list_objects(spark, root)
     files = listing.withColumn("file_id", F.xxhash64("path")).select(
         "file_id", "path", "size_bytes", "modified_at")
-    text = (spark.read.option("recursiveFileLookup", "true").text(root)
+    paths = [r["path"] for r in listing.where(F.col("size_bytes") > 0).select("path").collect()]
+    if not paths:
+        return files, spark.createDataFrame([], "file_id BIGINT, line_no BIGINT, line STRING")
+    text = (spark.read.option("lineSep", "\n").text(paths)
             .select(F.col("value").alias("line"),
                     F.col("_metadata.file_path").alias("_path"),
                     F.col("_metadata.file_block_start").alias("_split"),
