@@ -234,12 +234,20 @@ def run_refresh_and_report(spark: SparkSession, folder: str) -> DataFrame:
 def run_read_table(spark: SparkSession, folder: str) -> DataFrame:
     """Registers the folder's hiring tables in the catalog, then reads one by
     exact name."""
-    spark.sql(f"CREATE DATABASE IF NOT EXISTS `{DATABASE}_source`")
-    for name in schemas.TABLES:
-        overwrite_table(read_parquet_table(spark, folder, name), f"{DATABASE}_source", name)
+    register_folder(spark, folder, f"{DATABASE}_source")
     return read_table(spark, schemas.HIRED_EMPLOYEES, f"{DATABASE}_source")
 
 
+def register_folder(spark: SparkSession, folder: str, database: str) -> None:
+    """Registers the folder's Parquet hiring tables as external catalog
+    tables of `database` (no data is copied)."""
+    spark.sql(f"CREATE DATABASE IF NOT EXISTS `{database}`")
+    for name in schemas.TABLES:
+        spark.sql(f"DROP TABLE IF EXISTS `{database}`.`{name}`")
+        spark.catalog.createTable(f"{database}.{name}", path=f"{folder.rstrip('/')}/{name}.parquet",
+                                  source="parquet")
+
+
 # --- history ----------------------------------------------------------------
 
 def run_upsert_landing_hires(spark: SparkSession, folder: str) -> DataFrame:
