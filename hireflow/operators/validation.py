@@ -178,6 +178,22 @@ class TableCheck:
         else:
             self.value_winners = None
 
+    def keep_winners(self) -> "TableCheck":
+        """Keeps the per-key winners (one row per id, about the size of the
+        table) in executor memory and disk, for a caller that reads loaded
+        rows, rejects and counts from the same check. Lost blocks are
+        recomputed from the materialised lines."""
+        self.key_winners = self.key_winners.persist()
+        if self.value_winners is not None:
+            self.value_winners = first_per_key(self.key_winners, UNIQUE_COLUMN[self.table],
+                                               self.order, self._carry).persist()
+        return self
+
+    def release(self) -> None:
+        self.key_winners.unpersist()
+        if self.value_winners is not None:
+            self.value_winners.unpersist()
+
     def loaded(self) -> DataFrame:
         """Rows that load: key winners, minus later copies of a unique value."""
         unique = UNIQUE_COLUMN[self.table]

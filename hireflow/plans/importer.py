@@ -106,23 +106,60 @@ def load_report(objects: DataFrame, parsed: DataFrame, checks: dict[str, TableCh
 
 def import_tables(spark: SparkSession, files: DataFrame, lines: DataFrame, database: str,
                   quarantine_table: str = "import_rejects",
-                  report_table: str | None = "import_report") -> DataFrame:
+                  report_table: str = "import_report",
+                  on_error: str = "quarantine") -> DataFrame:
     """Replaces departments, jobs and hired_employees from the bucket.
 
+    ``on_error="quarantine"`` (default) loads every line that passes and
+    quarantines the rest; ``"keep_prefix"`` commits each table's objects in
+    path order, batch by batch, and stops the table at its first failing
+    batch (:func:`keep_prefix`).
+
     Returns the per-object load report. A table with no object becomes empty.
     Rejected lines are written to `quarantine_table` with their reason.
     Running it twice leaves the same tables. Every line is read, parsed and
     checked (one checkpoint) before the first table is replaced.
     """
+    if on_error not in ("quarantine", "keep_prefix"):
+        raise ValueError(f"on_error must be 'quarantine' or 'keep_prefix', not {on_error!r}")
     plan = plan_import(files, lines, materialize=True)
+    if on_error == "keep_prefix":
+        prefixes = {name: keep_prefix(files, lines, name) for name in TABLES}
+        plan.checks = {name: _Loaded(prefixes[name].rows, plan.checks[name]) for name in TABLES}
+    for check in plan.checks.values():
+        check.keep_winners()
     for name in TABLES:
         overwrite_table(plan.table(name), database, name, DDL[name])
     overwrite_table(plan.rejects(), database, quarantine_table)
-    report = plan.report()
-    if report_table:
-        overwrite_table(report, database, report_table)
-        return spark.read.table(f"`{database}`.`{report_table}`")
-    return report
+    report_table = report_table or "import_report"
+    overwrite_table(plan.report(), database, report_table)
+    for check in plan.checks.values():
+        check.release()
+    return spark.read.table(f"`{database}`.`{report_table}`")
+
+
+class _Loaded:
+    """A table's check whose loaded rows are a given prefix load."""
+
+    def __init__(self, rows: DataFrame, check: TableCheck):
+        self._rows, self._check = rows, check
+        self.table = check.table
+
+    def loaded(self) -> DataFrame:
+        return self._rows
+
+    def table_rows(self) -> DataFrame:
+        return self._rows.select(*COLUMNS[self.table])
+
+    def rejects(self) -> DataFrame:
+        return self._check.rejects()
+
+    def keep_winners(self) -> "_Loaded":
+        self._rows = self._rows.persist()
+        return self
+
+    def release(self) -> None:
+        self._rows.unpersist()
 
 
 def assign_batches(parsed: DataFrame, batch_size: int = LOAD_BATCH_SIZE) -> DataFrame:
@@ -142,20 +179,21 @@ class PrefixLoad:
     failed_batch: int | None
 
 
-def import_hires_keep_prefix(files: DataFrame, lines: DataFrame,
-                             batch_size: int = LOAD_BATCH_SIZE) -> PrefixLoad:
-    """Hire load that commits objects in path order, batch by batch, and
-    stops at the first batch holding a failing line.
-
-    That batch, the rest of its object and every later object are discarded;
-    earlier batches stay. A line fails for any reason the full import rejects
-    it for; a duplicate id is judged against earlier lines, which are exactly
-    the rows already committed. Only the single failing (file, batch) pair is
-    brought to the driver.
+def keep_prefix(files: DataFrame, lines: DataFrame, table: str = HIRED_EMPLOYEES,
+                batch_size: int = LOAD_BATCH_SIZE) -> PrefixLoad:
+    """Load of one table that commits objects in path order, batch by batch,
+    and stops at the first batch holding a failing line.
+
+    That batch, the rest of its object and every later object of the table
+    are discarded; earlier batches stay. A line fails for any reason the full
+    import rejects it for; a duplicate is judged against earlier lines, which
+    are exactly the rows already committed. Only the single failing
+    (file, batch) pair is brought to the driver.
     """
-    parsed = parse_lines(data_lines(files, lines, tables=(HIRED_EMPLOYEES,)))
+    parsed = parse_lines(data_lines(files, lines, tables=(table,)))
     batched = assign_batches(parsed, batch_size).checkpoint(eager=True)
-    check = TableCheck(checked_lines(batched, HIRED_EMPLOYEES), HIRED_EMPLOYEES)
+    check = TableCheck(checked_lines(batched, table).select(
+        *[c for c in (*COLUMNS[table], *TableCheck.KEEP)]), table)
     failing = check.rejects().select("file", "line_no").join(
         batched.select("file", "line_no", "batch"), ["file", "line_no"])
     first = failing.agg(F.min(F.struct("file", "batch")).alias("f")).first()["f"]
@@ -165,5 +203,12 @@ def import_hires_keep_prefix(files: DataFrame, lines: DataFrame,
             (F.col("file") == F.lit(first["file"])) & (F.col("batch") < F.lit(first["batch"])))
         kept = batched.where(before).select("file", "line_no")
         rows = rows.join(kept, ["file", "line_no"], "left_semi")
-    table = rows.select(*COLUMNS[HIRED_EMPLOYEES])
-    return PrefixLoad(table, first["file"] if first else None, first["batch"] if first else None)
+    return PrefixLoad(rows, first["file"] if first else None, first["batch"] if first else None)
+
+
+def import_hires_keep_prefix(files: DataFrame, lines: DataFrame,
+                             batch_size: int = LOAD_BATCH_SIZE) -> PrefixLoad:
+    """:func:`keep_prefix` for hired_employees, with the table's columns."""
+    result = keep_prefix(files, lines, HIRED_EMPLOYEES, batch_size)
+    return PrefixLoad(result.rows.select(*COLUMNS[HIRED_EMPLOYEES]), result.failed_file,
+                      result.failed_batch)

@@ -16,8 +16,11 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from hireflow.functions.datetimes import add_hire_ts
+from hireflow.operators.relational import (
+    count_by_department, filter_above, filter_year, join_departments, join_star, mean_of_counts,
+    pivot_quarters, quarter_counts, sort_by_count_desc, sort_by_labels,
+)
 
-QUARTERS = (1, 2, 3, 4)
 
 
 def with_hire_time(hires: DataFrame, strict: bool = False) -> DataFrame:
@@ -50,24 +53,16 @@ def job_titles(jobs: DataFrame) -> DataFrame:
     return jobs.select(F.col("id").alias("job_id"), F.col("title").alias("job_title"))
 
 
-def quarter_counts() -> list:
-    return [F.count_if(F.col("hire_quarter") == q).alias(f"q{q}") for q in QUARTERS]
-
-
 def _star(hires: DataFrame, departments: DataFrame, jobs: DataFrame,
           extra: tuple[str, ...] = ()) -> DataFrame:
     """Hires with a known department and job, with their names."""
     h = hires.select("id", *extra, "datetime", "department_id", "job_id")
-    return h.join(department_names(departments), "department_id").join(job_titles(jobs), "job_id")
+    return join_star(h, departments, jobs)
 
 
 def _with_department(hires: DataFrame, departments: DataFrame) -> DataFrame:
     h = hires.select("id", "datetime", "department_id", "job_id")
-    return h.join(department_names(departments), "department_id")
-
-
-def _label_order(*cols: str) -> list:
-    return [F.col(c).asc_nulls_last() for c in cols]
+    return join_departments(h, departments)
 
 
 def hires_by_quarter(hires: DataFrame, departments: DataFrame, jobs: DataFrame,
@@ -79,15 +74,10 @@ def hires_by_quarter(hires: DataFrame, departments: DataFrame, jobs: DataFrame,
     One row per (department name, job title) with a counted hire; equal names
     merge and NULL names form one group. Quarters with no hire are 0.
     """
-    counted = with_hire_time(_star(hires, departments, jobs), strict).where(
-        F.col("hire_year") == year)
-    report = (counted.groupBy(F.col("department_name").alias("department"),
-                              F.col("job_title").alias("job"))
-              .agg(*quarter_counts()))
-    if collation:
-        return report.orderBy(F.collate("department", collation).asc_nulls_last(),
-                              F.collate("job", collation).asc_nulls_last())
-    return report.orderBy(*_label_order("department", "job"))
+    counted = filter_year(with_hire_time(_star(hires, departments, jobs), strict), year)
+    report = pivot_quarters(counted, [F.col("department_name").alias("department"),
+                                      F.col("job_title").alias("job")])
+    return sort_by_labels(report, ["department", "job"], collation)
 
 
 def hires_by_quarter_all_years(hires: DataFrame, departments: DataFrame,
@@ -124,10 +114,8 @@ def hires_per_department(hires: DataFrame, departments: DataFrame, year: int = 2
 
     Departments are grouped by id, so equal or NULL names stay apart.
     """
-    counted = with_hire_time(_with_department(hires, departments), strict).where(
-        F.col("hire_year") == year)
-    return counted.groupBy("department_id", "department_name").agg(
-        F.count("id").alias("total_hired"))
+    counted = filter_year(with_hire_time(_with_department(hires, departments), strict), year)
+    return count_by_department(counted)
 
 
 def mean_hires_per_department(hires: DataFrame, departments: DataFrame,
@@ -148,9 +136,9 @@ def departments_above_mean(hires: DataFrame, departments: DataFrame, year: int =
     the same per-department counts, so no join pairs rows with it.
     """
     counts = hires_per_department(hires, departments, year, strict)
-    mean = counts.agg(F.avg("total_hired")).scalar()
-    return (counts.where(F.col("total_hired") > mean)
-            .orderBy(F.desc("total_hired"), F.asc("department_id")))
+    mean = mean_of_counts(counts).scalar()
+    return sort_by_count_desc(filter_above(counts, "total_hired", mean), "total_hired",
+                              "department_id")
 
 
 def departments_above_mean_by_year(hires: DataFrame, departments: DataFrame) -> DataFrame:

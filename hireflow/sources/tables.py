@@ -7,9 +7,24 @@ from pyspark.sql import DataFrame, SparkSession
 from hireflow.schemas import DEPARTMENTS, HIRED_EMPLOYEES, JOBS
 
 
+def spread(df: DataFrame) -> DataFrame:
+    """`df` spread over all cores when its scan yields fewer splits than the
+    cluster has cores (a small table stored as one row group, say).
+
+    Large inputs already arrive in many splits and pass through unchanged;
+    only an input smaller than one split per core pays for the round-robin
+    exchange.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df
+
+
 def read_parquet_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
-    """Table `name` stored as `<folder>/<name>.parquet`."""
-    return spark.read.parquet(f"{folder.rstrip('/')}/{name}.parquet")
+    """Table `name` stored as `<folder>/<name>.parquet`, spread over the
+    cores when it arrives in fewer splits than there are cores."""
+    return spread(spark.read.parquet(f"{folder.rstrip('/')}/{name}.parquet"))
 
 
 def hiring_tables(spark: SparkSession, folder: str) -> tuple[DataFrame, DataFrame, DataFrame]:

@@ -190,3 +190,19 @@ def test_import_twice_gives_same_tables(spark):
     assert first == second
     assert first["hired_employees"] == []
     assert len(first["departments"]) == 2
+
+
+def test_import_keep_prefix_policy(spark):
+    content = [f"{i},Title {i}" for i in range(1, 2501)]
+    content[1499] = "1,Repeat"
+    files, lines = _bucket(spark, {"a/jobs.csv": content, "b/jobs.csv": ["5000,Later"],
+                                   "d/departments.csv": ["1,Sales"]})
+    database = "hiring_prefix"
+    report = {r.file: (r.status, r.rows_loaded) for r in importer.import_tables(
+        spark, files, lines, database, on_error="keep_prefix").collect()}
+    assert spark.table(f"{database}.jobs").count() == 1000
+    assert spark.table(f"{database}.departments").count() == 1
+    assert report == {"a/jobs.csv": ("partial", 1000), "b/jobs.csv": ("failed", 0),
+                      "d/departments.csv": ("loaded", 1)}
+    with pytest.raises(ValueError):
+        importer.import_tables(spark, files, lines, database, on_error="skip")
