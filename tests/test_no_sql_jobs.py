@@ -220,3 +220,17 @@ def test_history_merge_equals_history_of_all_deliveries(spark, odd):
                                    history.hire_version_history(late, lines))
     whole = history.hire_version_history(files, lines)
     assert Counter(tuple(r) for r in merged.collect()) == Counter(tuple(r) for r in whole.collect())
+
+
+def test_batch_partitions_hold_consecutive_batches_of_at_most_1000(spark, sf001):
+    from pyspark.sql import functions as F
+    from hireflow.sinks.exports import batch_partitions
+    hires = spark.read.parquet(f"{sf001}/hired_employees.parquet")
+    laid = batch_partitions(hires, 1000, "id").withColumn("_p", F.spark_partition_id())
+    parts = defaultdict(list)
+    for r in laid.select("_p", "id").collect():
+        parts[r._p].append(r.id)
+    ids = sorted(r.id for r in hires.select("id").collect())
+    assert sorted(i for p in parts.values() for i in p) == ids
+    expected = [ids[k:k + 1000] for k in range(0, len(ids), 1000)]
+    assert sorted(sorted(p) for p in parts.values()) == expected
