@@ -9,7 +9,7 @@ from collections import Counter, defaultdict
 import pytest
 
 from hireflow import runs
-from hireflow.plans import estimates, history, importer, quality
+from hireflow.plans import history, importer
 from hireflow.sources.tables import TableNotFound, read_table
 from tests import bruteforce as bf
 from tests.compare import duck
