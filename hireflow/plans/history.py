@@ -11,7 +11,10 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from hireflow.operators.validation import checked_lines
 from hireflow.plans.landing_reports import valid_hire_lines
+from hireflow.schemas import HIRED_EMPLOYEES
+from hireflow.sources.landing import data_lines, parse_lines
 
 VALUE_COLUMNS = ("name", "datetime", "department_id", "job_id")
 ARRIVAL_KEY = ("modified_at", "file", "line_no")
@@ -38,6 +41,14 @@ def upsert_landing_hires(hires: DataFrame, files: DataFrame, lines: DataFrame) -
                          source.alias("source"))
 
 
+def upsert_rejects(files: DataFrame, lines: DataFrame) -> DataFrame:
+    """Landing hire lines failing the row checks (too many fields, bad type,
+    NULL id), with their reason: the lines an upsert leaves out."""
+    parsed = parse_lines(data_lines(files, lines, tables=(HIRED_EMPLOYEES,)))
+    return (checked_lines(parsed, HIRED_EMPLOYEES).where(F.col("reason").isNotNull())
+            .select("file", "line_no", "table_name", "reason", "line"))
+
+
 def diff_hires(new: DataFrame, old: DataFrame) -> DataFrame:
     """Per id: 'added', 'removed' or 'changed' (with changed column names)."""
     n = new.select(F.col("id").cast("bigint").alias("id"), F.lit(True).alias("_in_new"),

@@ -12,9 +12,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from hireflow import schemas
 from hireflow.plans import estimates, history, importer, landing_reports, quality, reports, trends
-from hireflow.session import scratch_path
 from hireflow.sinks import exports
-from hireflow.sinks.tables import overwrite_table, write_json_lines
+from hireflow.sinks.tables import overwrite_table, table_location, write_json_lines
 from hireflow.sources.tables import hiring_tables, read_parquet_table, read_table
 
 DATABASE = "hiring"
@@ -208,15 +207,17 @@ def run_import_rejects(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def run_import_hires_keep_prefix(spark: SparkSession, folder: str) -> DataFrame:
-    """Batch-committed hire load; writes hired_employees_prefix and returns it."""
+    """Batch-committed hire load: replaces ``hired_employees`` of the
+    ``<DATABASE>_batched`` database with the loaded batches and records the
+    failing object and batch in ``load_failure``."""
     result = importer.import_hires_keep_prefix(*landing(spark, folder))
-    spark.sql(f"CREATE DATABASE IF NOT EXISTS `{DATABASE}`")
-    overwrite_table(result.rows, DATABASE, "hired_employees_prefix",
+    database = f"{DATABASE}_batched"
+    overwrite_table(result.rows, database, schemas.HIRED_EMPLOYEES,
                     schemas.DDL[schemas.HIRED_EMPLOYEES])
     failure = spark.createDataFrame([(result.failed_file, result.failed_batch)],
                                     "failed_file STRING, failed_batch INT")
-    overwrite_table(failure, DATABASE, "hired_employees_prefix_failure")
-    return spark.read.table(f"`{DATABASE}`.`hired_employees_prefix`")
+    overwrite_table(failure, database, "load_failure")
+    return read_table(spark, schemas.HIRED_EMPLOYEES, database)
 
 
 def run_refresh_and_report(spark: SparkSession, folder: str) -> DataFrame:
@@ -251,11 +252,15 @@ def register_folder(spark: SparkSession, folder: str, database: str) -> None:
 # --- history ----------------------------------------------------------------
 
 def run_upsert_landing_hires(spark: SparkSession, folder: str) -> DataFrame:
+    """Merges landing hire lines into hired_employees (newest version wins),
+    writes the result in place of ``hired_employees`` and quarantines the
+    landing lines that fail the row checks in ``upsert_rejects``."""
     hires = read_parquet_table(spark, folder, schemas.HIRED_EMPLOYEES)
-    merged = history.upsert_landing_hires(hires, *landing(spark, folder))
-    spark.sql(f"CREATE DATABASE IF NOT EXISTS `{DATABASE}`")
-    overwrite_table(merged.checkpoint(eager=True), DATABASE, "hired_employees_merged")
-    return spark.read.table(f"`{DATABASE}`.`hired_employees_merged`")
+    files, lines = landing(spark, folder)
+    merged = history.upsert_landing_hires(hires, files, lines).checkpoint(eager=True)
+    overwrite_table(merged, DATABASE, schemas.HIRED_EMPLOYEES)
+    overwrite_table(history.upsert_rejects(files, lines), DATABASE, "upsert_rejects")
+    return spark.read.table(f"`{DATABASE}`.`{schemas.HIRED_EMPLOYEES}`")
 
 
 def run_diff_landing_against_table(spark: SparkSession, folder: str) -> DataFrame:
@@ -359,23 +364,30 @@ def run_cluster_department_hiring_profiles(spark: SparkSession, folder: str) ->
 
 # --- exports ----------------------------------------------------------------
 
+def export_folder(spark: SparkSession, name: str) -> str:
+    """A fixed export folder beside the catalog tables, replaced on each run."""
+    return table_location(spark, DATABASE, f"_exports/{name}")
+
+
 def run_export_table_json(spark: SparkSession, folder: str) -> DataFrame:
-    """JSON record per hire, also written as JSON lines under the checkpoint root."""
+    """JSON record per hire, also written as JSON lines to an export folder."""
     records = exports.json_records(read_parquet_table(spark, folder, schemas.HIRED_EMPLOYEES))
-    write_json_lines(records, scratch_path(spark, "hired-employees-json"))
+    write_json_lines(records, export_folder(spark, "hired_employees_json"))
     return records
 
 
 def run_export_hires_by_quarter_json(spark: SparkSession, folder: str) -> DataFrame:
     records = exports.ordered_json_records(run_hires_by_quarter(spark, folder))
-    exports.write_ordered_json_lines(records, scratch_path(spark, "hires-by-quarter-json"))
+    exports.write_ordered_json_lines(records, export_folder(spark, "hires_by_quarter_json"))
     return records
 
 
 def run_store_hires_by_year(spark: SparkSession, folder: str) -> DataFrame:
-    target = scratch_path(spark, "hires-by-year")
-    exports.store_by_hire_year(read_parquet_table(spark, folder, schemas.HIRED_EMPLOYEES), target)
-    return exports.rows_per_partition(spark, target)
+    """Copy of hired_employees partitioned by hire year (table
+    ``hires_by_year``, replaced on each run); returns rows per partition."""
+    exports.store_by_hire_year(read_parquet_table(spark, folder, schemas.HIRED_EMPLOYEES),
+                               DATABASE, "hires_by_year")
+    return exports.rows_per_partition(spark.read.table(f"`{DATABASE}`.`hires_by_year`"))
 
 
 def run_enrich_hires(spark: SparkSession, folder: str) -> DataFrame:

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from hireflow.functions.datetimes import add_hire_ts
+from hireflow.sinks.tables import table_location
 
 
 def json_records(df: DataFrame) -> DataFrame:
@@ -48,17 +49,23 @@ def write_ordered_json_lines(records: DataFrame, folder: str) -> None:
      .select(F.col("record").alias("value")).write.mode("overwrite").text(folder))
 
 
-def store_by_hire_year(hires: DataFrame, folder: str) -> None:
-    """Writes `hires` unchanged, partitioned by the year of its datetime;
-    unreadable or NULL times go to the default (NULL) partition."""
+def store_by_hire_year(hires: DataFrame, database: str, name: str) -> None:
+    """Writes `hires` unchanged as table `database.name`, partitioned by the
+    year of its datetime (unreadable or NULL times in the NULL partition),
+    replacing any earlier copy. Rows are grouped by year before writing so
+    each task writes few partitions."""
+    spark = hires.sparkSession
+    spark.sql(f"CREATE DATABASE IF NOT EXISTS `{database}`")
     (add_hire_ts(hires, name="_ts").withColumn("hire_year", F.year("_ts")).drop("_ts")
      .repartition("hire_year")
-     .write.mode("overwrite").partitionBy("hire_year").parquet(folder))
+     .write.mode("overwrite").partitionBy("hire_year").format("parquet")
+     .option("path", table_location(spark, database, name))
+     .saveAsTable(f"`{database}`.`{name}`"))
 
 
-def rows_per_partition(spark: SparkSession, folder: str) -> DataFrame:
+def rows_per_partition(copy: DataFrame) -> DataFrame:
     """``hire_year, rows`` of a copy written by :func:`store_by_hire_year`."""
-    return (spark.read.parquet(folder).groupBy(F.col("hire_year").cast("int").alias("hire_year"))
+    return (copy.groupBy(F.col("hire_year").cast("int").alias("hire_year"))
             .agg(F.count(F.lit(1)).alias("rows")))
 
 
