@@ -79,13 +79,15 @@ class ImportStream:
         batch = batch.persist()
         rows = _with_tables(batch, self.tables)
         parsed = parse_lines(keep_data_lines(rows.where("routed"))).persist()
+        # At most one row per table: which tables this micro-batch touches.
+        present = {r["table_name"] for r in parsed.select("table_name").distinct().collect()}
         fresh_loaded = {}
-        for table in self.tables:
-            fresh = checked_lines(parsed, table)
+        for table in (t for t in self.tables if t in present):
+            fresh = checked_lines(parsed, table).persist()
             fresh_keys = fresh.select("file", "line_no")
             previous = self._previous(spark, table, fresh, batch_id)
             lines = fresh if previous is None else previous.unionByName(fresh, allowMissingColumns=True)
-            check = TableCheck(lines, table, ARRIVAL_ORDER)
+            check = TableCheck(lines, table, ARRIVAL_ORDER, materialize=False)
             new_rows = check.loaded().join(fresh_keys, ["file", "line_no"], "left_semi").persist()
             fresh_loaded[table] = new_rows
             keep_cols = [*COLUMNS[table], *ARRIVAL_ORDER, "file_id"]
@@ -95,9 +97,12 @@ class ImportStream:
             if table == HIRED_EMPLOYEES:
                 _write_partition(quarter_counts_of_kept(new_rows), f"{self.root}/quarter_counts",
                                  batch_id)
+            fresh.unpersist()
         objects = (rows.select("file_id", F.col("file").alias("path"), "table_name", "routed")
                    .distinct())
-        report = load_report(objects, parsed, {t: _Loaded(r) for t, r in fresh_loaded.items()})
+        empty = spark.createDataFrame([], "file_id BIGINT")
+        loaded = {t: _Loaded(fresh_loaded.get(t, empty)) for t in self.tables}
+        report = load_report(objects, parsed, loaded)
         _write_partition(report, f"{self.root}/report", batch_id)
         for r in fresh_loaded.values():
             r.unpersist()
