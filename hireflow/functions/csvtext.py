@@ -56,7 +56,17 @@ def csv_fields(cleaned: Column) -> Column:
     Lines without a double quote (most of them) take a plain split on
     commas; only quoted lines pay for the quote-aware pattern.
     """
-    quoted = F.transform(F.split(cleaned, _COMMA_OUTSIDE_QUOTES, -1), unquote)
+    # A comma is outside quotes when an even number of quotes precedes it.
+    # With an even total that equals an even number following it, which the
+    # split pattern tests; a line with an odd total (an unclosed quote) is
+    # closed by a virtual quote, removed again from its last field.
+    odd = (F.length(cleaned) - F.length(F.replace(cleaned, F.lit('"'), F.lit("")))) % 2 == 1
+    closed = F.when(odd, F.concat(cleaned, F.lit('"'))).otherwise(cleaned)
+    raw = F.split(closed, _COMMA_OUTSIDE_QUOTES, -1)
+    last = F.regexp_replace(F.element_at(raw, -1), r'"\z', "")
+    reopened = F.when(odd, F.concat(F.slice(raw, F.lit(1), F.size(raw) - 1), F.array(last))
+                      ).otherwise(raw)
+    quoted = F.transform(reopened, unquote)
     return F.when(cleaned.contains('"'), quoted).otherwise(F.split(cleaned, ",", -1))
 
 
