@@ -84,8 +84,9 @@ UNION ALL
 SELECT 'department', department, NULL, sum(q1)::BIGINT, sum(q2)::BIGINT, sum(q3)::BIGINT,
        sum(q4)::BIGINT, (sum(q1) + sum(q2) + sum(q3) + sum(q4))::BIGINT FROM pairs GROUP BY department
 UNION ALL
-SELECT 'all', NULL, NULL, sum(q1)::BIGINT, sum(q2)::BIGINT, sum(q3)::BIGINT, sum(q4)::BIGINT,
-       (sum(q1) + sum(q2) + sum(q3) + sum(q4))::BIGINT FROM pairs""")
+SELECT 'all', NULL, NULL, coalesce(sum(q1), 0)::BIGINT, coalesce(sum(q2), 0)::BIGINT,
+       coalesce(sum(q3), 0)::BIGINT, coalesce(sum(q4), 0)::BIGINT,
+       coalesce(sum(q1) + sum(q2) + sum(q3) + sum(q4), 0)::BIGINT FROM pairs""")
 
 _DEPARTMENT_COUNTS = """
 SELECT d.id AS department_id, d.name AS department_name, CAST(count(h.id) AS BIGINT) AS total_hired

@@ -94,18 +94,26 @@ def hires_by_quarter_with_totals(hires: DataFrame, departments: DataFrame, jobs:
                                  year: int = 2021) -> DataFrame:
     """Pair rows, one subtotal per department name and a grand total.
 
-    ``level`` is 'pair', 'department' or 'all'; a rollup keeps NULL names
-    apart from subtotal rows through ``grouping_id``.
+    ``level`` is 'pair', 'department' or 'all'. A rollup over (department,
+    job) gives pairs and subtotals in one aggregation (``grouping_id`` keeps
+    NULL names apart from subtotal rows); the grand total is a global sum of
+    the subtotals, so it is one row even when no hire counts.
     """
-    counted = with_hire_time(_star(hires, departments, jobs)).where(F.col("hire_year") == year)
+    counted = filter_year(with_hire_time(_star(hires, departments, jobs)), year)
     rolled = (counted.rollup(F.col("department_name").alias("department"),
                              F.col("job_title").alias("job"))
-              .agg(F.grouping_id().alias("_g"), *quarter_counts()))
-    level = (F.when(F.col("_g") == 0, F.lit("pair")).when(F.col("_g") == 1, F.lit("department"))
-             .otherwise(F.lit("all")))
+              .agg(F.grouping_id().alias("_g"), *quarter_counts())
+              .where(F.col("_g") < 3))
+    quarters = ["q1", "q2", "q3", "q4"]
     total = F.col("q1") + F.col("q2") + F.col("q3") + F.col("q4")
-    return rolled.select(level.alias("level"), "department", "job", "q1", "q2", "q3", "q4",
-                         total.alias("total"))
+    levels = rolled.select(
+        F.when(F.col("_g") == 0, F.lit("pair")).otherwise(F.lit("department")).alias("level"),
+        "department", "job", *quarters)
+    grand = rolled.where(F.col("_g") == 1).agg(
+        *[F.coalesce(F.sum(q), F.lit(0)).cast("bigint").alias(q) for q in quarters]).select(
+        F.lit("all").alias("level"), F.lit(None).cast("string").alias("department"),
+        F.lit(None).cast("string").alias("job"), *quarters)
+    return levels.unionByName(grand).withColumn("total", total)
 
 
 def hires_per_department(hires: DataFrame, departments: DataFrame, year: int = 2021,

@@ -234,3 +234,26 @@ def test_batch_partitions_hold_consecutive_batches_of_at_most_1000(spark, sf001)
     assert sorted(i for p in parts.values() for i in p) == ids
     expected = [ids[k:k + 1000] for k in range(0, len(ids), 1000)]
     assert sorted(sorted(p) for p in parts.values()) == expected
+
+
+def test_cluster_profiles_cover_hiring_departments(spark, sf001):
+    first = sorted(tuple(r) for r in runs.run_cluster_department_hiring_profiles(spark, sf001).collect())
+    second = sorted(tuple(r) for r in runs.run_cluster_department_hiring_profiles(spark, sf001).collect())
+    assert first == second
+    series_departments = {r.department_id for r in runs.run_forecast_next_quarter_hires(spark, sf001).collect()}
+    assert {r[0] for r in first} == series_departments
+    clusters = {r[1] for r in first}
+    assert clusters == set(range(len(clusters))) and 1 <= len(clusters) <= 4
+    assert all(r[3] >= 0 for r in first)
+
+
+def test_refresh_and_report_equals_report_on_imported_tables(spark, odd):
+    got = [tuple(r) for r in runs.run_refresh_and_report(spark, odd).collect()]
+    files, lines = runs.landing(spark, odd)
+    plan = importer.plan_import(files, lines)
+    from hireflow.plans import reports
+    want = [tuple(r) for r in reports.hires_by_quarter(
+        plan.table("hired_employees"), plan.table("departments"), plan.table("jobs"), 2021).collect()]
+    assert got == want
+    above = spark.table("hiring.departments_above_mean").count()
+    assert above >= 0

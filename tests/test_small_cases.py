@@ -6,6 +6,7 @@ All names, ids and times below are made up for these tests.
 from __future__ import annotations
 
 import datetime as dt
+from collections import Counter
 
 import pytest
 from pyspark.sql import functions as F
@@ -206,3 +207,19 @@ def test_import_keep_prefix_policy(spark):
                       "d/departments.csv": ("loaded", 1)}
     with pytest.raises(ValueError):
         importer.import_tables(spark, files, lines, database, on_error="skip")
+
+
+def test_totals_report_keeps_one_total_row_without_hires(star):
+    hires, departments, jobs = star
+    rows = reports.hires_by_quarter_with_totals(hires, departments, jobs, year=1990).collect()
+    assert [tuple(r) for r in rows] == [("all", None, None, 0, 0, 0, 0, 0)]
+    levels = Counter(r.level for r in reports.hires_by_quarter_with_totals(
+        hires, departments, jobs, year=2021).collect())
+    assert levels == {"pair": 5, "department": 4, "all": 1}
+
+
+def test_locale_order_keeps_the_report_rows(star):
+    plain = reports.hires_by_quarter(*star, year=2021).collect()
+    local = [tuple(r) for r in reports.hires_by_quarter(*star, year=2021, collation="en_USA").collect()]
+    assert Counter(tuple(r) for r in plain) == Counter(local)
+    assert [r[0] for r in local] == ["accounting", "Research, Applied", "Sales", "Sales", None]
