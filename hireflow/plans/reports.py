@@ -38,6 +38,17 @@ def with_hire_time(hires: DataFrame, strict: bool = False) -> DataFrame:
             .withColumn("hire_quarter", F.quarter("hire_ts")))
 
 
+def year_slice(hires: DataFrame, year: int) -> DataFrame:
+    """Hires of one year from a copy partitioned by ``hire_year`` (see
+    :func:`hireflow.sinks.exports.store_by_hire_year`): the filter on the
+    partition column prunes every other year at the scan. A table without
+    that column is returned unchanged; the year filter on the parsed time
+    still applies either way."""
+    if "hire_year" in hires.columns:
+        return hires.where(F.col("hire_year") == year).drop("hire_year")
+    return hires
+
+
 def parse_hire_datetime(hires: DataFrame) -> DataFrame:
     """``id, hire_ts, hire_year, hire_quarter`` for every hire."""
     return with_hire_time(hires.select("id", "datetime")).select(
@@ -74,6 +85,7 @@ def hires_by_quarter(hires: DataFrame, departments: DataFrame, jobs: DataFrame,
     One row per (department name, job title) with a counted hire; equal names
     merge and NULL names form one group. Quarters with no hire are 0.
     """
+    hires = year_slice(hires, year)
     counted = filter_year(with_hire_time(_star(hires, departments, jobs), strict), year)
     report = pivot_quarters(counted, [F.col("department_name").alias("department"),
                                       F.col("job_title").alias("job")])
@@ -122,6 +134,7 @@ def hires_per_department(hires: DataFrame, departments: DataFrame, year: int = 2
 
     Departments are grouped by id, so equal or NULL names stay apart.
     """
+    hires = year_slice(hires, year)
     counted = filter_year(with_hire_time(_with_department(hires, departments), strict), year)
     return count_by_department(counted)
 
@@ -163,6 +176,7 @@ def departments_above_mean_by_year(hires: DataFrame, departments: DataFrame) ->
 
 def jobs_above_mean(hires: DataFrame, jobs: DataFrame, year: int = 2021) -> DataFrame:
     """Jobs whose hires in `year` exceed the mean over hiring jobs; department ignored."""
+    hires = year_slice(hires, year)
     h = hires.select("id", "datetime", "job_id").join(job_titles(jobs), "job_id")
     counted = with_hire_time(h).where(F.col("hire_year") == year)
     counts = counted.groupBy("job_id", "job_title").agg(F.count("id").alias("total_hired"))
@@ -204,6 +218,7 @@ def top_jobs_per_department(hires: DataFrame, departments: DataFrame, jobs: Data
     The window ranks per-(department, job) counts, which are at most one row
     per pair, never the hires themselves.
     """
+    hires = year_slice(hires, year)
     counted = with_hire_time(_star(hires, departments, jobs)).where(F.col("hire_year") == year)
     counts = counted.groupBy("department_id", "job_id", "job_title").agg(
         F.count(F.lit(1)).alias("hires"))
@@ -215,6 +230,7 @@ def top_jobs_per_department(hires: DataFrame, departments: DataFrame, jobs: Data
 
 def departments_without_hires(hires: DataFrame, departments: DataFrame,
                               year: int = 2021) -> DataFrame:
+    hires = year_slice(hires, year)
     counted = with_hire_time(hires.select("datetime", "department_id")).where(
         F.col("hire_year") == year).select("department_id")
     return department_names(departments).join(counted, "department_id", "left_anti")
@@ -222,6 +238,7 @@ def departments_without_hires(hires: DataFrame, departments: DataFrame,
 
 def distinct_jobs_per_department(hires: DataFrame, departments: DataFrame, jobs: DataFrame,
                                  year: int = 2021) -> DataFrame:
+    hires = year_slice(hires, year)
     counted = with_hire_time(_star(hires, departments, jobs)).where(F.col("hire_year") == year)
     return counted.groupBy("department_id").agg(
         F.count_distinct("job_id").alias("distinct_jobs"), F.count(F.lit(1)).alias("hires"))

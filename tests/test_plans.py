@@ -36,3 +36,15 @@ def test_quarter_report_reads_only_needed_columns(spark, sf001):
     for line in scans:
         schema = line.split("ReadSchema: ")[1]
         assert "name" not in schema and "datetime" in schema
+
+
+def test_year_partitioned_copy_prunes_other_years(spark, sf001):
+    from hireflow.plans import reports
+    from hireflow.sinks.exports import store_by_hire_year
+    hires, departments, jobs = runs.hiring_tables(spark, sf001)
+    store_by_hire_year(hires, "hiring_pruned", "hires_by_year")
+    copy = spark.read.table("hiring_pruned.hires_by_year")
+    pruned = reports.hires_by_quarter(copy, departments, jobs, 2021)
+    assert pruned.collect() == reports.hires_by_quarter(hires, departments, jobs, 2021).collect()
+    plan = pruned._jdf.queryExecution().executedPlan().toString()
+    assert "PartitionFilters: [isnotnull(hire_year" in plan
