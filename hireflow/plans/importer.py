@@ -162,6 +162,13 @@ class _Loaded:
         self._rows.unpersist()
 
 
+def rejects_by_reason(plan: ImportPlan) -> DataFrame:
+    """Quarantined lines per table and reason, with the objects they came
+    from: ``table_name, reason, lines, objects``."""
+    return plan.rejects().groupBy("table_name", "reason").agg(
+        F.count(F.lit(1)).alias("lines"), F.count_distinct("file").alias("objects"))
+
+
 def assign_batches(parsed: DataFrame, batch_size: int = LOAD_BATCH_SIZE) -> DataFrame:
     """Adds ``batch`` (from 1) and ``row_in_batch`` (from 1) per object, in
     line order over data lines."""

@@ -220,6 +220,11 @@ def run_import_hires_keep_prefix(spark: SparkSession, folder: str) -> DataFrame:
     return read_table(spark, schemas.HIRED_EMPLOYEES, database)
 
 
+def run_rejects_by_reason(spark: SparkSession, folder: str) -> DataFrame:
+    """How many landing lines a full import would quarantine, per table and reason."""
+    return importer.rejects_by_reason(importer.plan_import(*landing(spark, folder)))
+
+
 def run_refresh_and_report(spark: SparkSession, folder: str) -> DataFrame:
     """Full import, then both yearly reports on the fresh tables; the
     above-mean report is written, the quarterly report returned."""

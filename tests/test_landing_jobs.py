@@ -111,3 +111,14 @@ def test_lag_quantiles_within_rank_bounds(spark, bucket):
         for p, v in ((0.5, r.p50_lag_days), (0.9, r.p90_lag_days), (0.99, r.p99_lag_days)):
             ranks = [i + 1 for i, x in enumerate(values) if abs(x - v) < 1e-9]
             assert ranks and min(abs(k - math.ceil(p * n)) for k in ranks) <= max(1, int(0.01 * n))
+
+
+def test_rejects_by_reason(spark, bucket):
+    folder, (files, lines) = bucket
+    _, rejects = bf.import_tables(files, lines)
+    counts, objects = Counter(), defaultdict(set)
+    for f, _, t, reason, _ in rejects:
+        counts[(t, reason)] += 1
+        objects[(t, reason)].add(f)
+    want = {(t, r, n, len(objects[(t, r)])) for (t, r), n in counts.items()}
+    assert {tuple(r) for r in runs.run_rejects_by_reason(spark, folder).collect()} == want
