@@ -20,13 +20,15 @@ VALUE_COLUMNS = ("name", "datetime", "department_id", "job_id")
 ARRIVAL_KEY = ("modified_at", "file", "line_no")
 
 
-def upsert_landing_hires(hires: DataFrame, files: DataFrame, lines: DataFrame) -> DataFrame:
-    """Merged hires: per id the newest landing line wins, else the table row.
+def checked_hire_lines(files: DataFrame, lines: DataFrame) -> DataFrame:
+    """Hire lines of routed objects with typed values and the row-check reason."""
+    parsed = parse_lines(data_lines(files, lines, tables=(HIRED_EMPLOYEES,)))
+    return checked_lines(parsed, HIRED_EMPLOYEES)
 
-    Landing versions are ordered by (modified_at, path, line_no); any table
-    row is older than every landing line. ``source`` tells which won.
-    """
-    landing = valid_hire_lines(files, lines).select(
+
+def upsert_checked(hires: DataFrame, checked: DataFrame) -> DataFrame:
+    """Merged hires from checked landing hire lines (see :func:`upsert_landing_hires`)."""
+    landing = checked.where(F.col("reason").isNull()).select(
         F.col("id").cast("bigint").alias("id"), F.lit(1).alias("_src"),
         *[F.col(c) for c in ARRIVAL_KEY], *VALUE_COLUMNS)
     table = hires.select(
@@ -41,12 +43,26 @@ def upsert_landing_hires(hires: DataFrame, files: DataFrame, lines: DataFrame) -
                          source.alias("source"))
 
 
+def upsert_landing_hires(hires: DataFrame, files: DataFrame, lines: DataFrame) -> DataFrame:
+    """Merged hires: per id the newest landing line wins, else the table row.
+
+    Landing versions are ordered by (modified_at, path, line_no); any table
+    row is older than every landing line. ``source`` tells which won. One
+    aggregation per id, combined map-side.
+    """
+    return upsert_checked(hires, checked_hire_lines(files, lines))
+
+
+def rejected_lines(checked: DataFrame) -> DataFrame:
+    """``file, line_no, table_name, reason, line`` of checked lines that fail."""
+    return (checked.where(F.col("reason").isNotNull())
+            .select("file", "line_no", "table_name", "reason", "line"))
+
+
 def upsert_rejects(files: DataFrame, lines: DataFrame) -> DataFrame:
     """Landing hire lines failing the row checks (too many fields, bad type,
     NULL id), with their reason: the lines an upsert leaves out."""
-    parsed = parse_lines(data_lines(files, lines, tables=(HIRED_EMPLOYEES,)))
-    return (checked_lines(parsed, HIRED_EMPLOYEES).where(F.col("reason").isNotNull())
-            .select("file", "line_no", "table_name", "reason", "line"))
+    return rejected_lines(checked_hire_lines(files, lines))
 
 
 def diff_hires(new: DataFrame, old: DataFrame) -> DataFrame:

@@ -261,10 +261,12 @@ def run_upsert_landing_hires(spark: SparkSession, folder: str) -> DataFrame:
     writes the result in place of ``hired_employees`` and quarantines the
     landing lines that fail the row checks in ``upsert_rejects``."""
     hires = read_parquet_table(spark, folder, schemas.HIRED_EMPLOYEES)
-    files, lines = landing(spark, folder)
-    merged = history.upsert_landing_hires(hires, files, lines).checkpoint(eager=True)
+    checked = history.checked_hire_lines(*landing(spark, folder)).select(
+        "file", "line_no", "table_name", "modified_at", "line", "reason",
+        *schemas.COLUMNS[schemas.HIRED_EMPLOYEES]).checkpoint(eager=True)
+    merged = history.upsert_checked(hires, checked).checkpoint(eager=True)
     overwrite_table(merged, DATABASE, schemas.HIRED_EMPLOYEES)
-    overwrite_table(history.upsert_rejects(files, lines), DATABASE, "upsert_rejects")
+    overwrite_table(history.rejected_lines(checked), DATABASE, "upsert_rejects")
     return spark.read.table(f"`{DATABASE}`.`{schemas.HIRED_EMPLOYEES}`")
 
 

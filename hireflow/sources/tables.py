@@ -21,10 +21,17 @@ def spread(df: DataFrame) -> DataFrame:
     return df
 
 
+# Tables that grow with the data; dimension tables and object listings stay
+# small and are read as they are (the planner broadcasts them).
+FACT_TABLES = ("hired_employees", "landing_lines")
+
+
 def read_parquet_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
-    """Table `name` stored as `<folder>/<name>.parquet`, spread over the
-    cores when it arrives in fewer splits than there are cores."""
-    return spread(spark.read.parquet(f"{folder.rstrip('/')}/{name}.parquet"))
+    """Table `name` stored as `<folder>/<name>.parquet`; a fact table is
+    spread over the cores when it arrives in fewer splits than there are
+    cores."""
+    df = spark.read.parquet(f"{folder.rstrip('/')}/{name}.parquet")
+    return spread(df) if name in FACT_TABLES else df
 
 
 def hiring_tables(spark: SparkSession, folder: str) -> tuple[DataFrame, DataFrame, DataFrame]:
