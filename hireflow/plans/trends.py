@@ -97,8 +97,11 @@ def cluster_department_hiring_profiles(hires: DataFrame, departments: DataFrame,
               .withColumn("_share", F.col("hires") / F.col("_total")))
     profile = shares.groupBy("department_id").agg(
         F.sort_array(F.collect_list(F.struct("t", "_share"))).alias("_p"), F.first("_total").alias("hires"))
+    # Sorted so the seeded initialisation sees the same rows in the same
+    # partitions on every run (one row per department).
     vectors = profile.select("department_id", "hires",
-                             array_to_vector(F.transform("_p", lambda x: x["_share"])).alias("features"))
+                             array_to_vector(F.transform("_p", lambda x: x["_share"])).alias("features")
+                             ).orderBy("department_id")
     model = KMeans(k=k, seed=seed, featuresCol="features", predictionCol="_c").fit(vectors)
     centres = model.clusterCenters()
     assigned = model.transform(vectors)
