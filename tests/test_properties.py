@@ -80,3 +80,50 @@ def test_reports_do_not_depend_on_session_time_zone(spark, sf001):
     finally:
         spark.conf.set("spark.sql.session.timeZone", before)
     assert utc == other
+
+
+def _bucket_rows(spark, objects):
+    """Landing tables from [(path, [lines])] (contents invented for the test)."""
+    import datetime as _dt
+    files, lines = [], []
+    for i, (path, content) in enumerate(objects, start=1):
+        files.append((i, path, sum(len((x + "\n").encode()) for x in content),
+                      _dt.datetime(2024, 1, 1) + _dt.timedelta(minutes=(i * 7) % 5)))
+        lines += [(i, n, x) for n, x in enumerate(content, start=1)]
+    schema_f = "file_id BIGINT, path STRING, size_bytes BIGINT, modified_at TIMESTAMP_NTZ"
+    schema_l = "file_id BIGINT, line_no BIGINT, line STRING"
+    return (files, lines, spark.createDataFrame(files, schema_f),
+            spark.createDataFrame(lines, schema_l))
+
+
+_ID = st.sampled_from(["1", "2", "3", "2.0", "1e0", " 3 ", "x", "", "NA", "4.5", "99999999999"])
+_TEXT = st.sampled_from(["A", "a", "A ", "NA", "", "none", '"q, r"', '"s ""t"""', "B"])
+
+
+def _line(table):
+    width = {"departments": 2, "jobs": 2, "hired_employees": 5}[table]
+    field = st.one_of(_ID, _TEXT)
+    body = st.lists(field, min_size=1, max_size=width + 1).map(",".join)
+    return st.one_of(body, body.map(lambda x: x + "\r"), st.sampled_from(["", "  ", "﻿1,A"]))
+
+
+_OBJECT = st.sampled_from(["a/jobs.csv", "b/jobs.csv", "c/departments.csv", "d/hired_employees.csv",
+                           "e/hired_employees.csv", "f/Jobs.csv"]).flatmap(
+    lambda p: st.tuples(st.just(p), st.lists(_line(bf.table_of(p) if bf.table_of(p) in bf.COLUMNS
+                                                   else "jobs"), max_size=8)))
+
+
+# Buckets of made-up lines: repeated ids and names, bad ids, NA tokens, odd rows.
+@settings(max_examples=10, deadline=None, suppress_health_check=list(HealthCheck))
+@given(st.lists(_OBJECT, min_size=1, max_size=5, unique_by=lambda o: o[0]))
+def test_import_matches_model_on_random_buckets(spark, objects):
+    from collections import Counter
+    from hireflow.plans import importer
+    files, lines, files_df, lines_df = _bucket_rows(spark, objects)
+    want_tables, want_rejects = bf.import_tables(files, lines)
+    plan = importer.plan_import(files_df, lines_df)
+    for table, cols in bf.COLUMNS.items():
+        got = Counter(tuple(r) for r in plan.table(table).collect())
+        assert got == Counter(tuple(v[c] for c in cols) for _, _, v in want_tables[table])
+    assert Counter(tuple(r) for r in plan.rejects().collect()) == Counter(want_rejects)
+    assert Counter(tuple(r) for r in plan.report().collect()) == Counter(bf.load_report(files, lines))
