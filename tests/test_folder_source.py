@@ -36,3 +36,22 @@ def test_folder_listing_and_lines_round_trip(spark, odd):
     want = Counter((p, n, t[1:] if n == 1 and t.startswith("\ufeff") else t)
                    for p, rows in written.items() for n, t in rows)
     assert got == want
+
+
+def test_line_numbers_exact_across_many_splits(spark):
+    root = tempfile.mkdtemp(prefix="run-")
+    os.makedirs(os.path.join(root, "drop"))
+    # Made-up lines of uneven length, so split boundaries fall mid-line.
+    content = [f"{i},name {'x' * (i % 37)},2021-01-01,1,1" for i in range(1, 20001)]
+    with open(os.path.join(root, "drop", "hired_employees.csv"), "w", encoding="utf-8") as f:
+        f.write("".join(x + "\n" for x in content))
+    before = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", str(64 * 1024))
+    try:
+        _, lines = bucket_from_folder(spark, root)
+        got = sorted((r.line_no, r.line) for r in lines.collect())
+        splits = spark.read.option("lineSep", "\n").text(root + "/drop").rdd.getNumPartitions()
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", before)
+    assert splits > 5
+    assert got == list(enumerate(content, start=1))
