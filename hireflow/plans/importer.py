@@ -15,6 +15,7 @@ reading the bucket again.
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -128,9 +129,15 @@ def import_tables(spark: SparkSession, files: DataFrame, lines: DataFrame, datab
         plan.checks = {name: _Loaded(prefixes[name].rows, plan.checks[name]) for name in TABLES}
     for check in plan.checks.values():
         check.keep_winners()
-    for name in TABLES:
-        overwrite_table(plan.table(name), database, name, DDL[name])
-    overwrite_table(plan.rejects(), database, quarantine_table)
+    # The four writes are independent jobs; submitting them together lets
+    # the scheduler run their stages side by side.
+    spark.sql(f"CREATE DATABASE IF NOT EXISTS `{database}`")
+    writes = [(plan.table(name), name, DDL[name]) for name in TABLES]
+    writes.append((plan.rejects(), quarantine_table, None))
+    with ThreadPoolExecutor(max_workers=len(writes)) as pool:
+        done = [pool.submit(overwrite_table, df, database, name, ddl) for df, name, ddl in writes]
+        for future in done:
+            future.result()
     report_table = report_table or "import_report"
     overwrite_table(plan.report(), database, report_table)
     for check in plan.checks.values():
