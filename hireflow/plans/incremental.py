@@ -43,18 +43,23 @@ def finished_objects(spark: SparkSession, state_dir: str) -> DataFrame | None:
 
 def run_incremental_import(spark: SparkSession, files: DataFrame, lines: DataFrame,
                            state_dir: str, objects_per_group: int = 8,
-                           max_objects: int | None = None) -> int:
+                           max_objects: int | None = None, newest_first: bool = False) -> int:
     """Processes pending hire objects, `objects_per_group` at a time.
 
-    Stops after `max_objects` objects when given (a bounded run). Returns the
-    number of objects still pending. Only the ids of pending objects reach
-    the driver, as a listing would.
+    Objects are taken in path order, or latest arrival first with
+    ``newest_first=True`` (fresh deliveries reach the table sooner); either
+    way the table's precedence stays path order. Stops after `max_objects`
+    objects when given (a bounded run). Returns the number of objects still
+    pending. Only the ids of pending objects reach the driver, as a listing
+    would.
     """
     objects = (route_objects(files).where(F.col("routed") & (F.col("table_name") == HIRED_EMPLOYEES))
-               .select("file_id", "path"))
+               .select("file_id", "path", "modified_at"))
     done = finished_objects(spark, state_dir)
     pending = objects if done is None else objects.join(done.select("file_id"), "file_id", "left_anti")
-    todo = [r["file_id"] for r in pending.orderBy("path").collect()]
+    order = [F.desc("modified_at"), F.desc("path")] if newest_first else [F.asc("path")]
+    todo = [r["file_id"] for r in pending.select("file_id", "path", "modified_at")
+            .orderBy(*order).collect()]
     if max_objects is not None:
         todo_now = todo[:max_objects]
     else:

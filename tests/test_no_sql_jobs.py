@@ -257,3 +257,26 @@ def test_refresh_and_report_equals_report_on_imported_tables(spark, odd):
     assert got == want
     above = spark.table("hiring.departments_above_mean").count()
     assert above >= 0
+
+
+def test_resumable_import_equals_full_import(spark, odd):
+    import tempfile
+    from hireflow.plans import incremental
+    files, lines = runs.landing(spark, odd)
+    state = tempfile.mkdtemp(prefix="run-")
+    left = incremental.run_incremental_import(spark, files, lines, state, objects_per_group=1,
+                                              max_objects=1, newest_first=True)
+    partial = incremental.incremental_table(spark, state).count()
+    assert left >= 1 and partial > 0
+    # A rerun over an object already finished skips it: nothing is pending.
+    done = incremental.finished_objects(spark, state).select("file_id").first()["file_id"]
+    again = files.where(files.file_id == done)
+    assert incremental.run_incremental_import(spark, again, lines, state) == 0
+    assert incremental.incremental_table(spark, state).count() == partial
+    assert incremental.run_incremental_import(spark, files, lines, state, objects_per_group=2) == 0
+    plan = importer.plan_import(files, lines)
+    got = Counter(tuple(r) for r in incremental.incremental_table(spark, state).collect())
+    assert got == Counter(tuple(r) for r in plan.table("hired_employees").collect())
+    rejects = Counter(tuple(r) for r in incremental.incremental_rejects(spark, state).collect())
+    want = Counter(tuple(r) for r in plan.rejects().where("table_name = 'hired_employees'").collect())
+    assert rejects == want
