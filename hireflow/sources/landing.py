@@ -112,8 +112,10 @@ def list_objects(spark: SparkSession, root: str) -> DataFrame:
         rows.append((status.getPath().toString(), int(status.getLen()),
                      int(status.getModificationTime())))
     listing = spark.createDataFrame(rows, "path STRING, size_bytes BIGINT, modified_ms BIGINT")
-    return listing.select("path", "size_bytes", F.timestamp_millis("modified_ms")
-                          .cast("timestamp_ntz").alias("modified_at"))
+    # UTC wall-clock time without zone, whatever the session time zone.
+    epoch = F.lit("1970-01-01 00:00:00").cast("timestamp_ntz")
+    modified = F.timestamp_add("MILLISECOND", F.col("modified_ms"), epoch)
+    return listing.select("path", "size_bytes", modified.alias("modified_at"))
 
 
 def bucket_from_folder(spark: SparkSession, root: str) -> tuple[DataFrame, DataFrame]:

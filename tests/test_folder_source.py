@@ -55,3 +55,21 @@ def test_line_numbers_exact_across_many_splits(spark):
         spark.conf.set("spark.sql.files.maxPartitionBytes", before)
     assert splits > 5
     assert got == list(enumerate(content, start=1))
+
+
+def test_listing_times_are_utc_whatever_the_session_zone(spark):
+    import datetime as dt
+    root = tempfile.mkdtemp(prefix="run-")
+    target = os.path.join(root, "jobs.csv")
+    with open(target, "w", encoding="utf-8") as f:
+        f.write("1,A\n")
+    stamp = dt.datetime(2024, 3, 1, 12, 0, 0, tzinfo=dt.timezone.utc).timestamp()
+    os.utime(target, (stamp, stamp))
+    before = spark.conf.get("spark.sql.session.timeZone")
+    try:
+        spark.conf.set("spark.sql.session.timeZone", "America/Sao_Paulo")
+        files, _ = bucket_from_folder(spark, root)
+        got = files.first().modified_at
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", before)
+    assert got == dt.datetime(2024, 3, 1, 12, 0, 0)
