@@ -32,18 +32,18 @@ def build_session(master: str | None = None, app_name: str = "hireflow",
 
 
 def checkpoint_root(spark: SparkSession) -> str:
-    """The shared folder the cluster names for checkpoints.
+    """The shared folder for durable intermediate state (staged rows, progress
+    records, stream checkpoints).
 
-    Jobs keep durable state (staged lines, progress records, stream
-    checkpoints) under it, so it must be storage every executor reaches.
+    This is the folder the cluster names in `spark.checkpoint.dir`. Where none
+    is set, it is a folder beside the warehouse's tables, which every executor
+    reaches as well.
     """
-    root = spark.sparkContext.getCheckpointDir()
+    root = spark.sparkContext.getCheckpointDir() or spark.conf.get("spark.checkpoint.dir", None)
     if not root:
-        root = spark.conf.get("spark.checkpoint.dir", None)
-        if root:
-            spark.sparkContext.setCheckpointDir(root)
-    if not root:
-        raise RuntimeError("set spark.checkpoint.dir to a shared folder before running this job")
+        root = f"{spark.conf.get('spark.sql.warehouse.dir').rstrip('/')}/_staging"
+    if not spark.sparkContext.getCheckpointDir():
+        spark.sparkContext.setCheckpointDir(root)
     return root.rstrip("/")
 
 
