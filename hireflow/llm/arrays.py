@@ -45,6 +45,15 @@ def mix64(values: np.ndarray, salt: int = 0) -> np.ndarray:
     return x * np.uint64(0x94D049BB133111EB)
 
 
+def shingles(words: np.ndarray, size: int) -> np.ndarray:
+    """A hash for every run of `size` words."""
+    count = max(len(words) - size + 1, 0)
+    total = np.zeros(count, dtype=np.uint64)
+    for place in range(size):
+        total = mix64(total + words[place:place + count], place + 1)
+    return total
+
+
 class Words:
     """The words (runs of letters, digits and non-ASCII characters) of some texts.
 

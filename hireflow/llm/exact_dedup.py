@@ -80,6 +80,17 @@ def exact_duplicates(docs: DataFrame, bucket_entries: int = 1_000_000) -> DataFr
                     F.col("doc_id").eqNullSafe(F.col("keep_id")).alias("kept"), "text_sha256"))
 
 
+def drop_copies(docs: DataFrame) -> DataFrame:
+    """One row of `docs` (doc_id, text and any other columns) for each text, unchanged.
+
+    The row with the largest doc_id stays, once if it is repeated. Rows without
+    an id can't be told apart and all stay.
+    """
+    dropped = exact_duplicates(docs).where("NOT kept").select("doc_id").distinct()
+    named = docs.where(F.col("doc_id").isNotNull()).join(dropped, "doc_id", "left_anti").dropDuplicates(["doc_id"])
+    return named.select(docs.columns).unionByName(docs.where(F.col("doc_id").isNull()))
+
+
 def document_copies(spark: SparkSession, folder: str) -> DataFrame:
     """Every document with the copy of its text that stays."""
     return exact_duplicates(table(spark, folder, "documents"))

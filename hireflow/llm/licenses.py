@@ -18,7 +18,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
-from hireflow.llm.arrays import Words, mix64, text_pieces
+from hireflow.llm.arrays import Words, mix64, shingles, text_pieces
 from hireflow.llm.text import table
 
 # Well-known public notices, as they stand in source files and on web pages.
@@ -47,15 +47,6 @@ NOTICES = {
 SHINGLE_WORDS = 3
 
 
-def _shingles(words: np.ndarray, size: int) -> np.ndarray:
-    """A hash for every run of `size` words."""
-    count = len(words) - size + 1
-    total = np.zeros(max(count, 0), dtype=np.uint64)
-    for place in range(size):
-        total = mix64(total + words[place:place + count], place + 1)
-    return total
-
-
 class NoticeIndex:
     """MinHash bands of notices, by length of window.
 
@@ -78,7 +69,7 @@ class NoticeIndex:
             if not len(words):
                 continue
             self.sizes[name] = min(SHINGLE_WORDS, len(words))
-            self.shingles[name] = np.unique(_shingles(words, self.sizes[name]))
+            self.shingles[name] = np.unique(shingles(words, self.sizes[name]))
             n = len(words) - self.sizes[name] + 1
             width = max(4, 1 << math.ceil(math.log2(4 * n / 3)))
             alike = least_share * n / (width + (1 - least_share) * n)
@@ -91,11 +82,11 @@ class NoticeIndex:
         self.keys = {(w, b): np.array(sorted(k for x, y, k in self.found if (x, y) == (w, b)), dtype=np.uint64)
                      for w, b, _ in self.found}
 
-    def candidates(self, words: Words, size: int, shingles: np.ndarray) -> Iterator[tuple[int, int, int, str]]:
+    def candidates(self, words: Words, size: int, runs: np.ndarray) -> Iterator[tuple[int, int, int, str]]:
         """(text, first and last shingle of the window, notice) for windows that share a band with a notice."""
         ends = np.maximum(words.doc_starts[1:] - size + 1, words.doc_starts[:-1])
         counts = ends - words.doc_starts[:-1]
-        valid = np.zeros(len(shingles), dtype=bool)
+        valid = np.zeros(len(runs), dtype=bool)
         valid[np.arange(counts.sum()) + np.repeat(words.doc_starts[:-1] - np.cumsum(counts) + counts, counts)] = True
         for width, bands in self.bands.items():
             step = width // 4
@@ -107,7 +98,7 @@ class NoticeIndex:
             for band in range(bands):
                 if (width, band) not in self.keys:
                     continue
-                values = mix64(shingles, band + 100)
+                values = mix64(runs, band + 100)
                 values[~valid] = np.iinfo(np.uint64).max
                 low = np.minimum.reduceat(values, blocks)
                 window = low.copy()
@@ -125,9 +116,9 @@ class NoticeIndex:
         """(text, notice, first word of its best window, share of its shingles there)."""
         words, best = Words(texts), {}
         for size in sorted(set(self.sizes.values())):
-            shingles = _shingles(words.hashes, size)
-            for text, start, end, name in set(self.candidates(words, size, shingles)):
-                share = float(np.isin(self.shingles[name], shingles[start:end]).mean())
+            runs = shingles(words.hashes, size)
+            for text, start, end, name in set(self.candidates(words, size, runs)):
+                share = float(np.isin(self.shingles[name], runs[start:end]).mean())
                 place = (share, int(words.doc_starts[text]) - start)
                 if share >= self.least_share and place > best.get((text, name), (0.0, 0)):
                     best[text, name] = place

@@ -186,7 +186,8 @@ def training_sample(docs: DataFrame, labels: DataFrame, sample_docs: int) -> tup
         return [], np.zeros(0)
     share = F.when(F.col("toxic") == 1, sample_docs / 2 / counts[1]).otherwise(sample_docs / 2 / counts[0])
     chosen = marked.where(F.pmod(F.xxhash64(F.lit("sample"), "doc_id"), F.lit(1 << 20)) < share * (1 << 20))
-    rows = docs.select("doc_id", "text").join(chosen, "doc_id").collect()
+    # The sample is bounded, so it goes to the texts and not the texts to it.
+    rows = docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id").collect()
     rows.sort(key=lambda r: (str(r["doc_id"]), r["text"] or "", r["toxic"]))
     return [(r["text"] or "").encode() for r in rows], np.array([r["toxic"] for r in rows], dtype=np.float32)
 
@@ -206,6 +207,26 @@ def score(docs: DataFrame, model: ToxicityModel) -> DataFrame:
     return docs.select("doc_id", "text").mapInArrow(scored, f"doc_id {id_type}, score double")
 
 
+def drop_toxic(docs: DataFrame, labels: DataFrame, sample_docs: int = 8000) -> DataFrame:
+    """The rows of `docs` (doc_id, text and any other columns) that are not toxic, unchanged.
+
+    Learns from those rows of `docs` that `labels` (doc_id, toxic) marks, as
+    `toxicity` does; nothing is dropped if there is nothing to learn from.
+    """
+    texts, toxic = training_sample(docs, labels, sample_docs)
+    if not len(toxic) or toxic.min() == toxic.max():
+        return docs
+    shared = docs.sparkSession.sparkContext.broadcast(fit(texts, toxic))
+
+    def clean(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        groups = LanguageGroups()
+        for batch in batches:
+            for first, texts in text_pieces(batch, "text", 1 << 19):
+                yield batch.slice(first, len(texts)).filter(pa.array(shared.value.scores(texts, groups) < 0.5))
+
+    return docs.mapInArrow(clean, docs.schema)
+
+
 def toxicity(docs: DataFrame, training: DataFrame, labels: DataFrame, sample_docs: int = 8000) -> DataFrame:
     """(doc_id, score, predicted) for every row of `docs` (doc_id, text; other columns are ignored).
 
