@@ -14,9 +14,12 @@ from pyspark.sql import functions as F
 
 from hireflow.functions.text import is_blank, trim_space
 
-# A comma followed by an even number of quotes up to the end of the line is
-# outside quotes. Possessive quantifiers keep the look-ahead linear per comma.
-_COMMA_OUTSIDE_QUOTES = r',(?=(?:[^"]*+"[^"]*+")*+[^"]*+$)'
+# A comma and the field after it. Text between quotes is taken as a whole, up
+# to the end of the line if the quote isn't closed; one pass reads a line.
+_FIELD = r',((?:[^",]++|"[^"]*+(?:"|$))*+)'
+
+# A quoted start and what follows its closing quote.
+_QUOTED = r'(?s)^"([^"]*+(?:""[^"]*+)*+)"(.*)$'
 
 # Missing-value tokens that load as NULL, compared exactly and case-sensitively
 # (the default NA strings of the pandas CSV reader).
@@ -27,7 +30,7 @@ NA_TOKENS = (
 )
 
 # Optional sign, digits, optional fraction, optional exponent.
-_DECIMAL_NUMBER = r"^[+-]?[0-9]+(\.[0-9]*)?([eE][+-]?[0-9]+)?$"
+_DECIMAL_NUMBER = r"^([+-]?)([0-9]+)(?:\.([0-9]*))?(?:[eE]([+-]?[0-9]+))?$"
 INT32_MIN, INT32_MAX = -2147483648, 2147483647
 
 
@@ -45,9 +48,10 @@ def is_data_line(cleaned: Column) -> Column:
 
 
 def unquote(field: Column) -> Column:
-    quoted = field.startswith('"') & field.endswith('"') & (F.length(field) >= 2)
-    inner = field.substr(F.lit(2), F.length(field) - 2)
-    return F.when(quoted, F.replace(inner, F.lit('""'), F.lit('"'))).otherwise(field)
+    """Text of a field: one that starts with a quote loses it and the next lone
+    quote; doubled quotes in between become one. A quote that isn't closed stays."""
+    inner, rest = (F.regexp_extract(field, _QUOTED, i) for i in (1, 2))
+    return F.when(field.rlike(_QUOTED), F.concat(F.replace(inner, F.lit('""'), F.lit('"')), rest)).otherwise(field)
 
 
 def csv_fields(cleaned: Column) -> Column:
@@ -56,17 +60,7 @@ def csv_fields(cleaned: Column) -> Column:
     Lines without a double quote (most of them) take a plain split on
     commas; only quoted lines pay for the quote-aware pattern.
     """
-    # A comma is outside quotes when an even number of quotes precedes it.
-    # With an even total that equals an even number following it, which the
-    # split pattern tests; a line with an odd total (an unclosed quote) is
-    # closed by a virtual quote, removed again from its last field.
-    odd = (F.length(cleaned) - F.length(F.replace(cleaned, F.lit('"'), F.lit("")))) % 2 == 1
-    closed = F.when(odd, F.concat(cleaned, F.lit('"'))).otherwise(cleaned)
-    raw = F.split(closed, _COMMA_OUTSIDE_QUOTES, -1)
-    last = F.regexp_replace(F.element_at(raw, -1), r'"\z', "")
-    reopened = F.when(odd, F.concat(F.slice(raw, F.lit(1), F.size(raw) - 1), F.array(last))
-                      ).otherwise(raw)
-    quoted = F.transform(reopened, unquote)
+    quoted = F.transform(F.regexp_extract_all(F.concat(F.lit(","), cleaned), F.lit(_FIELD), F.lit(1)), unquote)
     return F.when(cleaned.contains('"'), quoted).otherwise(F.split(cleaned, ",", -1))
 
 
@@ -80,19 +74,23 @@ def field_at(fields: Column, position: int) -> Column:
     return na_to_null(raw)
 
 
-def whole_int32(trimmed: Column, value: Column) -> Column:
-    """The 32-bit integer named by trimmed text whose decimal value is
-    `value`; NULL unless the text is a decimal number with a whole value in
-    range."""
-    whole = (trimmed.rlike(_DECIMAL_NUMBER) & value.isNotNull() & (value == F.floor(value))
-             & value.between(INT32_MIN, INT32_MAX))
-    return F.when(whole, value.cast("int"))
-
-
 def int32_of(text: Column) -> Column:
-    """The 32-bit integer a text names ('7.0' -> 7, '1e3' -> 1000), else NULL."""
+    """The 32-bit integer a text names ('7.0' -> 7, '1e3' -> 1000), else NULL.
+
+    Decided from the digits and the exponent, without rounding: those digits
+    that stand after the decimal point once it is moved must all be zero.
+    """
     t = trim_space(text)
-    return whole_int32(t, t.try_cast("decimal(38,10)"))
+    sign, before, after, power = (F.regexp_extract(t, _DECIMAL_NUMBER, i) for i in (1, 2, 3, 4))
+    digits = F.concat(before, after)
+    exponent = F.when(power == "", F.lit(0)).otherwise(power.try_cast("int"))
+    kept = F.length(before) + exponent
+    moved = F.when(kept > F.length(digits), F.concat(digits, F.repeat(F.lit("0"), F.least(exponent - F.length(after), F.lit(11))))
+                   ).otherwise(F.substr(digits, F.lit(1), F.greatest(kept, F.lit(0))))
+    rest = F.substr(digits, F.greatest(kept, F.lit(0)) + 1)
+    number = F.concat(sign, F.lit("0"), moved).try_cast("decimal(38,0)")
+    whole = t.rlike(_DECIMAL_NUMBER) & (rest.rlike("^0*$")) & number.between(INT32_MIN, INT32_MAX)
+    return F.when(whole, number.cast("int"))
 
 
 def bad_int32(text: Column) -> Column:

@@ -28,6 +28,7 @@ from hireflow.schemas import (
     BAD_TYPE, COLUMNS, DUPLICATE_KEY, DUPLICATE_VALUE, INT_COLUMNS, NULL_KEY, TOO_MANY_FIELDS,
     UNIQUE_COLUMN,
 )
+from hireflow.sinks.staging import stage
 
 ARRIVAL_ORDER = ("file", "line_no")
 
@@ -66,17 +67,15 @@ def field_values(parsed: DataFrame, tables) -> DataFrame:
 def typed_values(valued: DataFrame, tables) -> DataFrame:
     """Typed table columns plus ``bad_type``; typed ids are NULL on a bad line.
 
-    Plain integers (most ids) go through a direct cast; only text it
-    rejects ('7.0', '1e3', Unicode spaces) takes the decimal route of
-    :func:`int32_of`. The direct cast also strips ASCII control characters
-    around the digits. Each value is computed once per row
+    Plain digits (most ids) go through a direct cast; other text ('7.0',
+    '1e3', surrounding spaces) is read by :func:`int32_of`. Each value is computed once per row
     (:func:`evaluate_once`).
     """
     tables = _as_tables(tables)
     ints = [c for c in _columns_of(tables) if any(c in INT_COLUMNS[t] for t in tables)]
     staged = evaluate_once(valued, **{
-        f"_{n}_i": F.coalesce(F.col(f"{n}_text").try_cast("int"),
-                              F.when(F.col(f"{n}_text").isNotNull(), int32_of(F.col(f"{n}_text"))))
+        f"_{n}_i": F.when(F.col(f"{n}_text").rlike("^[0-9]{1,9}$"), F.col(f"{n}_text").try_cast("int"))
+        .otherwise(int32_of(F.col(f"{n}_text")))
         for n in ints})
     bad = F.lit(False)
     for n in ints:
@@ -165,7 +164,7 @@ class TableCheck:
         self.order = tuple(order)
         if materialize:
             keep = [c for c in (*COLUMNS[table], *self.KEEP) if c in lines.columns]
-            lines = lines.select(*keep).checkpoint(eager=True)
+            lines = stage(lines.select(*keep), "checked-lines")
         self.lines = lines
         self.valid = lines.where(F.col("reason").isNull())
         carry = [*COLUMNS[table], "file", "file_id", "line_no", "modified_at", "line"]

@@ -23,6 +23,7 @@ from pyspark.sql import functions as F
 
 from hireflow.operators.validation import ARRIVAL_ORDER, TableCheck, checked_lines
 from hireflow.schemas import COLUMNS, DDL, HIRED_EMPLOYEES, LOAD_BATCH_SIZE, TABLES
+from hireflow.sinks.staging import Staged, stage
 from hireflow.sinks.tables import overwrite_table
 from hireflow.sources.landing import data_lines, line_ranks, parse_lines, route_objects
 
@@ -34,6 +35,7 @@ class ImportPlan:
     objects: DataFrame          # routed CSV objects (routed or not)
     parsed: DataFrame           # checked data lines of routed objects
     checks: dict[str, TableCheck]
+    staged: Staged | None = None  # the checked lines, if they were written
 
     def table(self, name: str) -> DataFrame:
         return self.checks[name].table_rows()
@@ -61,18 +63,19 @@ def plan_import(files: DataFrame, lines: DataFrame, order=ARRIVAL_ORDER,
     """Builds the import of all three tables.
 
     With ``materialize=True`` the checked lines of all tables are written
-    once with a reliable checkpoint (one job) and every result reads them;
+    once to shared storage (one job) and every result reads them;
     otherwise nothing runs until a result is used.
     """
     objects = route_objects(files)
     parsed = parse_lines(data_lines(files, lines))
-    checked = check_all_tables(parsed)
+    checked, staged = check_all_tables(parsed), None
     if materialize:
-        checked = checked.checkpoint(eager=True)
+        staged = Staged(checked, "checked-lines")
+        checked = staged.df
     checks = {name: TableCheck(checked.where(F.col("table_name") == name), name, order,
                                materialize=False)
               for name in TABLES}
-    return ImportPlan(objects, checked, checks)
+    return ImportPlan(objects, checked, checks, staged)
 
 
 def load_report(objects: DataFrame, parsed: DataFrame, checks: dict[str, TableCheck]) -> DataFrame:
@@ -105,10 +108,10 @@ def load_report(objects: DataFrame, parsed: DataFrame, checks: dict[str, TableCh
                       "rows_loaded", batches.alias("batches"))
 
 
-def import_tables(spark: SparkSession, files: DataFrame, lines: DataFrame, database: str,
+def refresh_tables(spark: SparkSession, files: DataFrame, lines: DataFrame, database: str,
                   quarantine_table: str = "import_rejects",
                   report_table: str = "import_report",
-                  on_error: str = "quarantine") -> DataFrame:
+                  on_error: str = "quarantine") -> dict[str, DataFrame]:
     """Replaces departments, jobs and hired_employees from the bucket.
 
     ``on_error="quarantine"`` (default) loads every line that passes and
@@ -116,10 +119,11 @@ def import_tables(spark: SparkSession, files: DataFrame, lines: DataFrame, datab
     path order, batch by batch, and stops the table at its first failing
     batch (:func:`keep_prefix`).
 
-    Returns the per-object load report. A table with no object becomes empty.
+    Returns what was written: the three tables, the quarantine and the
+    per-object load report, by table name. A table with no object becomes empty.
     Rejected lines are written to `quarantine_table` with their reason.
     Running it twice leaves the same tables. Every line is read, parsed and
-    checked (one checkpoint) before the first table is replaced.
+    checked before the first table is replaced.
     """
     if on_error not in ("quarantine", "keep_prefix"):
         raise ValueError(f"on_error must be 'quarantine' or 'keep_prefix', not {on_error!r}")
@@ -136,13 +140,18 @@ def import_tables(spark: SparkSession, files: DataFrame, lines: DataFrame, datab
     writes.append((plan.rejects(), quarantine_table, None))
     with ThreadPoolExecutor(max_workers=len(writes)) as pool:
         done = [pool.submit(overwrite_table, df, database, name, ddl) for df, name, ddl in writes]
-        for future in done:
-            future.result()
-    report_table = report_table or "import_report"
-    overwrite_table(plan.report(), database, report_table)
+        written = {name: future.result() for (_, name, _), future in zip(writes, done, strict=True)}
+    written[report_table] = overwrite_table(plan.report(), database, report_table)
     for check in plan.checks.values():
         check.release()
-    return spark.read.table(f"`{database}`.`{report_table}`")
+    plan.staged.discard()
+    return written
+
+
+def import_tables(spark: SparkSession, files: DataFrame, lines: DataFrame, database: str,
+                  report_table: str = "import_report", **options) -> DataFrame:
+    """:func:`refresh_tables`, returning the per-object load report."""
+    return refresh_tables(spark, files, lines, database, report_table=report_table, **options)[report_table]
 
 
 class _Loaded:
@@ -205,7 +214,7 @@ def keep_prefix(files: DataFrame, lines: DataFrame, table: str = HIRED_EMPLOYEES
     (file, batch) pair is brought to the driver.
     """
     parsed = parse_lines(data_lines(files, lines, tables=(table,)))
-    batched = assign_batches(parsed, batch_size).checkpoint(eager=True)
+    batched = stage(assign_batches(parsed, batch_size), "batches")
     check = TableCheck(checked_lines(batched, table).select(
         *[c for c in (*COLUMNS[table], *TableCheck.KEEP)]), table)
     failing = check.rejects().select("file", "line_no").join(

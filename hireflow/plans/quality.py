@@ -15,6 +15,7 @@ from hireflow.functions.datetimes import add_hire_ts, zone_offset_minutes
 from hireflow.functions.text import name_key, trim_space
 from hireflow.plans.reports import with_hire_time
 from hireflow.functions.evaluate import evaluate_once
+from hireflow.operators.components import connected_components
 
 
 def hire_datetime_quality(hires: DataFrame) -> DataFrame:
@@ -133,11 +134,8 @@ def hire_entity_resolution(hires: DataFrame) -> DataFrame:
     """Connected components of hires linked by equal normalised name and
     either equal hire date or equal (department, job).
 
-    Links are never listed pair by pair: each hire points at its two link
-    keys, and labels (smallest id) spread through keys by min-aggregations
-    until nothing changes. Each round's labels are checkpointed to cut the
-    lineage. The number of rounds grows with the longest chain of links,
-    not with the data; the loop runs until no label changes.
+    Links are never listed pair by pair: every hire is linked to the smallest
+    id that shares a key with it, and those links are joined to components.
     """
     timed = with_hire_time(hires.where(F.col("name").isNotNull()).select("id", "name", "datetime",
                                                                          "department_id", "job_id"))
@@ -148,20 +146,13 @@ def hire_entity_resolution(hires: DataFrame) -> DataFrame:
         F.when(F.col("department_id").isNotNull() & F.col("job_id").isNotNull(),
                F.struct(name_key("name").alias("n"), F.col("department_id").alias("dep"),
                         F.col("job_id").alias("job"))).alias("k2"),
-    ).where(F.col("k1").isNotNull() | F.col("k2").isNotNull()).checkpoint(eager=True)
-    labels = nodes.select("id", "k1", "k2", F.col("id").alias("label"))
-    while True:
-        m1 = labels.where(F.col("k1").isNotNull()).groupBy("k1").agg(F.min("label").alias("m1"))
-        m2 = labels.where(F.col("k2").isNotNull()).groupBy("k2").agg(F.min("label").alias("m2"))
-        new = (labels.join(m1, "k1", "left").join(m2, "k2", "left")
-               .withColumn("new_label", F.least("label", "m1", "m2"))
-               .select("id", "k1", "k2", "label", "new_label")
-               .checkpoint(eager=True))
-        changed = new.where(F.col("new_label") < F.col("label")).limit(1).count()
-        labels = new.select("id", "k1", "k2", F.col("new_label").alias("label"))
-        if changed == 0:
-            break
-    sizes = labels.groupBy("label").agg(F.count(F.lit(1)).alias("entity_size")).where(
-        F.col("entity_size") >= 2)
-    return labels.join(sizes, "label").select(
-        "id", F.col("label").alias("entity_id"), "entity_size")
+    )
+    links = None
+    for key in ("k1", "k2"):
+        keyed = nodes.where(F.col(key).isNotNull()).select(key, "id")
+        found = keyed.join(keyed.groupBy(key).agg(F.min("id").alias("b")), key).select(F.col("id").alias("a"), "b")
+        links = found if links is None else links.unionByName(found)
+    labels = connected_components(links)
+    sizes = labels.groupBy("component").agg(F.count(F.lit(1)).alias("entity_size"))
+    return labels.join(sizes, "component").select(
+        F.col("node").alias("id"), F.col("component").alias("entity_id"), "entity_size")

@@ -232,7 +232,7 @@ def departments_without_hires(hires: DataFrame, departments: DataFrame,
                               year: int = 2021) -> DataFrame:
     hires = year_slice(hires, year)
     counted = with_hire_time(hires.select("datetime", "department_id")).where(
-        F.col("hire_year") == year).select("department_id")
+        F.col("hire_year") == year).select("department_id").distinct()
     return department_names(departments).join(counted, "department_id", "left_anti")
 
 

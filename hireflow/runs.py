@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from hireflow import schemas
 from hireflow.plans import estimates, history, importer, landing_reports, quality, reports, trends
 from hireflow.sinks import exports
+from hireflow.sinks.staging import Staged
 from hireflow.sinks.tables import overwrite_table, table_location, write_json_lines
 from hireflow.sources.tables import hiring_tables, read_parquet_table, read_table
 
@@ -186,8 +187,7 @@ def run_import_tables(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def _imported(spark: SparkSession, folder: str, table: str) -> DataFrame:
-    run_import_tables(spark, folder)
-    return read_table(spark, table, DATABASE)
+    return importer.refresh_tables(spark, *landing(spark, folder), database=DATABASE)[table]
 
 
 def run_import_departments(spark: SparkSession, folder: str) -> DataFrame:
@@ -212,12 +212,12 @@ def run_import_hires_keep_prefix(spark: SparkSession, folder: str) -> DataFrame:
     failing object and batch in ``load_failure``."""
     result = importer.import_hires_keep_prefix(*landing(spark, folder))
     database = f"{DATABASE}_batched"
-    overwrite_table(result.rows, database, schemas.HIRED_EMPLOYEES,
-                    schemas.DDL[schemas.HIRED_EMPLOYEES])
+    loaded = overwrite_table(result.rows, database, schemas.HIRED_EMPLOYEES,
+                             schemas.DDL[schemas.HIRED_EMPLOYEES])
     failure = spark.createDataFrame([(result.failed_file, result.failed_batch)],
                                     "failed_file STRING, failed_batch INT")
     overwrite_table(failure, database, "load_failure")
-    return read_table(spark, schemas.HIRED_EMPLOYEES, database)
+    return loaded
 
 
 def run_rejects_by_reason(spark: SparkSession, folder: str) -> DataFrame:
@@ -228,10 +228,8 @@ def run_rejects_by_reason(spark: SparkSession, folder: str) -> DataFrame:
 def run_refresh_and_report(spark: SparkSession, folder: str) -> DataFrame:
     """Full import, then both yearly reports on the fresh tables; the
     above-mean report is written, the quarterly report returned."""
-    run_import_tables(spark, folder)
-    hires = read_table(spark, schemas.HIRED_EMPLOYEES, DATABASE)
-    departments = read_table(spark, schemas.DEPARTMENTS, DATABASE)
-    jobs = read_table(spark, schemas.JOBS, DATABASE)
+    fresh = importer.refresh_tables(spark, *landing(spark, folder), database=DATABASE)
+    hires, departments, jobs = (fresh[t] for t in (schemas.HIRED_EMPLOYEES, schemas.DEPARTMENTS, schemas.JOBS))
     overwrite_table(reports.departments_above_mean(hires, departments, REPORT_YEAR),
                     DATABASE, "departments_above_mean")
     return reports.hires_by_quarter(hires, departments, jobs, REPORT_YEAR)
@@ -258,16 +256,18 @@ def register_folder(spark: SparkSession, folder: str, database: str) -> None:
 
 def run_upsert_landing_hires(spark: SparkSession, folder: str) -> DataFrame:
     """Merges landing hire lines into hired_employees (newest version wins),
-    writes the result in place of ``hired_employees`` and quarantines the
-    landing lines that fail the row checks in ``upsert_rejects``."""
+    writes the result as ``hired_employees`` of the ``<DATABASE>_upserted``
+    database, whose rows also name their source, and quarantines the landing
+    lines that fail the row checks there in ``upsert_rejects``."""
     hires = read_parquet_table(spark, folder, schemas.HIRED_EMPLOYEES)
-    checked = history.checked_hire_lines(*landing(spark, folder)).select(
+    checked = Staged(history.checked_hire_lines(*landing(spark, folder)).select(
         "file", "line_no", "table_name", "modified_at", "line", "reason",
-        *schemas.COLUMNS[schemas.HIRED_EMPLOYEES]).checkpoint(eager=True)
-    merged = history.upsert_checked(hires, checked).checkpoint(eager=True)
-    overwrite_table(merged, DATABASE, schemas.HIRED_EMPLOYEES)
-    overwrite_table(history.rejected_lines(checked), DATABASE, "upsert_rejects")
-    return spark.read.table(f"`{DATABASE}`.`{schemas.HIRED_EMPLOYEES}`")
+        *schemas.COLUMNS[schemas.HIRED_EMPLOYEES]), "upsert-lines")
+    database = f"{DATABASE}_upserted"
+    merged = overwrite_table(history.upsert_checked(hires, checked.df), database, schemas.HIRED_EMPLOYEES)
+    overwrite_table(history.rejected_lines(checked.df), database, "upsert_rejects")
+    checked.discard()
+    return merged
 
 
 def run_diff_landing_against_table(spark: SparkSession, folder: str) -> DataFrame:
@@ -282,8 +282,7 @@ def run_hire_version_history(spark: SparkSession, folder: str) -> DataFrame:
 
     Later deliveries extend that table with :func:`history.merge_history`.
     """
-    overwrite_table(history.hire_version_history(*landing(spark, folder)), DATABASE, "hire_versions")
-    return spark.read.table(f"`{DATABASE}`.`hire_versions`")
+    return overwrite_table(history.hire_version_history(*landing(spark, folder)), DATABASE, "hire_versions")
 
 
 # --- quality ----------------------------------------------------------------
@@ -400,5 +399,4 @@ def run_store_hires_by_year(spark: SparkSession, folder: str) -> DataFrame:
 def run_enrich_hires(spark: SparkSession, folder: str) -> DataFrame:
     """Denormalised hires, written as table ``enriched_hires``."""
     spark.sql(f"CREATE DATABASE IF NOT EXISTS `{DATABASE}`")
-    overwrite_table(reports.enrich_hires(*_tables(spark, folder)), DATABASE, "enriched_hires")
-    return spark.read.table(f"`{DATABASE}`.`enriched_hires`")
+    return overwrite_table(reports.enrich_hires(*_tables(spark, folder)), DATABASE, "enriched_hires")

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from hireflow.functions.datetimes import add_hire_ts
+from hireflow.sinks.staging import stage
 from hireflow.sinks.tables import table_location
 
 
@@ -17,15 +18,14 @@ def json_records(df: DataFrame) -> DataFrame:
 def with_position(sorted_df: DataFrame, name: str = "position") -> DataFrame:
     """Adds a 1-based position following the DataFrame's sort order.
 
-    The sorted rows are checkpointed once; each row's index within its
+    The sorted rows are written once; each row's index within its
     partition comes from ``monotonically_increasing_id`` and each partition's
     offset from a running sum over per-partition counts (one row per
     partition, so that table's size is bounded by the partition count).
     Numbering never gathers rows into one task and stays on the JVM.
     """
-    staged = (sorted_df.withColumn("_pid", F.spark_partition_id())
-              .withColumn("_mid", F.monotonically_increasing_id())
-              .checkpoint(eager=True))
+    staged = stage(sorted_df.withColumn("_pid", F.spark_partition_id())
+                   .withColumn("_mid", F.monotonically_increasing_id()), "positions")
     counts = staged.groupBy("_pid").agg(F.count(F.lit(1)).alias("_n"), F.min("_mid").alias("_base"))
     before = Window.orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)
     offsets = counts.select("_pid", "_base", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_off"))
@@ -53,11 +53,11 @@ def store_by_hire_year(hires: DataFrame, database: str, name: str) -> None:
     """Writes `hires` unchanged as table `database.name`, partitioned by the
     year of its datetime (unreadable or NULL times in the NULL partition),
     replacing any earlier copy. Rows are grouped by year before writing so
-    each task writes few partitions."""
+    each task writes few partitions; adaptive execution splits large years."""
     spark = hires.sparkSession
     spark.sql(f"CREATE DATABASE IF NOT EXISTS `{database}`")
     (add_hire_ts(hires, name="_ts").withColumn("hire_year", F.year("_ts")).drop("_ts")
-     .repartition("hire_year")
+     .hint("rebalance", F.col("hire_year"))
      .write.mode("overwrite").partitionBy("hire_year").format("parquet")
      .option("path", table_location(spark, database, name))
      .saveAsTable(f"`{database}`.`{name}`"))

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -18,20 +20,34 @@ def table_location(spark, database: str, name: str) -> str:
     return f"{spark.conf.get('spark.sql.warehouse.dir').rstrip('/')}/{database}.db/{name}"
 
 
-def overwrite_table(df: DataFrame, database: str, name: str, ddl: str | None = None) -> None:
-    """Replaces catalog table `database.name` with `df` (Parquet).
+def overwrite_table(df: DataFrame, database: str, name: str, ddl: str | None = None) -> DataFrame:
+    """Replaces catalog table `database.name` with `df` (Parquet) and returns what was written.
 
-    The table keeps a fixed location, so a new session (whose catalog has
-    not seen the table yet) replaces the same data instead of failing on an
-    existing folder.
+    Every write goes to a new folder, and the table points to it once it is
+    complete. So jobs that replace the same table at the same time don't
+    disturb each other, and frames read from an earlier version stay valid.
     """
     if ddl:
         df = conform(df, ddl)
     spark = df.sparkSession
+    folder = f"{table_location(spark, database, name)}/{uuid.uuid4().hex}"
+    df.write.parquet(folder)
+    written = spark.read.schema(df.schema).parquet(folder)
+    point_table(written, database, name, folder)
+    return written
+
+
+def point_table(written: DataFrame, database: str, name: str, folder: str) -> None:
+    """Makes catalog table `database.name` show the Parquet files in `folder`."""
+    spark, table = written.sparkSession, f"`{database}`.`{name}`"
+    columns = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in written.schema.fields)
     spark.sql(f"CREATE DATABASE IF NOT EXISTS `{database}`")
-    (df.write.mode("overwrite").format("parquet")
-     .option("path", table_location(spark, database, name))
-     .saveAsTable(f"`{database}`.`{name}`"))
+    create = f"CREATE TABLE IF NOT EXISTS {table} ({columns}) USING parquet LOCATION '{folder}'"
+    spark.sql(create)
+    if spark.table(table).dtypes != written.dtypes:
+        spark.sql(f"DROP TABLE IF EXISTS {table}")
+        spark.sql(create)
+    spark.sql(f"ALTER TABLE {table} SET LOCATION '{folder}'")
 
 
 def write_json_lines(records: DataFrame, folder: str, column: str = "record") -> None:

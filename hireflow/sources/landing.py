@@ -147,7 +147,7 @@ def bucket_from_folder(spark: SparkSession, root: str) -> tuple[DataFrame, DataF
 
 def _number_lines(text: DataFrame) -> DataFrame:
     """1-based line numbers per file from (split start, position in split)."""
-    staged = text.withColumn("_path", F.expr("url_decode(_path)"))
+    staged = text.withColumn("_path", F.expr("url_decode(replace(_path, '+', '%2B'))"))
     counts = staged.groupBy("_path", "_split").agg(F.count(F.lit(1)).alias("_n"))
     by_split = Window.partitionBy("_path").orderBy("_split")
     offsets = counts.withColumn(
