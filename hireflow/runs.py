@@ -15,6 +15,7 @@ from hireflow.plans import estimates, history, importer, landing_reports, qualit
 from hireflow.sinks import exports
 from hireflow.sinks.staging import Staged
 from hireflow.sinks.tables import overwrite_table, table_location, write_json_lines
+from hireflow.sources.landing import bucket_from_folder
 from hireflow.sources.tables import hiring_tables, read_parquet_table, read_table
 
 DATABASE = "hiring"
@@ -186,6 +187,12 @@ def run_import_tables(spark: SparkSession, folder: str) -> DataFrame:
     return importer.import_tables(spark, *landing(spark, folder), database=DATABASE)
 
 
+def run_import_folder(spark: SparkSession, root: str, database: str = DATABASE) -> DataFrame:
+    """Full refresh of the three tables from the CSV objects under `root`, a
+    folder or bucket of any Hadoop file system; returns the report."""
+    return importer.import_tables(spark, *bucket_from_folder(spark, root), database=database)
+
+
 def _imported(spark: SparkSession, folder: str, table: str) -> DataFrame:
     return importer.refresh_tables(spark, *landing(spark, folder), database=DATABASE)[table]
 

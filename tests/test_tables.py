@@ -55,6 +55,8 @@ def test_object_names_with_signs(spark, tmp_path):
         (tmp_path / name / "jobs.csv").write_text("1,x\n2,y\n")
     files, lines = bucket_from_folder(spark, str(tmp_path))
     assert files.count() == 3 and lines.count() == 6
+    report = runs.run_import_folder(spark, str(tmp_path), "from_folder").collect()
+    assert sorted((r.status, r.rows_loaded) for r in report) == [("failed", 0), ("failed", 0), ("loaded", 2)]
 
 
 def test_distinct_names(spark):
