@@ -147,6 +147,13 @@ def test_banded_alignment():
         assert near_dedup.edit_distance(a, b, most) == min(plain_distance(a, b), most + 1)
 
 
+def test_texts_to_align_are_all_found(spark):
+    docs = spark.range(20_000).select(F.col("id").alias("doc_id"), F.lit("x").alias("text"))
+    wanted = docs.where("doc_id % 7 = 0").select("doc_id")
+    found = {r.doc_id for r in near_dedup.mostly_wanted(docs, wanted).collect()}
+    assert set(range(0, 20_000, 7)) <= found and len(found) < 3_000
+
+
 def test_near_copies(docs):
     groups = {r.doc_id: (r.group_id, r.kept) for r in near_dedup.near_duplicates(docs).collect()}
     assert groups[5] == (5, True) and groups[6] == (5, False)
