@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from hireflow import schemas
-from hireflow.plans import estimates, history, importer, landing_reports, quality, reports, trends
+from hireflow.plans import dimensions, estimates, history, importer, landing_reports, quality, reports, trends
 from hireflow.sinks import exports
 from hireflow.sinks.staging import Staged
 from hireflow.sinks.tables import overwrite_table, table_location, write_json_lines
@@ -292,6 +292,28 @@ def run_hire_version_history(spark: SparkSession, folder: str) -> DataFrame:
     return overwrite_table(history.hire_version_history(*landing(spark, folder)), DATABASE, "hire_versions")
 
 
+# --- departments and jobs over time -----------------------------------------
+
+def run_merge_duplicate_dimensions(spark: SparkSession, folder: str) -> DataFrame:
+    """Merges departments and jobs that were entered more than once, writes the
+    three tables to the ``<DATABASE>_merged`` database and returns the hires."""
+    merged = dimensions.merge_duplicate_dimensions(*_tables(spark, folder))
+    written = {name: overwrite_table(df, f"{DATABASE}_merged", name) for name, df in merged.items()}
+    return written[schemas.HIRED_EMPLOYEES]
+
+
+def run_preview_refresh_report(spark: SparkSession, folder: str) -> DataFrame:
+    """What a full import would change in the quarterly report; no table is replaced."""
+    plan = importer.plan_import(*landing(spark, folder), materialize=True)
+    after = [plan.table(t) for t in (schemas.HIRED_EMPLOYEES, schemas.DEPARTMENTS, schemas.JOBS)]
+    return dimensions.report_changes(run_hires_by_quarter(spark, folder), reports.hires_by_quarter(*after, REPORT_YEAR))
+
+
+def run_hires_with_names_at_hire(spark: SparkSession, folder: str) -> DataFrame:
+    hires = read_parquet_table(spark, folder, schemas.HIRED_EMPLOYEES)
+    return dimensions.hires_with_names_at_hire(hires, *landing(spark, folder))
+
+
 # --- quality ----------------------------------------------------------------
 
 def run_hire_datetime_quality(spark: SparkSession, folder: str) -> DataFrame:
