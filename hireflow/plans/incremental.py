@@ -31,9 +31,12 @@ _LINE_COLUMNS = ("file_id", "file", "line_no", "modified_at", "line", "field_cou
 
 
 def _read_or_none(spark: SparkSession, path: str) -> DataFrame | None:
+    """The rows under `path`; None if there is no such folder or no file in it."""
     try:
         return spark.read.parquet(path)
-    except AnalysisException:
+    except AnalysisException as error:
+        if error.getCondition() not in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):
+            raise
         return None
 
 

@@ -9,10 +9,13 @@ files).
 
 Import (:func:`start_import_stream`): each micro-batch is checked with the
 same rules as the full import, except that "earlier" means arrived earlier,
-(modified_at, path, line_no). Rows kept by earlier micro-batches are read
-back only for the ids and values this batch touches (a semi-join), so the
-first arrival of an id wins no matter how arrivals are grouped into
-micro-batches. Every output is written to a partition named by the batch id
+(modified_at, path, line_no). The first valid line of every id is kept, also
+when its name or title is taken, so that the id stays with that line. Earlier
+micro-batches are read back only for the ids and values this batch touches (a
+semi-join). The tables and quarterly counts depend neither on how arrivals are
+grouped into micro-batches nor on the order in which objects are processed;
+rejects and the load report stand as they were when an object was processed.
+Every output is written to a partition named by the batch id
 with dynamic partition overwrite, so a micro-batch replayed after a restart
 from the checkpoint rewrites its own partitions instead of duplicating rows.
 
@@ -29,12 +32,13 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from hireflow.functions.datetimes import add_hire_ts
-from hireflow.operators.validation import TableCheck, checked_lines
+from hireflow.operators.validation import TableCheck, checked_lines, first_per_key
 from hireflow.plans.importer import load_report
-from hireflow.schemas import COLUMNS, HIRED_EMPLOYEES, TABLES, UNIQUE_COLUMN
+from hireflow.schemas import COLUMNS, DDL, HIRED_EMPLOYEES, REJECTS_DDL, TABLES, UNIQUE_COLUMN
 from hireflow.sources.landing import keep_data_lines, parse_lines, table_name_of
 
 ARRIVAL_ORDER = ("modified_at", "file", "line_no")
+_POSITION_DDL = "modified_at TIMESTAMP_NTZ, file STRING, line_no BIGINT, file_id BIGINT"
 STREAM_SCHEMA = "file_id BIGINT, file STRING, modified_at TIMESTAMP_NTZ, line_no BIGINT, line STRING"
 
 
@@ -50,10 +54,13 @@ def _with_tables(rows: DataFrame, tables=TABLES) -> DataFrame:
             .withColumn("routed", F.col("table_name").isin(*tables)))
 
 
-def _read(spark: SparkSession, path: str) -> DataFrame | None:
+def _read(spark: SparkSession, path: str, schema: str) -> DataFrame | None:
+    """The rows under `path`; None if nothing was ever written there."""
     try:
-        return spark.read.parquet(path)
-    except AnalysisException:
+        return spark.read.schema(schema).parquet(path)
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
         return None
 
 
@@ -90,13 +97,19 @@ class ImportStream:
             check = TableCheck(lines, table, ARRIVAL_ORDER, materialize=False)
             new_rows = check.loaded().join(fresh_keys, ["file", "line_no"], "left_semi").persist()
             fresh_loaded[table] = new_rows
-            keep_cols = [*COLUMNS[table], *ARRIVAL_ORDER, "file_id"]
-            _write_partition(new_rows.select(*keep_cols), self.kept_path(table), batch_id)
+            first_of_id = check.key_winners.join(fresh_keys, ["file", "line_no"], "left_semi")
+            _write_partition(first_of_id.select(*COLUMNS[table], *ARRIVAL_ORDER, "file_id"),
+                             self.kept_path(table), batch_id)
             rejects = check.rejects().join(fresh_keys, ["file", "line_no"], "left_semi")
             _write_partition(rejects, f"{self.root}/rejects/{table}", batch_id)
             if table == HIRED_EMPLOYEES:
-                _write_partition(quarter_counts_of_kept(new_rows), f"{self.root}/quarter_counts",
-                                 batch_id)
+                changes = quarter_counts_of_kept(new_rows)
+                if previous is not None:
+                    replaced = first_per_key(previous, "id", ARRIVAL_ORDER, ["datetime"]).join(
+                        new_rows.select("id"), "id", "left_semi")
+                    changes = changes.unionByName(
+                        quarter_counts_of_kept(replaced).withColumn("hires", -F.col("hires")))
+                _write_partition(changes, f"{self.root}/quarter_counts", batch_id)
             fresh.unpersist()
         objects = (rows.select("file_id", F.col("file").alias("path"), "table_name", "routed")
                    .distinct())
@@ -113,7 +126,7 @@ class ImportStream:
                   batch_id: int) -> DataFrame | None:
         """Rows kept by earlier micro-batches that share an id or unique value
         with this batch's lines."""
-        kept = _read(spark, self.kept_path(table))
+        kept = self._kept_rows(spark, table)
         if kept is None:
             return None
         kept = kept.where(F.col("batch_id") < batch_id)
@@ -124,19 +137,28 @@ class ImportStream:
             by_value = kept.join(fresh.select(unique).where(F.col(unique).isNotNull()).distinct(),
                                  unique, "left_semi")
             touched = touched.unionByName(by_value).distinct()
-        return touched.withColumn("reason", F.lit(None).cast("string")).withColumn(
-            "line", F.lit(None).cast("string"))
+        return touched.withColumn("line", F.lit(None).cast("string"))
+
+    def _kept_rows(self, spark: SparkSession, table: str) -> DataFrame | None:
+        kept = _read(spark, self.kept_path(table), f"{DDL[table]}, {_POSITION_DDL}, batch_id BIGINT")
+        return None if kept is None else kept.withColumn("reason", F.lit(None).cast("string"))
 
     def kept(self, spark: SparkSession, table: str = HIRED_EMPLOYEES) -> DataFrame:
-        return spark.read.parquet(self.kept_path(table)).select(*COLUMNS[table])
+        """The table as loaded so far; empty before its first object arrives."""
+        rows = self._kept_rows(spark, table)
+        if rows is None:
+            return spark.createDataFrame([], DDL[table])
+        return TableCheck(rows, table, ARRIVAL_ORDER, materialize=False).table_rows()
 
     def rejects(self, spark: SparkSession) -> DataFrame:
-        return spark.read.parquet(f"{self.root}/rejects").drop("batch_id")
+        return (spark.read.schema(REJECTS_DDL).option("recursiveFileLookup", "true")
+                .parquet(f"{self.root}/rejects"))
 
     def quarter_counts(self, spark: SparkSession) -> DataFrame:
         """Kept hires per (year, quarter), summed over every micro-batch."""
         deltas = spark.read.parquet(f"{self.root}/quarter_counts")
-        return deltas.groupBy("year", "quarter").agg(F.sum("hires").cast("bigint").alias("hires"))
+        return (deltas.groupBy("year", "quarter").agg(F.sum("hires").cast("bigint").alias("hires"))
+                .where("hires > 0"))
 
     def report(self, spark: SparkSession) -> DataFrame:
         return spark.read.parquet(f"{self.root}/report").drop("batch_id")
