@@ -9,13 +9,16 @@ no source is ever a whole block ahead of or behind its share.
 
 Weights are whole parts, so the schedule repeats after (sum of parts) slots. It
 is worked out once for one round of slots and applied to all blocks by a join.
-When a source runs out, its parts go to the others from the next round on.
+When the last block of a source is placed, a new phase starts, in which the
+others share the slots by their weights; shares count from its first slot.
 """
 
 from __future__ import annotations
 
 import heapq
-from collections.abc import Mapping
+from collections import Counter
+from collections.abc import Iterator, Mapping
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -26,58 +29,55 @@ from hireflow.sinks.staging import Staged
 NO_SOURCE = ""
 
 
-def interleave(parts: Mapping[str, int]) -> list[tuple[str, int]]:
-    """One round: (source, number of its block within the round) for every slot."""
+def interleave(parts: Mapping[str, int]) -> Iterator[tuple[str, int]]:
+    """One round: (source, number of its block within the round) for every slot.
+
+    Of blocks with the same deadline, that of the heaviest source goes first.
+    """
     length = sum(parts.values())
     waiting = [(0, -(-length // n), source, 0) for source, n in sorted(parts.items()) if n]
     heapq.heapify(waiting)
-    released: list[tuple[int, str, int]] = []
-    slots = []
+    released: list[tuple[int, int, str, int]] = []
     for slot in range(length):
         while waiting and waiting[0][0] <= slot:
             _, deadline, source, block = heapq.heappop(waiting)
-            heapq.heappush(released, (deadline, source, block))
-        _, source, block = heapq.heappop(released)
-        slots.append((source, block))
+            heapq.heappush(released, (deadline, -parts[source], source, block))
+        _, _, source, block = heapq.heappop(released)
+        yield source, block
         if (following := block + 1) < parts[source]:
             heapq.heappush(waiting, (following * length // parts[source],
                                      -(-(following + 1) * length // parts[source]), source, following))
-    return slots
-
-
-def _share_out(parts: Mapping[str, int], left: Mapping[str, int], length: int) -> dict[str, int]:
-    """`length` slots shared by the sources that have blocks left, in proportion
-    to their parts, none getting more than it has."""
-    quota: dict[str, int] = {}
-    open_slots, active = min(length, sum(left.values())), {s for s in parts if left[s]}
-    while open_slots and active:
-        total = sum(parts[s] for s in active)
-        short = {s for s in active if left[s] * total <= parts[s] * open_slots}
-        if short:
-            quota |= {s: left[s] for s in short}
-            open_slots -= sum(left[s] for s in short)
-            active -= short
-            continue
-        quota |= {s: parts[s] * open_slots // total for s in active}
-        by_remainder = sorted(active, key=lambda s: (-(parts[s] * open_slots % total), s))
-        for s in by_remainder[:open_slots - sum(quota[s] for s in active)]:
-            quota[s] += 1
-        break
-    return {s: n for s, n in quota.items() if n}
-
-
-def rounds(parts: Mapping[str, int], blocks: Mapping[str, int]) -> list[tuple[int, dict[str, int]]]:
-    """(how many times in a row, blocks of each source per round) until all blocks are placed.
-
-    The list grows with the number of sources, not with the number of blocks.
+
+
+@dataclass
+class Phase:
+    first_slot: int
+    length: int  # slots in a round
+    slots: list[tuple[str, int]]  # of the first round, as far as the phase goes
+    first_blocks: dict[str, int]  # of the sources that have a block in it
+
+
+def phases(parts: Mapping[str, int], blocks: Mapping[str, int]) -> list[Phase]:
+    """The schedule of all blocks; each phase ends with the last block of a source.
+
+    It grows with the number of sources, not with the number of blocks.
     """
-    length, left, plan = sum(parts.values()), dict(blocks), []
-    while any(left.values()):
-        quota = _share_out(parts, left, length)
-        times = min(left[s] // n for s, n in quota.items())
-        plan.append((times, quota))
-        for s, n in quota.items():
-            left[s] -= times * n
+    left, plan, first_slot = {s: n for s, n in blocks.items() if n}, [], 0
+    while left:
+        length, slots, ends = sum(parts[s] for s in left), [], []
+        for at, (source, block) in enumerate(interleave({s: parts[s] for s in left})):
+            slots.append((source, block))
+            times, last = divmod(left[source] - 1, parts[source])
+            if block == last:
+                ends.append(times * length + at + 1)
+                if not times:
+                    break
+        end = min(ends)
+        times, more = divmod(end, length)
+        placed = Counter({s: times * parts[s] for s in left}) + Counter(source for source, _ in slots[:more])
+        plan.append(Phase(first_slot, length, slots, {s: blocks[s] - left[s] for s in placed}))
+        left = {s: n - placed[s] for s, n in left.items() if n > placed[s]}
+        first_slot += end
     return plan
 
 
@@ -115,27 +115,21 @@ def mix(docs: DataFrame, parts: Mapping[str, int], block_docs: int = 8, seed: in
     blocks = {row["source"]: -(-row["n"] // block_docs)
               for row in ranked.groupBy("source").agg(F.count(F.lit(1)).alias("n")).collect()}
     weights = {s: max(int(parts.get(s, 1)), 1) for s in blocks}
-    places, slot, done = [], 0, dict.fromkeys(blocks, 0)
-    for times, quota in rounds(weights, blocks):
-        length = sum(quota.values())
-        places += [(source, done[source], times, quota[source], block, slot + at, length)
-                   for at, (source, block) in enumerate(interleave(quota))]
-        slot += times * length
-        for source, n in quota.items():
-            done[source] += times * n
+    places = [(source, phase.first_blocks[source], weights[source], block, phase.first_slot + at, phase.length)
+              for phase in phases(weights, blocks) for at, (source, block) in enumerate(phase.slots)
+              if source in phase.first_blocks]
     schedule = spark.createDataFrame(
-        places, "source string, first_block long, times long, quota long, nth long, first_slot long, length long")
+        places, "source string, first_block long, quota long, nth long, first_slot long, length long")
     # A block's place: the phase it falls in, then its number within the round.
-    phases = schedule.groupBy("source").agg(F.array_sort(F.collect_set(
-        F.struct("first_block", "times", "quota"))).alias("phases"))
+    starts = schedule.groupBy("source").agg(F.array_sort(F.collect_set(F.struct("first_block", "quota"))).alias("phases"))
     block = F.floor(F.col("rank") / block_docs)
-    in_phase = ranked.withColumn("block", block).join(F.broadcast(phases), "source").withColumn(
+    in_phase = ranked.withColumn("block", block).join(F.broadcast(starts), "source").withColumn(
         "phase", F.element_at(F.filter("phases", lambda p: p["first_block"] <= F.col("block")), -1))
     in_phase = in_phase.select(
         "doc_id", "source", "rank", "block", F.col("phase.first_block").alias("first_block"),
         F.expr("(block - phase.first_block) % phase.quota").alias("nth"),
         F.expr("(block - phase.first_block) div phase.quota").alias("round"))
-    placed = in_phase.join(schedule.drop("times", "quota"), ["source", "first_block", "nth"])
+    placed = in_phase.join(schedule.drop("quota"), ["source", "first_block", "nth"])
     return placed.select("doc_id", "source", "block", (F.col("first_slot") + F.col("round") * F.col("length")).alias("slot"),
                          (F.col("rank") % block_docs).alias("within")).select(
         "doc_id", "source", "block", "slot", (F.col("slot") * block_docs + F.col("within")).alias("position"))

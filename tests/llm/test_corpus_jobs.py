@@ -102,6 +102,24 @@ def test_mix_stays_within_a_block(spark):
         assert abs(ahead).max() < 1
 
 
+def test_mix_keeps_weights_until_sources_run_out(spark):
+    sizes = {"hot": 340, **{f"s{i:02}": 33 + i % 3 * 8 for i in range(20)}, "tiny": 3}
+    parts = {"hot": 200, "tiny": 3} | {s: 40 for s in sizes if s[0] == "s"}
+    rows = [(f"{s}-{i}", s) for s, n in sizes.items() for i in range(n)]
+    found = mixing.mix(spark.createDataFrame(rows, "doc_id string, source string"), parts, 4).collect()
+    assert len(found) == len({r.position for r in found}) == len(rows)
+    order = [source for _, source in sorted({(r.slot, r.source) for r in found})]
+    assert len(order) == len({r.slot for r in found}) == max(r.slot for r in found) + 1
+    left, placed, since = Counter(order), Counter(), 0
+    for source in order:
+        placed[source] += 1
+        since += 1
+        total = sum(parts[s] for s in left)
+        assert all(abs(placed[s] - since * parts[s] / total) < 1 for s in left)
+        if placed[source] == left[source]:  # from here on the others share the slots
+            left, placed, since = left - placed, Counter(), 0
+
+
 def brute_contamination(docs, items, size=10):
     runs: dict = {}
     for item, text in items:
