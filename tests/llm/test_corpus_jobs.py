@@ -217,6 +217,13 @@ def test_language_model_counts(spark, docs, rows):
         assert r.score < 0
 
 
+def test_language_model_uses_all_word_counts(docs):
+    ranks = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")
+    few, all_words = (sorted(r.score for r in language_model.score_texts(docs, docs, ranks, frequent_words=n).collect())
+                      for n in (3, 1000))
+    assert few == pytest.approx(all_words)
+
+
 def test_empty_tables(spark, docs):
     none = docs.limit(0)
     pages = spark.createDataFrame([], "page_id long, url string, html string")
