@@ -11,6 +11,8 @@ _LOWER = np.arange(256, dtype=np.uint8)
 _LOWER[65:91] += 32
 _IN_WORD = np.zeros(256, dtype=bool)
 _IN_WORD[48:58] = _IN_WORD[97:123] = _IN_WORD[128:] = True
+_NOT_SPACE = np.ones(256, dtype=bool)
+_NOT_SPACE[9:14] = _NOT_SPACE[32] = False
 _ODD = 0x9E3779B97F4A7C15
 # Powers of an odd number: the weight of each byte by its place in the word.
 _WEIGHTS = np.cumprod(np.full(4096, 0x100000001B3, dtype=np.uint64), dtype=np.uint64)
@@ -30,12 +32,13 @@ def text_pieces(batch: pa.RecordBatch, column: str, piece_bytes: int = 1 << 21)
         yield first, texts
 
 
-def flat_bytes(texts: list[bytes], gap: int) -> tuple[np.ndarray, np.ndarray]:
-    """All texts in one array, A-Z in lower case, each followed by `gap` spaces;
-    and where each starts, with the total length at the end."""
+def flat_bytes(texts: list[bytes], gap: int, lower: bool = True) -> tuple[np.ndarray, np.ndarray]:
+    """All texts in one array, A-Z in lower case if `lower`, each followed by `gap`
+    spaces; and where each starts, with the total length at the end."""
     joined = (b" " * gap).join([*texts, b""])
     starts = np.concatenate(([0], np.cumsum([len(t) + gap for t in texts]))).astype(np.int64)
-    return _LOWER[np.frombuffer(joined, dtype=np.uint8)], starts
+    data = np.frombuffer(joined, dtype=np.uint8)
+    return _LOWER[data] if lower else data, starts
 
 
 def mix64(values: np.ndarray, salt: int = 0) -> np.ndarray:
@@ -56,15 +59,16 @@ def shingles(words: np.ndarray, size: int) -> np.ndarray:
 
 class Words:
     """The words (runs of letters, digits and non-ASCII characters) of some texts.
+    If `exact`, words are all that stands between white space, with case kept.
 
     hashes: one 64-bit hash per word. stems: the same of the word's first
     `stem_bytes` bytes. doc_starts: for each text its first word, with the
     number of all words at the end.
     """
 
-    def __init__(self, texts: list[bytes], stem_bytes: int = 0):
-        data, starts = flat_bytes(texts, 1)
-        inside = _IN_WORD[data]
+    def __init__(self, texts: list[bytes], stem_bytes: int = 0, exact: bool = False):
+        data, starts = flat_bytes(texts, 1, lower=not exact)
+        inside = (_NOT_SPACE if exact else _IN_WORD)[data]
         edges = np.flatnonzero(np.diff(inside, prepend=False, append=False))
         begins, ends = edges[::2], edges[1::2]
         self.doc_starts = np.searchsorted(begins, starts)
