@@ -12,17 +12,22 @@ are cut there, and each distinct piece is encoded and aligned only once.
 from __future__ import annotations
 
 import hashlib
+import json
 import os
 import re
 import uuid
 from collections.abc import Iterator
+from itertools import chain, groupby
 
 import numpy as np
 import pyarrow as pa
+import sentencepiece
+import tiktoken
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hireflow.llm.arrays import text_pieces
+from hireflow.llm.language_model import PATTERN
 from hireflow.llm.text import table
 from hireflow.sinks.staging import Staged
 
@@ -97,25 +102,27 @@ class Pieces(dict):
 
     def __init__(self, byte_file: str, piece_file: str):
         super().__init__()
-        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
-        import sentencepiece
-        import tokenizers
-
-        self._byte = tokenizers.Tokenizer.from_file(byte_file)
-        self._byte.encode_special_tokens = True
-        self._piece = sentencepiece.SentencePieceProcessor(model_file=piece_file)
         # Byte-level entries write printable bytes as themselves and the others as letters from U+0100 on.
         plain = {*range(33, 127), *range(161, 173), *range(174, 256)}
         others = sorted(set(range(256)) - plain)
         letters = {chr(b): b for b in plain} | {chr(256 + i): b for i, b in enumerate(others)}
-        entries = self._byte.get_vocab(with_added_tokens=True)
-        self.bytes_a = [b""] * (max(entries.values()) + 1)
-        for entry, number in entries.items():
-            self.bytes_a[number] = bytes(letters[x] for x in entry) if all(x in letters for x in entry) else entry.encode()
-        names = [self._piece.id_to_piece(i) for i in range(self._piece.get_piece_size())]
-        self.bytes_b = [bytes([int(name[3:5], 16)]) if self._piece.is_byte(i) else name.replace("▁", " ").encode()
+        with open(byte_file, encoding="utf-8") as file:
+            content = json.load(file)
+        special = {x["content"] for x in content["added_tokens"]}
+        ranks = {bytes(letters[x] for x in entry): number for entry, number in content["model"]["vocab"].items() if entry not in special}
+        self._encode_a = tiktoken.Encoding("bytes", pat_str=PATTERN, mergeable_ranks=ranks, special_tokens={}).encode_ordinary
+        model = sentencepiece.SentencePieceProcessor(model_file=piece_file)
+        self._encode_b = model.encode
+        names = [model.id_to_piece(i) for i in range(model.get_piece_size())]
+        self.bytes_a = [b""] * (max(ranks.values()) + 1)
+        for entry, number in ranks.items():
+            self.bytes_a[number] = entry
+        self.bytes_b = [bytes([int(name[3:5], 16)]) if model.is_byte(i) else name.replace("\u2581", " ").encode()
                         for i, name in enumerate(names)]
         self._lengths = [np.array([len(x) for x in side], dtype=np.int64) for side in (self.bytes_a, self.bytes_b)]
+        # Each id as text, followed by what separates it from the next.
+        self._written = [[np.array([f"{i}{mark}" for i in range(len(side))], dtype=object) for mark in (",", last)]
+                         for side, last in ((self.bytes_a, "|"), (self.bytes_b, ";"))]
         self.forget()
 
     def forget(self) -> None:
@@ -131,40 +138,54 @@ class Pieces(dict):
         self._new.append(piece)
         return number
 
+    def _encoded(self, pieces: list[str]) -> list[tuple[int, np.ndarray, np.ndarray]]:
+        """(number of pieces, their ids of either kind), in order; ids are missing for a piece that isn't given back unchanged."""
+        text = "".join([f" {piece}" for piece in pieces])
+        a, b = self._encode_a(text), self._encode_b(text[1:], num_threads=1)
+        if b"".join([self.bytes_a[i] for i in a]) == text.encode() == b"".join([self.bytes_b[i] for i in b]):
+            return [(len(pieces), np.array(a, dtype=np.int64), np.array(b, dtype=np.int64))]
+        if len(pieces) == 1:
+            return [(1, np.zeros(0, dtype=np.int64), np.zeros(0, dtype=np.int64))]
+        middle = len(pieces) // 2
+        return self._encoded(pieces[:middle]) + self._encoded(pieces[middle:])
+
     def align_new(self) -> None:
         """Encodes and aligns the pieces that came since the last call."""
         if not self._new:
             return
-        ids_a = [x.ids for x in self._byte.encode_batch([" " + x for x in self._new], add_special_tokens=False)]
-        ids_b = self._piece.encode(self._new, num_threads=1)
-        whole = []
-        for piece, a, b in zip(self._new, ids_a, ids_b, strict=True):
-            text = b" " + piece.encode()
-            whole.append(b"".join([self.bytes_a[i] for i in a]) == text and b"".join([self.bytes_b[i] for i in b]) == text)
-        counts = np.zeros((len(whole), 5), dtype=np.int64)
-        counts[:, 0] = whole
-        good = np.flatnonzero(whole)
-        texts, per_piece = [""] * len(whole), np.zeros(len(whole), dtype=np.int64)
+        # Pieces with white space at an end would merge with their neighbours, so these are encoded alone.
+        runs = [[[x] for x in run] if alone else [list(run)]
+                for alone, run in groupby(self._new, lambda x: not x or x[0].isspace() or x[-1].isspace())]
+        encoded = [found for run in chain.from_iterable(runs) for found in self._encoded(run)]
+        a, b = (np.concatenate([x[side] for x in encoded]) for side in (1, 2))
+        good = np.flatnonzero(np.concatenate([np.full(n, len(ids) > 0) for n, ids, _ in encoded]))
+        counts, per_piece = np.zeros((len(self._new), 5), dtype=np.int64), np.zeros(len(self._new), dtype=np.int64)
+        texts = [""] * len(self._new)
         if len(good):
-            (a, sizes_a), (b, sizes_b) = (
-                (np.array([i for k in good for i in ids[k]], dtype=np.int64), np.array([len(ids[k]) for k in good]))
-                for ids in (ids_a, ids_b))
-            at_a, at_b = common_ends(np.cumsum(self._lengths[0][a]), np.cumsum(self._lengths[1][b]), sizes_a, sizes_b)
+            ends_a, ends_b = np.cumsum(self._lengths[0][a]), np.cumsum(self._lengths[1][b])
+            ends = np.cumsum([len(self._new[k].encode()) + 1 for k in good.tolist()])
+            past_a, past_b = np.searchsorted(ends_a, ends) + 1, np.searchsorted(ends_b, ends) + 1
+            if (ends_a[past_a - 1] != ends).any() or (ends_b[past_b - 1] != ends).any():
+                raise ValueError("a vocabulary joins words across a space")
+            sizes_a, sizes_b = np.diff(past_a, prepend=0), np.diff(past_b, prepend=0)
+            at_a, at_b = common_ends(ends_a, ends_b, sizes_a, sizes_b)
             in_a, in_b = np.diff(at_a, prepend=-1), np.diff(at_b, prepend=-1)
-            piece = np.searchsorted(np.cumsum(sizes_a), at_a, "right")
+            piece = np.searchsorted(past_a, at_a, "right")
             group, pairs, times = links(a, b, in_a, in_b, len(self.bytes_b))
-            for column, amounts in enumerate((sizes_a, sizes_b, np.bincount(piece, minlength=len(good)),
-                                              np.bincount(piece, in_a * in_b, len(good)).astype(np.int64)), 1):
-                counts[good, column] = amounts
+            counts[good] = np.stack((np.ones(len(good), dtype=np.int64), sizes_a, sizes_b, np.bincount(piece, minlength=len(good)),
+                                     np.bincount(piece, in_a * in_b, len(good)).astype(np.int64)), 1)
             per_piece[good] = np.bincount(piece[group], minlength=len(good))
             self.pairs, self.times = np.concatenate((self.pairs, pairs)), np.concatenate((self.times, times))
-            names_a, names_b, begin_a, begin_b = [str(i) for i in a.tolist()], [str(i) for i in b.tolist()], 0, 0
-            written: list[list[str]] = [[] for _ in good]
-            for k, past_a, past_b in zip(piece.tolist(), (at_a + 1).tolist(), (at_b + 1).tolist(), strict=True):
-                written[k].append(",".join(names_a[begin_a:past_a]) + "|" + ",".join(names_b[begin_b:past_b]))
-                begin_a, begin_b = past_a, past_b
-            for k, groups in zip(good.tolist(), written, strict=True):
-                texts[k] = ";".join(groups)
+            written = np.empty(len(a) + len(b), dtype=object)
+            groups_before = np.cumsum(in_a + in_b) - in_a - in_b
+            for ids, sizes, last, begin, (inner, outer) in ((a, in_a, at_a, groups_before, self._written[0]),
+                                                            (b, in_b, at_b, groups_before + in_a, self._written[1])):
+                place = np.arange(len(ids)) + np.repeat(begin - np.cumsum(sizes) + sizes, sizes)
+                written[place] = inner[ids]
+                written[place[last]] = outer[ids[last]]
+            written, past = written.tolist(), (past_a + past_b).tolist()
+            for k, begin, end in zip(good.tolist(), [0, *past], past, strict=False):
+                texts[k] = "".join(written[begin:end])
         self.groups += texts
         self.counts = np.concatenate((self.counts, counts))
         self.ends = np.concatenate((self.ends, self.ends[-1] + np.cumsum(per_piece)))
@@ -175,14 +196,15 @@ class Pieces(dict):
         pairs end in the last two arrays, which hold each text's different pairs and how often it links them."""
         numbers = [[self[piece] for piece in _BETWEEN_WORDS.split(text.decode(errors="replace"))] if text else [] for text in texts]
         self.align_new()
-        totals, digests, used = np.zeros((len(texts), 4), dtype=np.int64), [""] * len(texts), []
-        for k, pieces in enumerate(numbers):
-            found = self.counts[pieces] if pieces else self.counts[:0]
-            if len(found) and found[:, 0].all():
-                totals[k] = found[:, 1:].sum(0)
-                digests[k] = hashlib.sha256(";".join([self.groups[i] for i in pieces]).encode()).hexdigest()
-                used.append(np.stack((np.full(len(pieces), k), pieces)))
-        text, piece = np.concatenate(used, axis=1) if used else np.zeros((2, 0), dtype=np.int64)
+        piece = np.fromiter(chain.from_iterable(numbers), dtype=np.int64)
+        text = np.repeat(np.arange(len(texts)), [len(x) for x in numbers])
+        whole = np.bincount(text, 1 - self.counts[piece, 0], len(texts)) == 0
+        whole &= np.array([len(x) > 0 for x in numbers], dtype=bool)
+        piece, text = piece[whole[text]], text[whole[text]]
+        totals = np.stack([np.bincount(text, self.counts[piece, column], len(texts)).astype(np.int64) for column in range(1, 5)], 1)
+        # The last group has nothing after it.
+        digests = [hashlib.sha256("".join([self.groups[i] for i in own])[:-1].encode()).hexdigest() if given_back else ""
+                   for own, given_back in zip(numbers, whole.tolist(), strict=True)]
         each = self.ends[piece + 1] - self.ends[piece]
         at = np.arange(each.sum()) + np.repeat(self.ends[piece] - np.cumsum(each) + each, each)
         packed = np.repeat(text, each) << 40 | self.pairs[at]
@@ -258,7 +280,8 @@ def _looked_up(aligned: DataFrame, counts: DataFrame) -> DataFrame:
 def align_tokens(docs: DataFrame, byte_file: str, piece_file: str, most_shared: int = 4_000_000) -> DataFrame:
     """How the tokens of two tokenizers correspond in each row of `docs` (doc_id, text; other columns are ignored).
 
-    `byte_file` is a byte-level vocabulary (a tokenizers JSON file) and
+    `byte_file` is a byte-level vocabulary (a tokenizers JSON file whose ids
+    follow the order of its merges) and
     `piece_file` a sentencepiece model that begins each text with a space and
     joins nothing across spaces; the first gets the same space. Returns one row
     per input row, repeated ones too: doc_id, n_a and n_b (ids of either),
