@@ -21,6 +21,10 @@ _FIELD = r',((?:[^",]++|"[^"]*+(?:"|$))*+)'
 # A quoted start and what follows its closing quote.
 _QUOTED = r'(?s)^"([^"]*+(?:""[^"]*+)*+)"(.*)$'
 
+# A comma and the field after it, in records that may span lines: only a field
+# that starts with a quote is quoted.
+_RECORD_FIELD = r'(?s),("(?:[^"]++|"")*+"[^,]*+|[^,]*+)'
+
 # Missing-value tokens that load as NULL, compared exactly and case-sensitively
 # (the default NA strings of the pandas CSV reader).
 NA_TOKENS = (
@@ -64,6 +68,13 @@ def csv_fields(cleaned: Column) -> Column:
     return F.when(cleaned.contains('"'), quoted).otherwise(F.split(cleaned, ",", -1))
 
 
+def record_fields(text: Column) -> Column:
+    """ARRAY<STRING> of the fields of a whole record, which may hold line breaks
+    inside quotes. Quotes elsewhere than at a field's start are plain text."""
+    quoted = F.transform(F.regexp_extract_all(F.concat(F.lit(","), text), F.lit(_RECORD_FIELD), F.lit(1)), unquote)
+    return F.when(text.contains('"'), quoted).otherwise(F.split(text, ",", -1))
+
+
 def na_to_null(field: Column) -> Column:
     return F.when(~field.isin(*NA_TOKENS), field)
 

@@ -6,7 +6,8 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # Unicode-aware white space, as in most scripting languages' str.strip().
-_EDGE_SPACE = r"(?U)^\s+|\s+$"
+# A run is tried from its first character only, so long runs take no longer.
+_EDGE_SPACE = r"(?U)^\s++|(?<!\s)\s++$"
 _INNER_SPACE = r"(?U)\s+"
 
 

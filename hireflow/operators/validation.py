@@ -68,23 +68,22 @@ def typed_values(valued: DataFrame, tables) -> DataFrame:
     """Typed table columns plus ``bad_type``; typed ids are NULL on a bad line.
 
     Plain digits (most ids) go through a direct cast; other text ('7.0',
-    '1e3', surrounding spaces) is read by :func:`int32_of`. Each value is computed once per row
-    (:func:`evaluate_once`).
+    '1e3', surrounding spaces) is read by :func:`int32_of`. All ids of a line
+    share one conversion, so the generated code stays small, and each is
+    converted once per row (:func:`evaluate_once`).
     """
     tables = _as_tables(tables)
     ints = [c for c in _columns_of(tables) if any(c in INT_COLUMNS[t] for t in tables)]
-    staged = evaluate_once(valued, **{
-        f"_{n}_i": F.when(F.col(f"{n}_text").rlike("^[0-9]{1,9}$"), F.col(f"{n}_text").try_cast("int"))
-        .otherwise(int32_of(F.col(f"{n}_text")))
-        for n in ints})
+    converted = F.transform(F.array(*[F.col(f"{n}_text") for n in ints]), lambda x: F.when(
+        x.rlike("^[0-9]{1,9}$"), x.try_cast("int")).otherwise(int32_of(x)))
+    staged = evaluate_once(valued, _ids=converted)
     bad = F.lit(False)
-    for n in ints:
-        bad = bad | (F.col(f"{n}_text").isNotNull() & F.col(f"_{n}_i").isNull())
+    for i, n in enumerate(ints):
+        bad = bad | (F.col(f"{n}_text").isNotNull() & F.col("_ids")[i].isNull())
     staged = staged.withColumn("bad_type", bad)
-    values = [(F.when(~F.col("bad_type"), F.col(f"_{n}_i")) if n in ints else F.col(f"{n}_text")).alias(n)
+    values = [(F.when(~F.col("bad_type"), F.col("_ids")[ints.index(n)]) if n in ints else F.col(f"{n}_text")).alias(n)
               for n in _columns_of(tables)]
-    internal = [f"_{n}_i" for n in ints]
-    return staged.select("*", *values).drop(*internal)
+    return staged.select("*", *values).drop("_ids")
 
 
 def row_reason(tables) -> Column:
@@ -167,7 +166,7 @@ class TableCheck:
             lines = stage(lines.select(*keep), "checked-lines")
         self.lines = lines
         self.valid = lines.where(F.col("reason").isNull())
-        carry = [*COLUMNS[table], "file", "file_id", "line_no", "modified_at", "line"]
+        carry = [*COLUMNS[table], "file", "file_id", "line_no", "modified_at", "line", "batch"]
         carry = list(dict.fromkeys(c for c in carry if c in lines.columns))
         self._carry = carry
         self.key_winners = first_per_key(self.valid, "id", self.order, carry)
@@ -202,9 +201,9 @@ class TableCheck:
         return (self.key_winners.where(F.col(unique).isNull())
                 .unionByName(self.value_winners.select(*cols)))
 
-    def rejects(self) -> DataFrame:
-        """``file, line_no, table_name, reason, line`` for every rejected line."""
-        out = ["file", "line_no", F.lit(self.table).alias("table_name"), "reason", "line"]
+    def rejects(self, *more: str) -> DataFrame:
+        """``file, line_no, table_name, reason, line`` for every rejected line, and `more` of its columns."""
+        out = ["file", "line_no", F.lit(self.table).alias("table_name"), "reason", "line", *more]
         stateless = self.lines.where(F.col("reason").isNotNull()).select(*out)
         dup_key = (later_copies(self.valid, self.key_winners, "id", self.order)
                    .withColumn("reason", F.lit(DUPLICATE_KEY)).select(*out))

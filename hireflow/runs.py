@@ -11,7 +11,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from hireflow import schemas
-from hireflow.plans import dimensions, estimates, history, importer, landing_reports, quality, reports, trends
+from hireflow.plans import (
+    batch_import, dimensions, estimates, history, importer, landing_reports, quality, reports, trends,
+)
 from hireflow.sinks import exports
 from hireflow.sinks.staging import Staged
 from hireflow.sinks.tables import overwrite_table, table_location, write_json_lines
@@ -227,6 +229,35 @@ def run_import_hires_keep_prefix(spark: SparkSession, folder: str) -> DataFrame:
     return loaded
 
 
+def intake(spark: SparkSession, folder: str) -> tuple[DataFrame, DataFrame]:
+    """(intake_files, intake_lines) of the bucket whose records may span lines."""
+    return read_parquet_table(spark, folder, "intake_files"), read_parquet_table(spark, folder, "intake_lines")
+
+
+def run_import_multiline_hires(spark: SparkSession, folder: str) -> DataFrame:
+    """Hires whose quoted fields may hold line breaks, written as ``hired_employees``
+    of the ``<DATABASE>_intake`` database; rejected records go to ``import_rejects``
+    there, and objects that end inside quotes to ``cut_off_objects``."""
+    check, cut_off = batch_import.import_spanning_records(*intake(spark, folder), schemas.HIRED_EMPLOYEES)
+    database = f"{DATABASE}_intake"
+    overwrite_table(check.rejects(), database, "import_rejects")
+    overwrite_table(cut_off, database, "cut_off_objects")
+    hires = check.loaded().select(*schemas.COLUMNS[schemas.HIRED_EMPLOYEES], "file_id", "line_no")
+    return overwrite_table(hires, database, schemas.HIRED_EMPLOYEES)
+
+
+def run_import_commit_log(spark: SparkSession, folder: str) -> DataFrame:
+    """Outcome of every batch of a batch-committed import. The committed rows replace
+    the three tables of the ``<DATABASE>_committed`` database, where objects
+    that end inside quotes are listed in ``cut_off_objects``."""
+    result = batch_import.import_in_batches(*intake(spark, folder))
+    database = f"{DATABASE}_committed"
+    for name, rows in result.tables.items():
+        overwrite_table(rows, database, name, schemas.DDL[name])
+    overwrite_table(result.cut_off, database, "cut_off_objects")
+    return overwrite_table(result.log, database, "commit_log")
+
+
 def run_rejects_by_reason(spark: SparkSession, folder: str) -> DataFrame:
     """How many landing lines a full import would quarantine, per table and reason."""
     return importer.rejects_by_reason(importer.plan_import(*landing(spark, folder)))

@@ -45,12 +45,24 @@ def split_fields(text: str) -> list[str]:
         else:
             cur.append(ch)
     fields.append("".join(cur))
-    out = []
-    for f in fields:
-        if len(f) >= 2 and f.startswith('"') and f.endswith('"'):
-            f = f[1:-1].replace('""', '"')
-        out.append(f)
-    return out
+    return [unquote(f) for f in fields]
+
+
+def unquote(field: str) -> str:
+    """A field that starts with a quote loses it and the next lone one, if there is one."""
+    if not field.startswith('"'):
+        return field
+    text, at = "", 1
+    while at < len(field):
+        if field[at] != '"':
+            text += field[at]
+        elif field[at + 1:at + 2] == '"':
+            text += '"'
+            at += 1
+        else:
+            return text + field[at + 1:]
+        at += 1
+    return field
 
 
 def clean(line: str, line_no: int) -> str:
