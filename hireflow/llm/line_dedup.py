@@ -15,15 +15,19 @@ from hireflow.llm.text import table
 
 # Ends of lines in a page: line feeds, scripts and style sheets as a whole, and
 # every tag but those that only mark up words within a line.
-_LINE_ENDS = (r"(?is)\s*(?:<(script|style)\b.*?</\1\s*>|<!--.*?-->"
-              r"|<(?!/?(?:a|abbr|b|code|em|font|i|small|span|strong|sub|sup|u)\b)[^>]*>|\n)\s*")
-_INLINE_TAG = r"<[^>]*>"
+_LINE_ENDS = (r"(?is)<(script|style)\b.*?(?:</\1\s*>|\z)|<!--.*?(?:-->|\z)"
+              r"|<(?!/?(?:a|abbr|b|code|em|font|i|small|span|strong|sub|sup|u)\b)[^<>]*+>|\n")
+_INLINE_TAG = r"<[^<>]*+>"
+# A run is tried from its first character only, so long runs take no longer.
+_EDGE_SPACE = r"^\s++|(?<!\s)\s++$"
+# Each host's pages are spread over so many keys where they meet its repeated lines.
+HOST_PARTS = 32
 
 
 def page_lines(html: Column) -> Column:
     """The non-empty lines of text of a page, trimmed, in order; none for NULL."""
     lines = F.split(F.coalesce(html, F.lit("")), _LINE_ENDS)
-    return F.filter(F.transform(lines, lambda x: F.trim(F.regexp_replace(x, _INLINE_TAG, ""))), lambda x: x != "")
+    return F.filter(F.transform(lines, lambda x: F.regexp_replace(F.regexp_replace(x, _INLINE_TAG, ""), _EDGE_SPACE, "")), lambda x: x != "")
 
 
 def host_of(url: Column) -> Column:
@@ -62,7 +66,11 @@ def drop_boilerplate(pages: DataFrame, max_share: float = 0.3, min_pages: int =
     """
     lines = pages.select("page_id", host_of(F.col("url")).alias("host"), page_lines(F.col("html")).alias("lines"))
     repeated = boilerplate_lines(lines.where("host <> ''"), max_share, min_pages)
-    found = lines.join(repeated, "host", "left")
+    # Pages without a host match nothing and are dealt out one by one.
+    own = F.xxhash64("page_id")
+    lines = lines.withColumn("part", F.when(F.col("host") == "", own).otherwise(F.pmod(own, F.lit(HOST_PARTS))))
+    parts = F.explode(F.sequence(F.lit(0).cast("long"), F.lit(HOST_PARTS - 1).cast("long")))
+    found = lines.join(repeated.withColumn("part", parts), ["host", "part"], "left")
     stays = F.when(F.col("boilerplate").isNull(), F.col("lines")).otherwise(
         F.filter("lines", lambda x: ~F.array_contains("boilerplate", _mark(x))))
     return (found.select("page_id", "host", F.size("lines").cast("long").alias("n_lines"), stays.alias("stays"))
