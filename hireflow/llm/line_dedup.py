@@ -15,11 +15,10 @@ from hireflow.llm.text import table
 
 # Ends of lines in a page: line feeds, scripts and style sheets as a whole, and
 # every tag but those that only mark up words within a line.
-_LINE_ENDS = (r"(?is)<(script|style)\b.*?(?:</\1\s*>|\z)|<!--.*?(?:-->|\z)"
-              r"|<(?!/?(?:a|abbr|b|code|em|font|i|small|span|strong|sub|sup|u)\b)[^<>]*+>|\n")
+_LINE_ENDS = (r"(?is)(?=[<\n])(?:<(script|style)\b.*?(?:</\1\s*>|\z)|<!--.*?(?:-->|\z)"
+              r"|<(?!/?(?:a|abbr|b|code|em|font|i|small|span|strong|sub|sup|u)\b)[^<>]*+>|\n)")
 _INLINE_TAG = r"<[^<>]*+>"
-# A run is tried from its first character only, so long runs take no longer.
-_EDGE_SPACE = r"^\s++|(?<!\s)\s++$"
+_SPACE = " \t\n\x0b\f\r"
 # Each host's pages are spread over so many keys where they meet its repeated lines.
 HOST_PARTS = 32
 
@@ -27,7 +26,7 @@ HOST_PARTS = 32
 def page_lines(html: Column) -> Column:
     """The non-empty lines of text of a page, trimmed, in order; none for NULL."""
     lines = F.split(F.coalesce(html, F.lit("")), _LINE_ENDS)
-    return F.filter(F.transform(lines, lambda x: F.regexp_replace(F.regexp_replace(x, _INLINE_TAG, ""), _EDGE_SPACE, "")), lambda x: x != "")
+    return F.filter(F.transform(lines, lambda x: F.btrim(F.regexp_replace(x, _INLINE_TAG, ""), F.lit(_SPACE))), lambda x: x != "")
 
 
 def host_of(url: Column) -> Column:
