@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from hireflow.functions.datetimes import add_hire_ts
 from hireflow.operators.validation import checked_lines
 from hireflow.plans.landing_reports import valid_hire_lines
 from hireflow.schemas import HIRED_EMPLOYEES
@@ -135,6 +136,33 @@ def hire_version_history(files: DataFrame, lines: DataFrame) -> DataFrame:
         F.col("valid_to").isNull().alias("is_current"))
 
 
+def quarterly_count_restatements(files: DataFrame, lines: DataFrame) -> DataFrame:
+    """How each month's deliveries changed the hires per department and quarter reported before.
+
+    At the end of a month every id stands as its latest line so far. Only ids
+    that a month delivers can change a count, so each such id takes one hire
+    from the group where it stood and adds one to its new group; a group's
+    counts are running sums of these changes. Returns a row for every month and
+    group whose count changed: month, department_id, year, quarter,
+    hires_before and hires_after.
+    """
+    group = ("department_id", "year", "quarter")
+    valid = checked_hire_lines(files, lines).where(F.col("reason").isNull())
+    month = F.trunc("modified_at", "month")
+    standing = valid.groupBy("id", month.alias("month")).agg(
+        F.max(F.struct("modified_at", "file", "file_id", "line_no", "datetime", "department_id")).alias("line"))
+    dated = add_hire_ts(standing.select("id", "month", "line.datetime", "line.department_id"))
+    counted = dated.select("id", "month", F.when(F.col("hire_ts").isNotNull(), F.struct(
+        "department_id", F.year("hire_ts").alias("year"), F.quarter("hire_ts").alias("quarter"))).alias("now"))
+    before = counted.withColumn("before", F.lag("now").over(Window.partitionBy("id").orderBy("month")))
+    moves = F.array(F.struct(F.col("before").alias("g"), F.lit(-1).alias("n")), F.struct(F.col("now").alias("g"), F.lit(1).alias("n")))
+    changes = (before.where(~F.col("now").eqNullSafe(F.col("before"))).select("month", F.inline(moves)).where("g IS NOT NULL")
+               .groupBy("month", *[F.col(f"g.{c}").alias(c) for c in group]).agg(F.sum("n").alias("change")).where("change <> 0"))
+    after = F.sum("change").over(Window.partitionBy(*group).orderBy("month"))
+    return changes.withColumn("hires_after", after).select(
+        "month", *group, (F.col("hires_after") - F.col("change")).alias("hires_before"), "hires_after")
+
+
 def merge_history(history: DataFrame, delivered: DataFrame) -> DataFrame:
     """Extends a version history with the history of newer deliveries.
 

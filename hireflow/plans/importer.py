@@ -15,7 +15,6 @@ reading the bucket again.
 
 from __future__ import annotations
 
-from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -24,7 +23,7 @@ from pyspark.sql import functions as F
 from hireflow.operators.validation import ARRIVAL_ORDER, TableCheck, checked_lines
 from hireflow.schemas import COLUMNS, DDL, HIRED_EMPLOYEES, LOAD_BATCH_SIZE, TABLES
 from hireflow.sinks.staging import Staged, stage
-from hireflow.sinks.tables import overwrite_table
+from hireflow.sinks.versions import publish
 from hireflow.sources.landing import data_lines, line_ranks, parse_lines, route_objects
 
 
@@ -122,8 +121,8 @@ def refresh_tables(spark: SparkSession, files: DataFrame, lines: DataFrame, data
     Returns what was written: the three tables, the quarantine and the
     per-object load report, by table name. A table with no object becomes empty.
     Rejected lines are written to `quarantine_table` with their reason.
-    Running it twice leaves the same tables. Every line is read, parsed and
-    checked before the first table is replaced.
+    Running it twice leaves the same tables. All of them are published as one
+    version (:mod:`hireflow.sinks.versions`); if anything fails, none changes.
     """
     if on_error not in ("quarantine", "keep_prefix"):
         raise ValueError(f"on_error must be 'quarantine' or 'keep_prefix', not {on_error!r}")
@@ -133,15 +132,10 @@ def refresh_tables(spark: SparkSession, files: DataFrame, lines: DataFrame, data
         plan.checks = {name: _Loaded(prefixes[name].rows, plan.checks[name]) for name in TABLES}
     for check in plan.checks.values():
         check.keep_winners()
-    # The four writes are independent jobs; submitting them together lets
-    # the scheduler run their stages side by side.
-    spark.sql(f"CREATE DATABASE IF NOT EXISTS `{database}`")
-    writes = [(plan.table(name), name, DDL[name]) for name in TABLES]
-    writes.append((plan.rejects(), quarantine_table, None))
-    with ThreadPoolExecutor(max_workers=len(writes)) as pool:
-        done = [pool.submit(overwrite_table, df, database, name, ddl) for df, name, ddl in writes]
-        written = {name: future.result() for (_, name, _), future in zip(writes, done, strict=True)}
-    written[report_table] = overwrite_table(plan.report(), database, report_table)
+    # All writes are independent jobs, and run side by side. The old tables stay
+    # in force until the last of them has succeeded.
+    frames = {name: (plan.table(name), DDL[name]) for name in TABLES}
+    written = publish(frames | {quarantine_table: (plan.rejects(), None), report_table: (plan.report(), None)}, database)
     for check in plan.checks.values():
         check.release()
     plan.staged.discard()

@@ -8,11 +8,14 @@ working state under the cluster's ``spark.checkpoint.dir``.
 
 from __future__ import annotations
 
+import uuid
+import zlib
+
 from pyspark.sql import DataFrame, SparkSession
 
 from hireflow import schemas
 from hireflow.plans import (
-    batch_import, dimensions, estimates, history, importer, landing_reports, quality, reports, trends,
+    batch_import, dimensions, estimates, history, importer, landing_reports, quality, refreshes, reports, trends,
 )
 from hireflow.sinks import exports
 from hireflow.sinks.staging import Staged
@@ -276,8 +279,14 @@ def run_refresh_and_report(spark: SparkSession, folder: str) -> DataFrame:
 def run_read_table(spark: SparkSession, folder: str) -> DataFrame:
     """Registers the folder's hiring tables in the catalog, then reads one by
     exact name."""
-    register_folder(spark, folder, f"{DATABASE}_source")
-    return read_table(spark, schemas.HIRED_EMPLOYEES, f"{DATABASE}_source")
+    database = source_database(folder)
+    register_folder(spark, folder, database)
+    return read_table(spark, schemas.HIRED_EMPLOYEES, database)
+
+
+def source_database(folder: str) -> str:
+    """The database that shows the tables of `folder`; each folder has its own."""
+    return f"{DATABASE}_source_{zlib.crc32(folder.rstrip('/').encode()):08x}"
 
 
 def register_folder(spark: SparkSession, folder: str, database: str) -> None:
@@ -285,9 +294,8 @@ def register_folder(spark: SparkSession, folder: str, database: str) -> None:
     tables of `database` (no data is copied)."""
     spark.sql(f"CREATE DATABASE IF NOT EXISTS `{database}`")
     for name in schemas.TABLES:
-        spark.sql(f"DROP TABLE IF EXISTS `{database}`.`{name}`")
-        spark.catalog.createTable(f"{database}.{name}", path=f"{folder.rstrip('/')}/{name}.parquet",
-                                  source="parquet")
+        spark.sql(f"CREATE TABLE IF NOT EXISTS `{database}`.`{name}` USING parquet "
+                  f"LOCATION '{folder.rstrip('/')}/{name}.parquet'")
 
 
 # --- history ----------------------------------------------------------------
@@ -315,6 +323,18 @@ def run_diff_landing_against_table(spark: SparkSession, folder: str) -> DataFram
     return history.diff_hires(new, old)
 
 
+def run_quarterly_count_restatements(spark: SparkSession, folder: str) -> DataFrame:
+    return history.quarterly_count_restatements(*landing(spark, folder))
+
+
+def run_refresh_version_log(spark: SparkSession, folder: str) -> DataFrame:
+    """Publishes the loaded tables and then a full refresh per year of deliveries, each as
+    one version of the ``<DATABASE>_versions_...`` database of this run, and logs what changed."""
+    hires, departments, jobs = _tables(spark, folder)
+    loaded = {schemas.DEPARTMENTS: departments, schemas.JOBS: jobs, schemas.HIRED_EMPLOYEES: hires}
+    return refreshes.refresh_by_year(loaded, *landing(spark, folder), f"{DATABASE}_versions_{uuid.uuid4().hex[:12]}")
+
+
 def run_hire_version_history(spark: SparkSession, folder: str) -> DataFrame:
     """Version history of every hire id, written as table ``hire_versions``.
 
@@ -431,8 +451,8 @@ def run_cluster_department_hiring_profiles(spark: SparkSession, folder: str) ->
 # --- exports ----------------------------------------------------------------
 
 def export_folder(spark: SparkSession, name: str) -> str:
-    """A fixed export folder beside the catalog tables, replaced on each run."""
-    return table_location(spark, DATABASE, f"_exports/{name}")
+    """A new export folder beside the catalog tables, for one run."""
+    return table_location(spark, DATABASE, f"_exports/{name}/{uuid.uuid4().hex}")
 
 
 def run_export_table_json(spark: SparkSession, folder: str) -> DataFrame:
@@ -449,11 +469,10 @@ def run_export_hires_by_quarter_json(spark: SparkSession, folder: str) -> DataFr
 
 
 def run_store_hires_by_year(spark: SparkSession, folder: str) -> DataFrame:
-    """Copy of hired_employees partitioned by hire year (table
-    ``hires_by_year``, replaced on each run); returns rows per partition."""
-    exports.store_by_hire_year(read_parquet_table(spark, folder, schemas.HIRED_EMPLOYEES),
-                               DATABASE, "hires_by_year")
-    return exports.rows_per_partition(spark.read.table(f"`{DATABASE}`.`hires_by_year`"))
+    """Copy of hired_employees partitioned by hire year (view
+    ``hires_by_year``, which shows the latest run's); returns rows per partition."""
+    copy = exports.store_by_hire_year(read_parquet_table(spark, folder, schemas.HIRED_EMPLOYEES), DATABASE, "hires_by_year")
+    return exports.rows_per_partition(copy)
 
 
 def run_enrich_hires(spark: SparkSession, folder: str) -> DataFrame:

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -49,18 +51,22 @@ def write_ordered_json_lines(records: DataFrame, folder: str) -> None:
      .select(F.col("record").alias("value")).write.mode("overwrite").text(folder))
 
 
-def store_by_hire_year(hires: DataFrame, database: str, name: str) -> None:
+def store_by_hire_year(hires: DataFrame, database: str, name: str) -> DataFrame:
     """Writes `hires` unchanged as table `database.name`, partitioned by the
     year of its datetime (unreadable or NULL times in the NULL partition),
     replacing any earlier copy. Rows are grouped by year before writing so
-    each task writes few partitions; adaptive execution splits large years."""
+    each task writes few partitions; adaptive execution splits large years.
+    Every run writes a new folder, which the view `database.name` then shows."""
     spark = hires.sparkSession
     spark.sql(f"CREATE DATABASE IF NOT EXISTS `{database}`")
+    folder = f"{table_location(spark, database, name)}/{uuid.uuid4().hex}"
     (add_hire_ts(hires, name="_ts").withColumn("hire_year", F.year("_ts")).drop("_ts")
      .hint("rebalance", F.col("hire_year"))
-     .write.mode("overwrite").partitionBy("hire_year").format("parquet")
-     .option("path", table_location(spark, database, name))
-     .saveAsTable(f"`{database}`.`{name}`"))
+     .write.partitionBy("hire_year").parquet(folder))
+    query = f"SELECT * FROM parquet.`{folder}`"
+    spark.sql(f"CREATE VIEW IF NOT EXISTS `{database}`.`{name}` AS {query}")
+    spark.sql(f"ALTER VIEW `{database}`.`{name}` AS {query}")
+    return spark.read.parquet(folder)
 
 
 def rows_per_partition(copy: DataFrame) -> DataFrame:
@@ -94,8 +100,8 @@ def write_jdbc_batched(df: DataFrame, url: str, table: str, batch_size: int = 10
 
     Each batch is one partition (:func:`batch_partitions`), written by one
     task in one transaction: Spark's JDBC writer commits once per partition
-    and rolls back a failed task, so a retried batch never leaves duplicate
-    rows and NULLs are written as NULL.
+    and rolls back a failed task. A task lost after its commit is run again,
+    so the table needs a unique key to turn the second copy away.
     """
     writer = (batch_partitions(df, batch_size, order_by).write.mode("append").format("jdbc")
               .option("url", url).option("dbtable", table).option("batchsize", batch_size)

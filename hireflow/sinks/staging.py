@@ -7,7 +7,8 @@ from pyspark.sql import DataFrame, SparkSession
 from hireflow.session import scratch_path
 
 
-def _file_system(spark: SparkSession, path: str):
+def file_system(spark: SparkSession, path: str):
+    """The Hadoop file system that holds `path`, and `path` as it wants it."""
     jvm_path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
     return jvm_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), jvm_path
 
@@ -15,7 +16,7 @@ def _file_system(spark: SparkSession, path: str):
 def scratch_folder(spark: SparkSession, purpose: str) -> str:
     """A new shared folder of this run, deleted when the application ends."""
     path = scratch_path(spark, purpose)
-    fs, jvm_path = _file_system(spark, path)
+    fs, jvm_path = file_system(spark, path)
     fs.mkdirs(jvm_path)
     fs.deleteOnExit(jvm_path)
     return path
@@ -36,7 +37,7 @@ class Staged:
         self.df = self._spark.read.schema(df.schema).parquet(f"{self._folder}/data")
 
     def discard(self) -> None:
-        fs, jvm_path = _file_system(self._spark, self._folder)
+        fs, jvm_path = file_system(self._spark, self._folder)
         fs.delete(jvm_path, True)
 
 

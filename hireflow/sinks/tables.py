@@ -27,14 +27,19 @@ def overwrite_table(df: DataFrame, database: str, name: str, ddl: str | None = N
     complete. So jobs that replace the same table at the same time don't
     disturb each other, and frames read from an earlier version stay valid.
     """
+    written, folder = write_table(df, database, name, ddl)
+    point_table(written, database, name, folder)
+    return written
+
+
+def write_table(df: DataFrame, database: str, name: str, ddl: str | None = None) -> tuple[DataFrame, str]:
+    """Writes `df` to a new folder of table `database.name`, which doesn't show it yet; (what was written, folder)."""
     if ddl:
         df = conform(df, ddl)
     spark = df.sparkSession
     folder = f"{table_location(spark, database, name)}/{uuid.uuid4().hex}"
     df.write.parquet(folder)
-    written = spark.read.schema(df.schema).parquet(folder)
-    point_table(written, database, name, folder)
-    return written
+    return spark.read.schema(df.schema).parquet(folder), folder
 
 
 def point_table(written: DataFrame, database: str, name: str, folder: str) -> None:

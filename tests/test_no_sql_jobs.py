@@ -186,7 +186,7 @@ def test_read_table_requires_exact_name(spark, sf001):
     spark.range(1).createOrReplaceTempView("temp_hires")
     for bad in ("HIRED_EMPLOYEES", "temp_hires", "parquet.`/tmp`", "nope", "hiring_source.jobs"):
         with pytest.raises(TableNotFound, match="not found"):
-            read_table(spark, bad, "hiring_source")
+            read_table(spark, bad, runs.source_database(sf001))
 
 
 def test_late_lines_match_brute_force(spark, sf001):
