@@ -75,6 +75,16 @@ def record_fields(text: Column) -> Column:
     return F.when(text.contains('"'), quoted).otherwise(F.split(text, ",", -1))
 
 
+def csv_record(values: list[Column]) -> Column:
+    """One record of text values, which :func:`record_fields` reads back. NULL is
+    an empty field; only fields that need quotes have them."""
+    def field(value: Column) -> Column:
+        quoted = F.concat(F.lit('"'), F.replace(value, F.lit('"'), F.lit('""')), F.lit('"'))
+        return F.when(value.isNull(), "").when(value.rlike('[,"\n\r]'), quoted).otherwise(value)
+
+    return F.concat_ws(",", *[field(v) for v in values])
+
+
 def na_to_null(field: Column) -> Column:
     return F.when(~field.isin(*NA_TOKENS), field)
 

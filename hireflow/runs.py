@@ -18,6 +18,7 @@ from hireflow.plans import (
     batch_import, dimensions, estimates, history, importer, landing_reports, quality, refreshes, reports, trends,
 )
 from hireflow.sinks import exports
+from hireflow.sinks.csv_objects import read_csv_objects, write_csv_objects
 from hireflow.sinks.staging import Staged
 from hireflow.sinks.tables import overwrite_table, table_location, write_json_lines
 from hireflow.sources.landing import bucket_from_folder
@@ -462,6 +463,15 @@ def run_export_table_json(spark: SparkSession, folder: str) -> DataFrame:
     return records
 
 
+def run_export_tables_csv(spark: SparkSession, folder: str) -> DataFrame:
+    """The three tables as CSV objects of 10,000 records each, which
+    :func:`run_import_folder` can load; returns their records, read back."""
+    root = export_folder(spark, "tables_csv")
+    for name in schemas.TABLES:
+        write_csv_objects(read_parquet_table(spark, folder, name), name, root)
+    return read_csv_objects(spark, root)
+
+
 def run_export_hires_by_quarter_json(spark: SparkSession, folder: str) -> DataFrame:
     records = exports.ordered_json_records(run_hires_by_quarter(spark, folder))
     exports.write_ordered_json_lines(records, export_folder(spark, "hires_by_quarter_json"))
