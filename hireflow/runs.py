@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from hireflow import schemas
 from hireflow.plans import (
-    batch_import, dimensions, estimates, history, importer, landing_reports, quality, refreshes, reports, trends,
+    batch_import, dimensions, estimates, history, history_store, importer, landing_reports, quality, refreshes, reports, trends,
 )
 from hireflow.sinks import exports
 from hireflow.sinks.csv_objects import read_csv_objects, write_csv_objects
@@ -337,11 +337,10 @@ def run_refresh_version_log(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def run_hire_version_history(spark: SparkSession, folder: str) -> DataFrame:
-    """Version history of every hire id, written as table ``hire_versions``.
-
-    Later deliveries extend that table with :func:`history.merge_history`.
-    """
-    return overwrite_table(history.hire_version_history(*landing(spark, folder)), DATABASE, "hire_versions")
+    """Version history of every hire id. It is kept from run to run, and a run
+    merges only the deliveries that came since the last one."""
+    name = f"hire_versions_{zlib.crc32(folder.rstrip('/').encode()):08x}"
+    return history_store.merge_deliveries(*landing(spark, folder), table_location(spark, DATABASE, name))
 
 
 # --- departments and jobs over time -----------------------------------------

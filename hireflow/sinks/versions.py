@@ -36,30 +36,39 @@ def publish(frames: dict[str, tuple[DataFrame, str | None]], database: str) -> d
         running = {name: pool.submit(write_table, df, database, name, ddl) for name, (df, ddl) in frames.items()}
     written = {name: future.result() for name, future in running.items()}
     spark = next(iter(frames.values()))[0].sparkSession
-    _record(spark, database, {name: {"folder": folder, "schema": df.schema.jsonValue()} for name, (df, folder) in written.items()})
+    write_record(spark, table_location(spark, database, _RECORDS), {name: {"folder": folder, "schema": df.schema.jsonValue()} for name, (df, folder) in written.items()})
     for name, (df, folder) in written.items():
         point_table(df, database, name, folder)
     return {name: df for name, (df, _) in written.items()}
 
 
-def _record(spark: SparkSession, database: str, tables: dict) -> None:
+def write_record(spark: SparkSession, folder: str, content: dict) -> None:
+    """Adds a record to `folder`; readers see all of it or nothing."""
     # Names grow with time, and no two are the same, so writers never meet.
     name = f"{time.time_ns():020}-{uuid.uuid4().hex}"
-    folder = table_location(spark, database, _RECORDS)
     fs, unfinished = file_system(spark, f"{folder}/_{name}")
     out = fs.create(unfinished)
-    out.write(bytearray(json.dumps(tables).encode()))
+    out.write(bytearray(json.dumps(content).encode()))
     out.close()
     if not fs.rename(unfinished, file_system(spark, f"{folder}/{name}.json")[1]):
-        raise OSError(f"could not publish version {name} of {database}")
+        raise OSError(f"could not publish {name} in {folder}")
+
+
+def records(spark: SparkSession, folder: str) -> list[str]:
+    """Paths of the records in `folder`, oldest first."""
+    fs, place = file_system(spark, folder)
+    if not fs.exists(place):
+        return []
+    return sorted(x.getPath().toString() for x in fs.listStatus(place) if x.getPath().getName().endswith(".json"))
+
+
+def read_record(spark: SparkSession, path: str) -> dict:
+    return json.loads(spark.read.option("wholetext", True).text(path).first()[0])
 
 
 def versions(spark: SparkSession, database: str) -> list[str]:
     """The records of all published versions, oldest first: version 0, 1, ..."""
-    fs, folder = file_system(spark, table_location(spark, database, _RECORDS))
-    if not fs.exists(folder):
-        return []
-    return sorted(str(x.getPath()) for x in fs.listStatus(folder) if str(x.getPath()).endswith(".json"))
+    return records(spark, table_location(spark, database, _RECORDS))
 
 
 def read_version(spark: SparkSession, database: str, number: int = -1) -> dict[str, DataFrame]:
@@ -67,5 +76,5 @@ def read_version(spark: SparkSession, database: str, number: int = -1) -> dict[s
     known = versions(spark, database)
     if not -len(known) <= number < len(known):
         raise NoVersion(f"database '{database}' has no version {number}")
-    text = spark.read.option("wholetext", True).text(known[number]).first()[0]
-    return {name: spark.read.schema(StructType.fromJson(x["schema"])).parquet(x["folder"]) for name, x in json.loads(text).items()}
+    return {name: spark.read.schema(StructType.fromJson(x["schema"])).parquet(x["folder"])
+            for name, x in read_record(spark, known[number]).items()}
