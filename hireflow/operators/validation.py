@@ -152,13 +152,14 @@ class TableCheck:
     (the default) the checked lines are written once with a reliable
     checkpoint: every result below branches from them (winners, copies,
     rejects), and reading the checkpoint is cheaper than parsing and typing
-    the raw lines again in every branch.
+    the raw lines again in every branch. A caller that already knows the
+    earliest line of each id passes it as ``key_winners``, with ``_copies``.
     """
 
     KEEP = ("file", "file_id", "line_no", "modified_at", "line", "field_count", "bad_type", "reason")
 
     def __init__(self, lines: DataFrame, table: str, order=ARRIVAL_ORDER,
-                 materialize: bool = True):
+                 materialize: bool = True, key_winners: DataFrame | None = None):
         self.table = table
         self.order = tuple(order)
         if materialize:
@@ -169,7 +170,7 @@ class TableCheck:
         carry = [*COLUMNS[table], "file", "file_id", "line_no", "modified_at", "line", "batch"]
         carry = list(dict.fromkeys(c for c in carry if c in lines.columns))
         self._carry = carry
-        self.key_winners = first_per_key(self.valid, "id", self.order, carry)
+        self.key_winners = first_per_key(self.valid, "id", self.order, carry) if key_winners is None else key_winners
         unique = UNIQUE_COLUMN[table]
         if unique:
             self.value_winners = first_per_key(self.key_winners, unique, self.order, carry)

@@ -3,42 +3,49 @@
 The stream's rows are landing lines with their object's metadata:
 ``file_id, file, modified_at, line_no, line``. An object that arrives empty
 is announced by one row whose ``line_no`` and ``line`` are NULL, so it still
-gets a report row. Objects arrive in (modified_at, path) order and each
-object arrives whole within one micro-batch (a file source delivers whole
-files).
-
-Import (:func:`start_import_stream`): each micro-batch is checked with the
-same rules as the full import, except that "earlier" means arrived earlier,
-(modified_at, path, line_no). The first valid line of every id is kept, also
-when its name or title is taken, so that the id stays with that line. Earlier
-micro-batches are read back only for the ids and values this batch touches (a
-semi-join). The tables and quarterly counts depend neither on how arrivals are
-grouped into micro-batches nor on the order in which objects are processed;
-rejects and the load report stand as they were when an object was processed.
-Every output is written to a partition named by the batch id
-with dynamic partition overwrite, so a micro-batch replayed after a restart
-from the checkpoint rewrites its own partitions instead of duplicating rows.
-
-Dedup and watermarked counts use Spark's own state store through streaming
-aggregations in update mode; their sinks keep every update and the result
-is the latest value per key.
+gets a report row.
+
+Import (:func:`start_import_stream`) runs two queries. The first checks each
+line by itself and appends it to a log. The second reads that log as a stream
+and keeps the earliest valid line of every id in Spark's state store, combined
+before the shuffle, so that an id on a third of all lines costs one row per
+task. "Earlier" means arrived earlier: (modified_at, path, line_no). A
+micro-batch never reads what earlier ones wrote. The tables, rejects, load
+report and quarterly counts are read from the log and the latest state of each
+id; they depend neither on how arrivals are grouped into micro-batches nor on
+the order in which objects are processed.
+
+A restart from the checkpoints repeats nothing: the log is written by Spark's
+exactly-once file sink, and changed ids go to a partition named by the batch
+id, which a replayed micro-batch rewrites.
+
+Dedup and watermarked counts use the state store in the same way; their sinks
+keep every update and the result is the latest value per key.
 """
 
 from __future__ import annotations
 
+from dataclasses import dataclass
+
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from hireflow.functions.csvtext import clean_line, is_data_line
 from hireflow.functions.datetimes import add_hire_ts
-from hireflow.operators.validation import TableCheck, checked_lines, first_per_key
+from hireflow.operators.validation import TableCheck, checked_lines, field_values, row_reason, typed_values
 from hireflow.plans.importer import load_report
-from hireflow.schemas import COLUMNS, DDL, HIRED_EMPLOYEES, REJECTS_DDL, TABLES, UNIQUE_COLUMN
+from hireflow.schemas import COLUMNS, HIRED_EMPLOYEES, TABLES, UNIQUE_COLUMN
+from hireflow.sinks.staging import file_system
 from hireflow.sources.landing import keep_data_lines, parse_lines, table_name_of
 
 ARRIVAL_ORDER = ("modified_at", "file", "line_no")
-_POSITION_DDL = "modified_at TIMESTAMP_NTZ, file STRING, line_no BIGINT, file_id BIGINT"
+# What the log keeps of every line: its place, its checks and the columns of all tables.
+_VALUES_DDL = "name STRING, title STRING, datetime STRING, department_id INT, job_id INT"
+_LOG_DDL = ("file_id BIGINT, file STRING, modified_at TIMESTAMP_NTZ, line_no BIGINT, line STRING, table_name STRING, "
+            f"routed BOOLEAN, is_data BOOLEAN, reason STRING, id INT, {_VALUES_DDL}")
+_FIRST_DDL = f"modified_at TIMESTAMP_NTZ, file STRING, line_no BIGINT, file_id BIGINT, line STRING, {_VALUES_DDL}"
 STREAM_SCHEMA = "file_id BIGINT, file STRING, modified_at TIMESTAMP_NTZ, line_no BIGINT, line STRING"
 
 
@@ -54,14 +61,14 @@ def _with_tables(rows: DataFrame, tables=TABLES) -> DataFrame:
             .withColumn("routed", F.col("table_name").isin(*tables)))
 
 
-def _read(spark: SparkSession, path: str, schema: str) -> DataFrame | None:
-    """The rows under `path`; None if nothing was ever written there."""
+def _read(spark: SparkSession, path: str, schema: str) -> DataFrame:
+    """The rows under `path`; none if nothing was written there yet."""
     try:
         return spark.read.schema(schema).parquet(path)
     except AnalysisException as error:
         if error.getCondition() != "PATH_NOT_FOUND":
             raise
-        return None
+        return spark.createDataFrame([], schema)
 
 
 def _write_partition(df: DataFrame, path: str, batch_id: int) -> None:
@@ -69,120 +76,111 @@ def _write_partition(df: DataFrame, path: str, batch_id: int) -> None:
      .option("partitionOverwriteMode", "dynamic").partitionBy("batch_id").parquet(path))
 
 
+def logged_lines(rows: DataFrame, tables=TABLES) -> DataFrame:
+    """Every row of a landing stream with the outcome of the checks that need no other line.
+
+    Rows that carry no record (blank lines, unknown tables, empty objects) stay,
+    without their text and with ``is_data`` false, since they tell that an object exists.
+    """
+    routed = _with_tables(rows, tables).withColumn("text", clean_line(F.col("line"), F.col("line_no")))
+    is_data = F.coalesce(F.col("routed") & is_data_line(F.col("text")), F.lit(False))
+    marked = (routed.withColumn("is_data", is_data).withColumn("text", F.when(F.col("is_data"), F.col("text")))
+              .withColumn("line", F.when(F.col("is_data"), F.col("line"))))
+    # Fields bind by the line's own table, whichever tables the stream imports.
+    typed = typed_values(field_values(parse_lines(marked), TABLES), TABLES)
+    checked = typed.withColumn("reason", F.when(F.col("is_data"), row_reason(TABLES)))
+    return checked.select(*[c.split()[0] for c in _LOG_DDL.split(", ")])
+
+
+def first_lines(log: DataFrame) -> DataFrame:
+    """The earliest valid line of every id of every table (``first``), and how many lines have the id."""
+    # Only names and titles that are taken need their line again, as rejects.
+    line = F.when(F.col("table_name").isin(*[t for t in TABLES if UNIQUE_COLUMN[t]]), F.col("line"))
+    columns = [c.split()[0] for c in _FIRST_DDL.split(", ")]
+    return (log.where("is_data AND reason IS NULL").withColumn("line", line).groupBy("table_name", "id")
+            .agg(F.min(F.struct(*columns)).alias("first"), F.count(F.lit(1)).alias("copies")))
+
+
 class ImportStream:
-    """Output folders of a streaming import rooted at `root`:
-    ``kept/<table>``, ``rejects`` and ``report``."""
+    """What a streaming import has written under `root`: ``lines`` and ``first_lines``."""
 
     def __init__(self, root: str, tables=TABLES):
         self.root = root.rstrip("/")
         self.tables = tuple(tables)
+        self.lines_path, self.firsts_path = f"{self.root}/lines", f"{self.root}/first_lines"
+
+    def keep_first_lines(self, changed: DataFrame, batch_id: int) -> None:
+        """Writes the ids that one micro-batch had lines of."""
+        _write_partition(changed, self.firsts_path, batch_id)
 
-    def kept_path(self, table: str) -> str:
-        return f"{self.root}/kept/{table}"
-
-    def process(self, batch: DataFrame, batch_id: int) -> None:
-        """Checks one micro-batch against everything kept before it."""
-        spark = batch.sparkSession
-        batch = batch.persist()
-        rows = _with_tables(batch, self.tables)
-        parsed = parse_lines(keep_data_lines(rows.where("routed"))).persist()
-        # At most one row per table: which tables this micro-batch touches.
-        present = {r["table_name"] for r in parsed.select("table_name").distinct().collect()}
-        fresh_loaded = {}
-        for table in (t for t in self.tables if t in present):
-            fresh = checked_lines(parsed, table).persist()
-            fresh_keys = fresh.select("file", "line_no")
-            previous = self._previous(spark, table, fresh, batch_id)
-            lines = fresh if previous is None else previous.unionByName(fresh, allowMissingColumns=True)
-            check = TableCheck(lines, table, ARRIVAL_ORDER, materialize=False)
-            new_rows = check.loaded().join(fresh_keys, ["file", "line_no"], "left_semi").persist()
-            fresh_loaded[table] = new_rows
-            first_of_id = check.key_winners.join(fresh_keys, ["file", "line_no"], "left_semi")
-            _write_partition(first_of_id.select(*COLUMNS[table], *ARRIVAL_ORDER, "file_id"),
-                             self.kept_path(table), batch_id)
-            rejects = check.rejects().join(fresh_keys, ["file", "line_no"], "left_semi")
-            _write_partition(rejects, f"{self.root}/rejects/{table}", batch_id)
-            if table == HIRED_EMPLOYEES:
-                changes = quarter_counts_of_kept(new_rows)
-                if previous is not None:
-                    replaced = first_per_key(previous, "id", ARRIVAL_ORDER, ["datetime"]).join(
-                        new_rows.select("id"), "id", "left_semi")
-                    changes = changes.unionByName(
-                        quarter_counts_of_kept(replaced).withColumn("hires", -F.col("hires")))
-                _write_partition(changes, f"{self.root}/quarter_counts", batch_id)
-            fresh.unpersist()
-        objects = (rows.select("file_id", F.col("file").alias("path"), "table_name", "routed")
-                   .distinct())
-        empty = spark.createDataFrame([], "file_id BIGINT")
-        loaded = {t: _Loaded(fresh_loaded.get(t, empty)) for t in self.tables}
-        report = load_report(objects, parsed, loaded)
-        _write_partition(report, f"{self.root}/report", batch_id)
-        for r in fresh_loaded.values():
-            r.unpersist()
-        parsed.unpersist()
-        batch.unpersist()
-
-    def _previous(self, spark: SparkSession, table: str, fresh: DataFrame,
-                  batch_id: int) -> DataFrame | None:
-        """Rows kept by earlier micro-batches that share an id or unique value
-        with this batch's lines."""
-        kept = self._kept_rows(spark, table)
-        if kept is None:
-            return None
-        kept = kept.where(F.col("batch_id") < batch_id)
-        touched = kept.join(fresh.select("id").where(F.col("id").isNotNull()).distinct(), "id",
-                            "left_semi")
-        unique = UNIQUE_COLUMN[table]
-        if unique:
-            by_value = kept.join(fresh.select(unique).where(F.col(unique).isNotNull()).distinct(),
-                                 unique, "left_semi")
-            touched = touched.unionByName(by_value).distinct()
-        return touched.withColumn("line", F.lit(None).cast("string"))
-
-    def _kept_rows(self, spark: SparkSession, table: str) -> DataFrame | None:
-        kept = _read(spark, self.kept_path(table), f"{DDL[table]}, {_POSITION_DDL}, batch_id BIGINT")
-        return None if kept is None else kept.withColumn("reason", F.lit(None).cast("string"))
+    def _check(self, spark: SparkSession, table: str) -> TableCheck:
+        lines = _read(spark, self.lines_path, _LOG_DDL).where((F.col("table_name") == table) & F.col("is_data"))
+        firsts = _read(spark, self.firsts_path, f"table_name STRING, id INT, first STRUCT<{_FIRST_DDL}>, copies BIGINT")
+        latest = (firsts.where(F.col("table_name") == table).groupBy("id")
+                  .agg(F.min("first").alias("first"), F.max("copies").alias("_copies"))
+                  .select("id", "first.*", "_copies")
+                  .select(*COLUMNS[table], *ARRIVAL_ORDER, "file_id", "line", "_copies"))
+        return TableCheck(lines, table, ARRIVAL_ORDER, materialize=False, key_winners=latest)
 
     def kept(self, spark: SparkSession, table: str = HIRED_EMPLOYEES) -> DataFrame:
         """The table as loaded so far; empty before its first object arrives."""
-        rows = self._kept_rows(spark, table)
-        if rows is None:
-            return spark.createDataFrame([], DDL[table])
-        return TableCheck(rows, table, ARRIVAL_ORDER, materialize=False).table_rows()
+        return self._check(spark, table).table_rows()
 
     def rejects(self, spark: SparkSession) -> DataFrame:
-        return (spark.read.schema(REJECTS_DDL).option("recursiveFileLookup", "true")
-                .parquet(f"{self.root}/rejects"))
+        """Lines of all tables that are not loaded, with the reason."""
+        parts = [self._check(spark, table).rejects() for table in self.tables]
+        result = parts[0]
+        for part in parts[1:]:
+            result = result.unionByName(part)
+        return result
 
     def quarter_counts(self, spark: SparkSession) -> DataFrame:
-        """Kept hires per (year, quarter), summed over every micro-batch."""
-        deltas = spark.read.parquet(f"{self.root}/quarter_counts")
-        return (deltas.groupBy("year", "quarter").agg(F.sum("hires").cast("bigint").alias("hires"))
-                .where("hires > 0"))
+        """Kept hires per (year, quarter) of a readable hire time."""
+        timed = add_hire_ts(self.kept(spark), name="_ts").where(F.col("_ts").isNotNull())
+        return timed.groupBy(F.year("_ts").alias("year"), F.quarter("_ts").alias("quarter")).agg(
+            F.count(F.lit(1)).alias("hires"))
 
     def report(self, spark: SparkSession) -> DataFrame:
-        return spark.read.parquet(f"{self.root}/report").drop("batch_id")
+        """One row per object that has arrived, as the full import reports it."""
+        log = _read(spark, self.lines_path, _LOG_DDL)
+        objects = log.select("file_id", F.col("file").alias("path"), "table_name", "routed").distinct()
+        return load_report(objects, log.where("is_data"), {t: self._check(spark, t) for t in self.tables})
 
 
-class _Loaded:
-    """Adapter giving :func:`load_report` the rows one micro-batch loaded."""
+@dataclass
+class ImportQueries:
+    """The two running queries of a streaming import, used like one."""
 
-    def __init__(self, rows: DataFrame):
-        self._rows = rows
+    lines: StreamingQuery
+    firsts: StreamingQuery
 
-    def loaded(self) -> DataFrame:
-        return self._rows
+    def processAllAvailable(self) -> None:
+        self.lines.processAllAvailable()
+        self.firsts.processAllAvailable()
+
+    def awaitTermination(self) -> None:
+        self.lines.awaitTermination()
+        self.firsts.awaitTermination()
+
+    def stop(self) -> None:
+        self.lines.stop()
+        self.firsts.stop()
 
 
 def start_import_stream(stream: DataFrame, root: str, checkpoint: str,
-                        tables=TABLES, trigger: dict | None = None) -> StreamingQuery:
+                        tables=TABLES, trigger: dict | None = None) -> ImportQueries:
     """Starts the streaming import; outputs go under `root`."""
-    sink = ImportStream(root, tables)
-    writer = (stream.writeStream.foreachBatch(sink.process)
-              .option("checkpointLocation", checkpoint))
+    spark, sink = stream.sparkSession, ImportStream(root, tables)
+    fs, folder = file_system(spark, sink.lines_path)
+    fs.mkdirs(folder)
+    lines = (logged_lines(stream, tables).writeStream.format("parquet").option("path", sink.lines_path)
+             .option("checkpointLocation", f"{checkpoint}/lines"))
+    log = spark.readStream.schema(_LOG_DDL).parquet(sink.lines_path)
+    firsts = (first_lines(log).writeStream.outputMode("update").foreachBatch(sink.keep_first_lines)
+              .option("checkpointLocation", f"{checkpoint}/first_lines"))
     if trigger:
-        writer = writer.trigger(**trigger)
-    return writer.start()
+        lines, firsts = lines.trigger(**trigger), firsts.trigger(**trigger)
+    return ImportQueries(lines.start(), firsts.start())
 
 
 def valid_hire_rows(stream: DataFrame) -> DataFrame:
@@ -251,10 +249,3 @@ def start_watermarked_counts(stream: DataFrame, root: str, checkpoint: str,
 def watermarked_counts_result(spark: SparkSession, root: str) -> DataFrame:
     updates = spark.read.parquet(root)
     return updates.groupBy("department_id", "hire_date").agg(F.max("hires").alias("hires"))
-
-
-def quarter_counts_of_kept(kept: DataFrame) -> DataFrame:
-    """Kept hires per (year, quarter) of a readable hire time."""
-    timed = add_hire_ts(kept, name="_ts").where(F.col("_ts").isNotNull())
-    return timed.groupBy(F.year("_ts").alias("year"), F.quarter("_ts").alias("quarter")).agg(
-        F.count(F.lit(1)).alias("hires"))

@@ -7,7 +7,7 @@ import datetime
 import pytest
 
 from hireflow.schemas import HIRED_EMPLOYEES, JOBS
-from hireflow.streaming.landing_stream import STREAM_SCHEMA, ImportStream
+from hireflow.streaming.landing_stream import STREAM_SCHEMA, ImportStream, landing_stream, start_import_stream
 
 # Rows made up for the test: one object per day, in order of arrival.
 OBJECTS = [
@@ -23,11 +23,14 @@ OUT_OF_ORDER = [[[1, 3], [0, 2]]]
 
 
 def imported(spark, root: str, batches: list[list[int]]) -> ImportStream:
-    stream = ImportStream(root)
-    for number, objects in enumerate(batches):
+    """Each batch arrives after the one before was processed; the stream is restarted in between."""
+    for objects in batches:
         rows = [row for i in objects for row in ROWS[i]]
-        stream.process(spark.createDataFrame(rows, STREAM_SCHEMA), number)
-    return stream
+        spark.createDataFrame(rows, STREAM_SCHEMA).coalesce(1).write.mode("append").parquet(f"{root}/source")
+        query = start_import_stream(landing_stream(spark, f"{root}/source"), f"{root}/out", f"{root}/checkpoint")
+        query.processAllAvailable()
+        query.stop()
+    return ImportStream(f"{root}/out")
 
 
 @pytest.mark.parametrize("batches", IN_ORDER + OUT_OF_ORDER, ids=str)
@@ -38,10 +41,10 @@ def test_tables_do_not_depend_on_grouping_or_order(spark, tmp_path, batches):
     assert sorted((r.id, r.datetime[:10]) for r in stream.kept(spark, HIRED_EMPLOYEES).collect()) == [
         (1, "2021-02-01"), (2, "2021-05-01")]
     assert sorted(map(tuple, stream.quarter_counts(spark).collect())) == [(2021, 1, 1), (2021, 2, 1)]
-    if batches in IN_ORDER:
-        assert sorted((r.file, r.status, r.rows_read, r.rows_loaded) for r in stream.report(spark).collect()) == [
-            ("a/jobs.csv", "partial", 2, 1), ("b/jobs.csv", "partial", 2, 1),
-            ("c/hired_employees.csv", "loaded", 2, 2), ("d/hired_employees.csv", "failed", 2, 0)]
-        assert sorted((r.file, r.line_no, r.reason) for r in stream.rejects(spark).collect()) == [
-            ("a/jobs.csv", 2, "duplicate_value"), ("b/jobs.csv", 1, "duplicate_key"),
-            ("d/hired_employees.csv", 1, "duplicate_key"), ("d/hired_employees.csv", 2, "bad_type")]
+    assert sorted((r.file, r.status, r.rows_read, r.rows_loaded) for r in stream.report(spark).collect()) == [
+        ("a/jobs.csv", "partial", 2, 1), ("b/jobs.csv", "partial", 2, 1),
+        ("c/hired_employees.csv", "loaded", 2, 2), ("d/hired_employees.csv", "failed", 2, 0)]
+    assert sorted((r.file, r.line_no, r.reason, r.line) for r in stream.rejects(spark).collect()) == [
+        ("a/jobs.csv", 2, "duplicate_value", "5,Cook"), ("b/jobs.csv", 1, "duplicate_key", "5,Baker"),
+        ("d/hired_employees.csv", 1, "duplicate_key", "1,Ann,2021-11-01T00:00:00Z,1,1"),
+        ("d/hired_employees.csv", 2, "bad_type", "x,Cy,,1,1")]
