@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from hireflow import schemas
 from hireflow.plans import (
     batch_import, dimensions, estimates, history, history_store, importer, landing_reports, quality, refreshes, reports, trends,
+    withdrawals,
 )
 from hireflow.sinks import exports
 from hireflow.sinks.csv_objects import read_csv_objects, write_csv_objects
@@ -328,6 +329,11 @@ def run_quarterly_count_restatements(spark: SparkSession, folder: str) -> DataFr
     return history.quarterly_count_restatements(*landing(spark, folder))
 
 
+def run_delivery_withdrawal_impact(spark: SparkSession, folder: str) -> DataFrame:
+    """What withdrawing each object from the bucket would do to its table."""
+    return withdrawals.withdrawal_impact(*landing(spark, folder))
+
+
 def run_refresh_version_log(spark: SparkSession, folder: str) -> DataFrame:
     """Publishes the loaded tables and then a full refresh per year of deliveries, each as
     one version of the ``<DATABASE>_versions_...`` database of this run, and logs what changed."""
