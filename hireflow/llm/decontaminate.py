@@ -46,21 +46,68 @@ def _starts(index: DataFrame, lookups: DataFrame, rank: int) -> DataFrame:
             .select("passage", "doc_key", (F.col("place") - F.col("offset")).alias("start")))
 
 
-def find_places(index: DataFrame, lookups: DataFrame, slack: int = 0) -> DataFrame:
-    """(passage, doc_key, start) where a passage's two rarest words both stand.
-
-    With `slack` 0 they stand exactly as far apart as in the passage. A larger
-    slack also finds reworded passages: the distance may differ by that much.
-    """
+def find_places(index: DataFrame, lookups: DataFrame) -> DataFrame:
+    """(passage, doc_key, start) where a passage's two rarest words both stand, as far apart as in the passage."""
     first = _starts(index, lookups, 0)
     second = _starts(index, lookups.where(F.size("rarest") > 1), 1)
-    if slack:
-        second = second.withColumn("start", F.explode(F.sequence(F.col("start") - slack, F.col("start") + slack)))
     single = lookups.where(F.size("rarest") == 1).select("passage")
     return (first.join(second, ["passage", "doc_key", "start"], "left_semi")
             .unionByName(first.join(single, "passage", "left_semi")).distinct())
 
 
+def _search(docs: DataFrame, items: DataFrame, window: int) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """The passages of `items`, the index of `docs`, and each passage's words that `docs` has, rarest first."""
+    sought = Staged(passages(items, window), "passages")
+    vocabulary = Staged(sought.df.select(F.explode("words").alias("word")).distinct()
+                        .withColumn("term", F.xxhash64("word")), "vocabulary")
+    index = Staged(build_index(docs, vocabulary.df), "positional-index")
+    counts = index.df.groupBy("term").agg(F.count(F.lit(1)).alias("n"))
+    terms = (sought.df.select("passage", F.size("words").alias("length"), F.posexplode("words").alias("offset", "word"))
+             .join(vocabulary.df, "word").join(counts, "term")
+             .groupBy("passage", "length").agg(F.array_sort(F.collect_list(F.struct("n", "offset", "term"))).alias("rarest")))
+    return sought.df, index.df, terms
+
+
+def _texts_with(docs: DataFrame, places: DataFrame, how: str) -> DataFrame:
+    """(doc_id, words, found) of `docs`, with the `places` (doc_key, start, words, items) to look at in each."""
+    found = Staged(places.groupBy("doc_key").agg(F.collect_list(F.struct("start", "words", "items")).alias("found")), "places")
+    texts = docs.select("doc_id", "text", doc_key()).join(found.df, "doc_key", how)
+    return texts.select("doc_id", words_of(F.col("text")).alias("words"), "found")
+
+
+def reworded_passages(docs: DataFrame, items: DataFrame, window: int = 10, slack: int = 2,
+                      least_share: float = 0.8) -> DataFrame:
+    """Passages of `items` (item_id, text) that stand in `docs` (doc_id, text) in other words or another order.
+
+    A passage is near a place if the words there, as many as it has and `slack`
+    more on either side, hold at least `least_share` of its different words,
+    but not the passage itself. Returns one row per passage and place: doc_id,
+    start (about where it begins), share, words (of the passage) and items
+    (ids, as text). NULL and texts without words match nothing; repeated rows
+    are each reported. So few words may be missing that one of the rarest must
+    be there: only their places are looked at.
+    """
+    sought, index, terms = _search(docs, items, window)
+    different = F.array_distinct(F.transform("rarest", lambda r: r["term"]))
+    missing = F.floor(F.col("length") * (1 - least_share) + 1e-9).cast("int")
+    first = (terms.withColumn("leading", F.slice(different, F.lit(1), missing + 1))
+             .select("passage", F.explode(F.filter("rarest", lambda r: F.array_contains("leading", r["term"]))).alias("r"))
+             .select("passage", "r.offset", "r.term"))
+    places = (index.join(first, "term")
+              .select("passage", "doc_key", F.greatest(F.col("place") - F.col("offset"), F.lit(0)).alias("start")).distinct())
+    texts = _texts_with(docs, places.join(sought, "passage"), "inner")
+
+    def share(p: Column) -> Column:
+        begin = F.greatest(p["start"] - slack, F.lit(0))
+        near = F.slice("words", begin + 1, p["start"] - begin + F.size(p["words"]) + slack)
+        holds_all = F.exists(F.sequence(F.lit(0), F.lit(2 * slack)), lambda i: F.slice(near, i + 1, F.size(p["words"])) == p["words"])
+        return F.when(~holds_all, F.size(F.array_intersect(p["words"], near)) / F.size(F.array_distinct(p["words"])))
+
+    found = F.transform("found", lambda p: F.struct(p["start"].alias("start"), share(p).alias("share"),
+                                                    p["words"].alias("words"), F.array_sort(p["items"]).alias("items")))
+    return texts.select("doc_id", F.inline(F.filter(found, lambda p: p["share"] >= least_share)))
+
+
 def contamination(docs: DataFrame, items: DataFrame, window: int = 10) -> DataFrame:
     """What each row of `docs` (doc_id, text) shares with `items` (item_id, text); other columns are ignored.
 
@@ -70,21 +117,11 @@ def contamination(docs: DataFrame, items: DataFrame, window: int = 10) -> DataFr
     with a passage in the document) and places (first word and length of every
     occurrence). Texts without words, NULL among them, hold and match nothing.
     """
-    sought = Staged(passages(items, window), "passages")
-    vocabulary = Staged(sought.df.select(F.explode("words").alias("word")).distinct()
-                        .withColumn("term", F.xxhash64("word")), "vocabulary")
-    index = Staged(build_index(docs, vocabulary.df), "positional-index")
-    counts = index.df.groupBy("term").agg(F.count(F.lit(1)).alias("n"))
-    # A passage with a word that no document has can't occur: the join leaves it short.
-    terms = (sought.df.select("passage", F.size("words").alias("length"), F.posexplode("words").alias("offset", "word"))
-             .join(vocabulary.df, "word").join(counts, "term")
-             .groupBy("passage", "length").agg(F.array_sort(F.collect_list(F.struct("n", "offset", "term"))).alias("rarest"))
-             .where(F.size("rarest") == F.col("length")))
-    lookups = Staged(terms.select("passage", F.slice("rarest", 1, 2).alias("rarest")), "lookups")
-    found = Staged(find_places(index.df, lookups.df).join(sought.df, "passage")
-                   .groupBy("doc_key").agg(F.collect_list(F.struct("start", "words", "items")).alias("found")), "places")
-    texts = docs.select("doc_id", "text", doc_key()).join(found.df, "doc_key", "left")
-    words = texts.select("doc_id", words_of(F.col("text")).alias("words"), "found")
+    sought, index, terms = _search(docs, items, window)
+    # A passage with a word that no document has can't occur: it has fewer words here.
+    lookups = Staged(terms.where(F.size("rarest") == F.col("length"))
+                     .select("passage", F.slice("rarest", 1, 2).alias("rarest")), "lookups")
+    words = _texts_with(docs, find_places(index, lookups.df).join(sought, "passage"), "left")
     exact = F.filter("found", lambda p: F.slice("words", p["start"] + 1, F.size(p["words"])) == p["words"])
     hits = words.select("doc_id", F.size("words").cast("long").alias("n_words"),
                         F.coalesce(exact, F.array().cast(words.schema["found"].dataType)).alias("hits"))
