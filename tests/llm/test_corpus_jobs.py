@@ -60,9 +60,23 @@ def test_exact_copies_odd_rows(docs):
 
 
 def test_index_splits_full_buckets(spark):
-    texts = spark.range(400).select(F.col("id").alias("doc_id"), F.col("id").cast("string").alias("text"))
-    index = exact_dedup.build_index(texts, bucket_entries=20, max_depth=10).collect()
-    assert len(index) == 400 and max(Counter((r.depth, r.bucket) for r in index).values()) <= 20
+    texts = spark.range(400).select(F.col("id").alias("doc_id"), (F.col("id") % 300).cast("string").alias("text"))
+    results, layouts = [], []
+    for size in (20, 1000):
+        index = exact_dedup.build_index(texts, bucket_entries=size, max_depth=10)
+        held = Counter(r.bucket for r in index.entries.collect())
+        assert sum(held.values()) == 300 and max(held.values()) <= size
+        folders = {f.split("bucket=")[1].split("/")[0] for f in index.entries.inputFiles()}
+        assert folders == {str(bucket) for bucket in held}
+        layouts.append(len(held))
+        results.append(sorted(map(tuple, exact_dedup.exact_duplicates(texts, bucket_entries=size).collect())))
+    assert layouts[0] >= 15 and layouts[1] == 1 and results[0] == results[1] and len(results[0]) == 400
+
+
+def test_index_finds_texts_of_a_later_delivery(spark):
+    index = exact_dedup.build_index(spark.createDataFrame([(1, "One text"), (2, "another"), (3, "ANOTHER")], "doc_id long, text string"), 1, 4)
+    later = spark.createDataFrame([(10, "one TEXT"), (11, "new"), (None, "another"), (12, None)], "doc_id long, text string")
+    assert {(r.doc_id, r.keep_id, r.group_size) for r in index.look_up(later).collect()} == {(10, 1, 1), (None, 3, 2)}
 
 
 def test_archives_match_sql(spark, odd):
