@@ -30,7 +30,7 @@ from dataclasses import dataclass
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from hireflow.functions.csvtext import clean_line, is_data_line
 from hireflow.functions.datetimes import add_hire_ts
@@ -76,6 +76,21 @@ def _write_partition(df: DataFrame, path: str, batch_id: int) -> None:
      .option("partitionOverwriteMode", "dynamic").partitionBy("batch_id").parquet(path))
 
 
+def _start(writer: DataStreamWriter, spark: SparkSession, trigger: dict | None) -> StreamingQuery:
+    """Starts a query whose state has at most one partition per core.
+
+    Every micro-batch opens and commits each partition of the state, however few rows it brings, and adaptive
+    execution can't merge them. The number is kept in the checkpoint, so a restart doesn't change it.
+    """
+    setting = "spark.sql.shuffle.partitions"
+    before = spark.conf.get(setting)
+    spark.conf.set(setting, str(min(int(before), spark.sparkContext.defaultParallelism)))
+    try:
+        return (writer.trigger(**trigger) if trigger else writer).start()
+    finally:
+        spark.conf.set(setting, before)
+
+
 def logged_lines(rows: DataFrame, tables=TABLES) -> DataFrame:
     """Every row of a landing stream with the outcome of the checks that need no other line.
 
@@ -178,9 +193,7 @@ def start_import_stream(stream: DataFrame, root: str, checkpoint: str,
     log = spark.readStream.schema(_LOG_DDL).parquet(sink.lines_path)
     firsts = (first_lines(log).writeStream.outputMode("update").foreachBatch(sink.keep_first_lines)
               .option("checkpointLocation", f"{checkpoint}/first_lines"))
-    if trigger:
-        lines, firsts = lines.trigger(**trigger), firsts.trigger(**trigger)
-    return ImportQueries(lines.start(), firsts.start())
+    return ImportQueries(_start(lines, spark, trigger), _start(firsts, spark, trigger))
 
 
 def valid_hire_rows(stream: DataFrame) -> DataFrame:

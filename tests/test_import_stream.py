@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime
+import os
 
 import pytest
 
@@ -48,3 +49,11 @@ def test_tables_do_not_depend_on_grouping_or_order(spark, tmp_path, batches):
         ("a/jobs.csv", 2, "duplicate_value", "5,Cook"), ("b/jobs.csv", 1, "duplicate_key", "5,Baker"),
         ("d/hired_employees.csv", 1, "duplicate_key", "1,Ann,2021-11-01T00:00:00Z,1,1"),
         ("d/hired_employees.csv", 2, "bad_type", "x,Cy,,1,1")]
+
+
+def test_state_has_no_more_partitions_than_cores(spark, tmp_path):
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    imported(spark, str(tmp_path), [[0]])
+    parts = [x for x in os.listdir(tmp_path / "checkpoint/first_lines/state/0") if x.isdigit()]
+    assert 0 < len(parts) <= spark.sparkContext.defaultParallelism < int(before)
+    assert spark.conf.get("spark.sql.shuffle.partitions") == before
