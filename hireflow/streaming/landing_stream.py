@@ -216,9 +216,7 @@ def start_dedup_stream(stream: DataFrame, root: str, checkpoint: str,
 
     writer = (agg.writeStream.outputMode("update").foreachBatch(sink)
               .option("checkpointLocation", checkpoint))
-    if trigger:
-        writer = writer.trigger(**trigger)
-    return writer.start()
+    return _start(writer, stream.sparkSession, trigger)
 
 
 def dedup_result(spark: SparkSession, root: str) -> DataFrame:
