@@ -4,11 +4,12 @@ recorded durably, and a stopped run picks up where it left off.
 State lives in one folder on shared storage (under the cluster's
 ``spark.checkpoint.dir`` by default):
 
-* ``lines/``    — checked hire lines, one partition per object, rewritten
-  whole when an object is processed again (dynamic partition overwrite), so
-  a retried or repeated object never duplicates lines;
-* ``finished/`` — one record per finished object, written only after its
-  lines are in place.
+* ``lines/``    — checked hire lines, one partition (``part``) per group of
+  objects that was processed together;
+* ``finished/`` — one record per finished object with the part that has its
+  lines, written only after they are in place. Lines in any other part, as a
+  stopped run leaves them, don't count, so a retried or repeated object never
+  duplicates lines.
 
 The table is a pure function of the lines of finished objects — per id, the
 line with the smallest (path, line_no) — so it is consistent after every
@@ -18,6 +19,8 @@ still decides which line of a repeated id wins.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -46,9 +49,13 @@ def finished_objects(spark: SparkSession, state_dir: str) -> DataFrame | None:
 
 def run_incremental_import(spark: SparkSession, files: DataFrame, lines: DataFrame,
                            state_dir: str, objects_per_group: int = 8,
-                           max_objects: int | None = None, newest_first: bool = False) -> int:
+                           max_objects: int | None = None, newest_first: bool = False,
+                           most_groups: int = 8) -> int:
     """Processes pending hire objects, `objects_per_group` at a time.
 
+    Each group reads `lines` anew. When that would take more than `most_groups`
+    groups, they get more objects instead.
+
     Objects are taken in path order, or latest arrival first with
     ``newest_first=True`` (fresh deliveries reach the table sooner); either
     way the table's precedence stays path order. Stops after `max_objects`
@@ -67,15 +74,16 @@ def run_incremental_import(spark: SparkSession, files: DataFrame, lines: DataFra
         todo_now = todo[:max_objects]
     else:
         todo_now = todo
-    for start in range(0, len(todo_now), objects_per_group):
-        group = todo_now[start:start + objects_per_group]
+    size = max(objects_per_group, -(-len(todo_now) // most_groups))
+    for start in range(0, len(todo_now), size):
+        group = todo_now[start:start + size]
         group_files = files.where(F.col("file_id").isin(group))
         group_lines = lines.where(F.col("file_id").isin(group))
         parsed = parse_lines(data_lines(group_files, group_lines, tables=(HIRED_EMPLOYEES,)))
         checked = checked_lines(parsed, HIRED_EMPLOYEES).select(*_LINE_COLUMNS)
-        (checked.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .partitionBy("file_id").parquet(f"{state_dir}/lines"))
-        marks = group_files.select("file_id", "path", F.current_timestamp().alias("finished_at"))
+        part = F.lit(f"part-{uuid.uuid4().hex}").alias("part")
+        checked.select("*", part).write.mode("append").partitionBy("part").parquet(f"{state_dir}/lines")
+        marks = group_files.select("file_id", "path", F.current_timestamp().alias("finished_at"), part)
         marks.write.mode("append").parquet(f"{state_dir}/finished")
     return len(todo) - len(todo_now)
 
@@ -85,7 +93,8 @@ def _finished_lines(spark: SparkSession, state_dir: str) -> DataFrame | None:
     done = finished_objects(spark, state_dir)
     if staged is None or done is None:
         return None
-    return staged.join(done.select("file_id").distinct(), "file_id", "left_semi")
+    parts = done.groupBy("file_id").agg(F.min("part").alias("part"))
+    return staged.join(parts, ["file_id", "part"], "left_semi")
 
 
 def incremental_table(spark: SparkSession, state_dir: str) -> DataFrame:
