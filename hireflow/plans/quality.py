@@ -43,23 +43,20 @@ def invalid_hire_datetimes(hires: DataFrame) -> DataFrame:
 def hires_table_profile(hires: DataFrame) -> DataFrame:
     """Per column: rows, NULLs, distinct non-NULL values and longest text.
 
-    One aggregation pass computes every column's figures; the single
-    resulting row is unpivoted with ``inline``.
+    Each column is grouped by itself, so a task holds the values of one column
+    of its rows and not of all columns at once.
     """
-    text_cols = [f.name for f in hires.schema.fields if f.dataType.simpleString() == "string"]
-    aggs = [F.count(F.lit(1)).alias("_rows")]
-    for c in hires.columns:
-        aggs += [F.count(c).alias(f"{c}__n"), F.count_distinct(c).alias(f"{c}__d")]
-        if c in text_cols:
-            aggs.append(F.max(F.length(c)).alias(f"{c}__l"))
-    one = hires.agg(*aggs)
-    entries = [F.struct(F.lit(c).alias("column_name"), F.col("_rows").alias("rows"),
-                        (F.col("_rows") - F.col(f"{c}__n")).alias("nulls"),
-                        F.col(f"{c}__d").alias("distinct_values"),
-                        (F.col(f"{c}__l") if c in text_cols else F.lit(None)).cast("int")
-                        .alias("max_length"))
-               for c in hires.columns]
-    return one.select(F.inline(F.array(*entries)))
+    profile = None
+    for field in hires.schema.fields:
+        value = F.col(field.name)
+        longest = F.max(F.length(value)) if field.dataType.simpleString() == "string" else F.lit(None)
+        one = hires.groupBy(value).agg(F.count(F.lit(1)).alias("_rows")).agg(
+            F.coalesce(F.sum("_rows"), F.lit(0)).alias("rows"),
+            F.coalesce(F.sum(F.when(value.isNull(), F.col("_rows"))), F.lit(0)).alias("nulls"),
+            F.count(value).alias("distinct_values"), longest.cast("int").alias("max_length"),
+        ).select(F.lit(field.name).alias("column_name"), "rows", "nulls", "distinct_values", "max_length")
+        profile = one if profile is None else profile.unionByName(one)
+    return profile
 
 
 def _attach_groups(rows: DataFrame, keys: list[str], id_col: str = "id") -> DataFrame:

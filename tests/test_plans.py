@@ -48,3 +48,15 @@ def test_year_partitioned_copy_prunes_other_years(spark, sf001):
     assert pruned.collect() == reports.hires_by_quarter(hires, departments, jobs, 2021).collect()
     plan = pruned._jdf.queryExecution().executedPlan().toString()
     assert "PartitionFilters: [isnotnull(hire_year" in plan
+
+
+def test_profile_groups_each_column_by_itself(spark):
+    from hireflow.plans.quality import hires_table_profile
+
+    hires = spark.createDataFrame([(1, "Ann", None), (2, "ann", 7), (3, None, 7), (4, "Ann", 7)], "id int, name string, job_id int")
+    profile = hires_table_profile(hires)
+    # An Expand node would put the values of all columns into one task's memory.
+    assert "Expand" not in profile._jdf.queryExecution().executedPlan().toString()
+    assert sorted(map(tuple, profile.collect())) == [("id", 4, 0, 4, None), ("job_id", 4, 1, 1, None), ("name", 4, 1, 2, 3)]
+    assert sorted(map(tuple, hires_table_profile(hires.where("id > 9")).collect())) == [
+        ("id", 0, 0, 0, None), ("job_id", 0, 0, 0, None), ("name", 0, 0, 0, None)]
