@@ -6,6 +6,9 @@ the two shingles with the smallest hashes, in the order in which the text has
 them. Texts therefore share sketches when they have the same passages in the
 same order. Texts that share one are aligned, within a band around the
 diagonal that is as wide as the similarity asked for allows.
+
+That finds most links. The others are found by each text's rarest shingles: two
+similar texts always share some of them, so no link between groups is missed.
 """
 
 from __future__ import annotations
@@ -24,6 +27,9 @@ from hireflow.sinks.staging import Staged
 
 SHINGLE_WORDS, SKETCHES = 5, 32
 FILTER_BITS = 1 << 26
+# Shingles whose frequency is known when the rarest ones are picked: those seen twice in one of so many texts.
+ONE_IN, MOST_COMMON = 16, 500_000
+SHARED = 16  # rarest shingles that two similar texts have in common at least
 _LAST = np.iinfo(np.uint64).max
 
 
@@ -38,6 +44,18 @@ def _numbered(values: np.ndarray, doc: np.ndarray) -> np.ndarray:
     return mix64(values + number * np.uint64(0xD6E8FEB86659FD93))
 
 
+def numbered_shingles(words: Words) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """Which texts have shingles, where those of each start, the place of each shingle's text among them, and the shingles."""
+    runs = np.maximum(np.diff(words.doc_starts) - SHINGLE_WORDS + 1, 0)
+    long = np.flatnonzero(runs)
+    starts = np.cumsum(runs[long]) - runs[long]
+    doc = np.repeat(np.arange(len(long)), runs[long])
+    if not len(doc):
+        return long, starts, doc, np.zeros(0, dtype=np.uint64)
+    at = np.arange(len(doc)) - starts[doc] + words.doc_starts[long][doc]
+    return long, starts, doc, _numbered(shingles(words.hashes, SHINGLE_WORDS)[at], doc)
+
+
 def sketch(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Per text: two hashes of all its words in order, its number of words, and
     its sketches (rows of zeros for texts under five words)."""
@@ -50,13 +68,8 @@ def sketch(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         for salt in range(2):
             identity[filled, salt] = np.add.reduceat(mix64(words.hashes + mix64(place, 5), 7 + salt), words.doc_starts[filled])
     sketches = np.zeros((len(texts), SKETCHES), dtype=np.uint64)
-    runs = np.maximum(counts - SHINGLE_WORDS + 1, 0)
-    long = np.flatnonzero(runs)
+    long, starts, doc, values = numbered_shingles(words)
     if len(long):
-        starts = np.cumsum(runs[long]) - runs[long]
-        doc = np.repeat(np.arange(len(long)), runs[long])
-        at = np.arange(len(doc)) - starts[doc] + words.doc_starts[long][doc]
-        values = _numbered(shingles(words.hashes, SHINGLE_WORDS)[at], doc)
         for i in range(SKETCHES):
             hashes = mix64(values, 20 + i)
             picked = []
@@ -70,6 +83,28 @@ def sketch(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     return identity, counts, sketches
 
 
+def rarest_shingles(texts: list[bytes], common: np.ndarray, seen: np.ndarray, least: float) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Per text: its number of shingles, and how many of the rarest are given; then those of all texts in a row.
+
+    At most 1 - `least` of a text's shingles have no partner in a similar text. All texts rank shingles alike, so when that many of the rarest and `SHARED` more are
+    given, similar texts have `SHARED` of them in common (short texts: all but 1 - `least`). `common` (sorted)
+    was `seen` so often; any ranking is right, but a good one lets few unlike texts meet.
+    """
+    long, starts, doc, values = numbered_shingles(Words(texts))
+    sizes, given = np.zeros((2, len(texts)), dtype=np.int64)
+    if not len(long):
+        return sizes, given, values
+    sizes[long] = np.diff(np.append(starts, len(values)))
+    given[long] = np.floor((1 - least) * sizes[long] + 1e-9) + SHARED
+    rank = mix64(values, 13) >> np.uint64(8)
+    if len(common):
+        place = np.minimum(np.searchsorted(common, values), len(common) - 1)
+        rank |= np.where(common[place] == values, np.minimum(seen[place], 255), 0).astype(np.uint64) << np.uint64(56)
+    order = np.lexsort((rank, doc))
+    given = np.minimum(given, sizes)
+    return sizes, given, values[order[np.arange(len(values)) - starts[doc] < given[long][doc]]]
+
+
 def edit_distance(a: np.ndarray, b: np.ndarray, most: int) -> int:
     """Insertions, deletions and replacements that turn `a` into `b`; most + 1 if more than `most`.
 
@@ -196,15 +231,19 @@ def similar_texts(docs: DataFrame, texts: DataFrame, least: float) -> DataFrame:
 
     In every bucket all texts are aligned with one of them, its leader, so work
     grows with the number of texts in a bucket and not with its square. Similar
-    texts share many buckets and so meet through several leaders. A sketch from
-    a passage that many texts hold brings them to an unrelated leader; there are
-    enough sketches for similar texts to share one from the rest of them too.
+    texts share many buckets and so mostly meet through some leader; `links_between_groups`
+    finds those that don't.
     """
     members = Staged(meeting_places(texts, least), "near-members")
     leaders = members.df.groupBy("bucket").agg(F.min("node").alias("a"), F.count(F.lit(1)).alias("n")).where("n > 1")
-    pairs = Staged(members.df.join(leaders, "bucket").where("node <> a").select("a", F.col("node").alias("b")).distinct(),
-                   "near-pairs")
+    links = aligned_pairs(docs, members.df.join(leaders, "bucket").where("node <> a").select("a", F.col("node").alias("b")), least)
     members.discard()
+    return links
+
+
+def aligned_pairs(docs: DataFrame, pairs: DataFrame, least: float) -> DataFrame:
+    """The distinct `pairs` (a, b) of ids whose texts in `docs` (doc_id, text) are at least `least` alike."""
+    pairs = Staged(pairs.distinct(), "near-pairs")
     nodes = pairs.df.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct()
     # Not a semi-join: the optimizer would move that below the bitmap, and shuffle all texts.
     read = Staged(mostly_wanted(docs.select("doc_id", "text"), nodes).join(nodes, "doc_id")
@@ -215,6 +254,54 @@ def similar_texts(docs: DataFrame, texts: DataFrame, least: float) -> DataFrame:
     return links.df
 
 
+def common_shingles(docs: DataFrame) -> tuple[np.ndarray, np.ndarray]:
+    """Shingles that many texts hold, sorted, and how often they were seen in some of the texts."""
+    def listed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for _, texts in text_pieces(batch, "text"):
+                yield pa.RecordBatch.from_arrays([pa.array(numbered_shingles(Words(texts))[3].view(np.int64))], ["key"])
+
+    some = docs.where(F.pmod(F.xxhash64(F.lit("common"), "doc_id"), F.lit(ONE_IN)) == 0).select("text")
+    found = (some.mapInArrow(listed, "key long").groupBy("key").agg(F.count(F.lit(1)).alias("seen")).where("seen > 1")
+             .orderBy(F.desc("seen"), "key").limit(MOST_COMMON).toArrow())
+    common, seen = found["key"].to_numpy().view(np.uint64), found["seen"].to_numpy()
+    order = np.argsort(common)
+    return common[order], seen[order]
+
+
+def links_between_groups(docs: DataFrame, groups: DataFrame, least: float) -> DataFrame:
+    """All links (a, b) between texts of different `groups` (node, component), whose text `docs` (doc_id, text) has."""
+    id_type = docs.schema["doc_id"].dataType.simpleString()
+    common = docs.sparkSession.sparkContext.broadcast(common_shingles(docs))
+
+    def picked(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for first, texts in text_pieces(batch, "text"):
+                sizes, given, keys = rarest_shingles(texts, *common.value, least)
+                ends = pa.array(np.concatenate(([0], np.cumsum(given))), pa.int32())
+                yield pa.RecordBatch.from_arrays(
+                    [batch.column("doc_id").slice(first, len(texts)), pa.array(sizes),
+                     pa.ListArray.from_arrays(ends, pa.array(keys.view(np.int64)))], ["node", "size", "keys"])
+
+    rare = Staged(docs.select("doc_id", "text").mapInArrow(picked, f"node {id_type}, size long, keys array<long>")
+                  .join(groups, "node"), "near-rare")
+    needed = F.size("keys") - F.floor((1 - least) * F.col("size") + 1e-9)
+    rows = rare.df.select("node", "component", "size", needed.alias("needed"), F.explode("keys").alias("key"))
+    shared = Staged(rows.groupBy("key").agg(F.min("component").alias("low"), F.max("component").alias("high"))
+                    .where("low < high").select("key"), "near-shared")
+    met = Staged(mostly_wanted(rows, shared.df, "key").join(shared.df, "key"), "near-met")
+    rare.discard()
+    shared.discard()
+    one, other = (met.df.select("key", *(F.col(c).alias(f"{c}_{side}") for c in ("node", "component", "size", "needed"))) for side in "ab")
+    alike_in_size = F.least("size_a", "size_b") >= F.greatest("size_a", "size_b") * least - 1e-6
+    pairs = (one.join(other, "key").where((F.col("component_a") < F.col("component_b")) & alike_in_size)
+             .groupBy(F.col("node_a").alias("a"), F.col("node_b").alias("b"))
+             .agg(F.count(F.lit(1)).alias("shared"), F.min(F.least("needed_a", "needed_b")).alias("needed")).where("shared >= needed"))
+    links = aligned_pairs(docs, pairs.select("a", "b"), least)
+    met.discard()
+    return links
+
+
 def near_duplicates(docs: DataFrame, least: float = 0.8) -> DataFrame:
     """Groups of near-duplicates among the rows of `docs` (doc_id, text; other columns are ignored).
 
@@ -232,12 +319,16 @@ def near_duplicates(docs: DataFrame, least: float = 0.8) -> DataFrame:
     texts = Staged(sketched.groupBy(*same).agg(
         F.min("doc_id").alias("node"), F.min(F.struct("n_words", "sketches")).alias("s"))
         .select(*same, "node", "s.n_words", "s.sketches"), "distinct-texts").df
-    links = similar_texts(docs, texts.where(F.col("node").isNotNull()), least)
+    nodes = texts.where(F.col("node").isNotNull())
+    links = similar_texts(docs, nodes, least)
     # Repeated ids with different texts tie those texts together.
     ties = (sketched.join(texts.select(*same, "node"), same).where("doc_id <> node")
             .select(F.col("node").alias("b"), F.col("doc_id").alias("a"))
             .join(texts.select(F.col("node").alias("a")), "a", "left_semi"))
-    groups = connected_components(ties.select("a", "b").unionByName(links))
+    found = connected_components(ties.select("a", "b").unionByName(links))
+    all_nodes = nodes.select("node").distinct().join(found, "node", "left").select("node", F.coalesce("component", "node").alias("component"))
+    more = links_between_groups(docs, all_nodes, least)
+    groups = connected_components(found.select(F.col("node").alias("a"), F.col("component").alias("b")).unionByName(more))
     named = (texts.select(*same, "node").join(groups, "node", "left")
              .select(*same, F.coalesce("component", "node").alias("group_id")))
     return (sketched.select("doc_id", *same).join(named, same)

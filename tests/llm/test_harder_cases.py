@@ -38,6 +38,24 @@ def test_near_copies_that_share_a_passage_with_all_texts(spark, shared, changes)
     assert len(set(group.values())) >= 150
 
 
+def test_no_link_between_texts_is_missed(spark):
+    """Most of each text stands in all of them, so similar texts seldom meet by their sketches."""
+    rng = random.Random(4)
+    words = lambda n: [f"w{rng.randrange(1 << 30)}" for _ in range(n)]
+    passage, texts = words(225), []
+    for _ in range(300):
+        own = words(75)
+        copy = own.copy()
+        for i in range(11):
+            copy[i * 75 // 11] = "changed"
+        texts += [" ".join(passage + own), " ".join(passage + copy)]
+    assert all(near_dedup.similarity(a.encode(), b.encode(), 0.5) >= 0.8 for a, b in itertools.batched(texts, 2))
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    group = {r.doc_id: r.group_id for r in near_dedup.near_duplicates(docs).collect()}
+    assert all(group[i] == group[i + 1] for i in range(0, 600, 2))
+    assert len(set(group.values())) == 300
+
+
 def brute_site_lines(pages, share=0.3, least=3):
     split = {}
     for page, url, html in pages:
