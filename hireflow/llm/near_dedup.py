@@ -29,7 +29,7 @@ SHINGLE_WORDS, SKETCHES = 5, 32
 FILTER_BITS = 1 << 26
 # Shingles whose frequency is known when the rarest ones are picked: those seen twice in one of so many texts.
 ONE_IN, MOST_COMMON = 16, 500_000
-SHARED = 16  # rarest shingles that two similar texts have in common at least
+SHARED = 16  # rarest shingles that two similar texts have in common, unless that takes common ones
 _LAST = np.iinfo(np.uint64).max
 
 
@@ -86,8 +86,9 @@ def sketch(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
 def rarest_shingles(texts: list[bytes], common: np.ndarray, seen: np.ndarray, least: float) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Per text: its number of shingles, and how many of the rarest are given; then those of all texts in a row.
 
-    At most 1 - `least` of a text's shingles have no partner in a similar text. All texts rank shingles alike, so when that many of the rarest and `SHARED` more are
-    given, similar texts have `SHARED` of them in common (short texts: all but 1 - `least`). `common` (sorted)
+    At most 1 - `least` of a text's shingles have no partner in a similar text. All texts rank shingles alike, so when that many of the rarest and some more are
+    given, similar texts have as many in common as the one with fewer more. One more is enough; up to `SHARED` are given, but none that is `common`
+    beyond the first, or else all texts with a widespread passage would meet there. `common` (sorted)
     was `seen` so often; any ranking is right, but a good one lets few unlike texts meet.
     """
     long, starts, doc, values = numbered_shingles(Words(texts))
@@ -95,13 +96,16 @@ def rarest_shingles(texts: list[bytes], common: np.ndarray, seen: np.ndarray, le
     if not len(long):
         return sizes, given, values
     sizes[long] = np.diff(np.append(starts, len(values)))
-    given[long] = np.floor((1 - least) * sizes[long] + 1e-9) + SHARED
     rank = mix64(values, 13) >> np.uint64(8)
+    is_common = np.zeros(len(values), dtype=bool)
     if len(common):
         place = np.minimum(np.searchsorted(common, values), len(common) - 1)
-        rank |= np.where(common[place] == values, np.minimum(seen[place], 255), 0).astype(np.uint64) << np.uint64(56)
+        is_common = common[place] == values
+        rank |= np.where(is_common, np.minimum(seen[place], 255), 0).astype(np.uint64) << np.uint64(56)
     order = np.lexsort((rank, doc))
-    given = np.minimum(given, sizes)
+    unmatched = np.floor((1 - least) * sizes[long] + 1e-9).astype(np.int64)
+    more = np.clip(np.add.reduceat(~is_common, starts, dtype=np.int64) - unmatched, 1, SHARED)
+    given[long] = np.minimum(unmatched + more, sizes[long])
     return sizes, given, values[order[np.arange(len(values)) - starts[doc] < given[long][doc]]]
 
 

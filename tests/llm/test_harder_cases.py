@@ -56,6 +56,22 @@ def test_no_link_between_texts_is_missed(spark):
     assert len(set(group.values())) == 300
 
 
+def test_unlike_texts_do_not_meet_by_a_passage_that_all_have():
+    """Texts of 100 shingles, 66 of them in all texts; two of each text's own are changed in its copy."""
+    rng = random.Random(6)
+    words = lambda n: [f"w{rng.randrange(1 << 30)}" for _ in range(n)]
+    passage, texts = words(70), []
+    for _ in range(40):
+        own = words(34)
+        texts += [" ".join(passage + own).encode(), " ".join(passage + own[:10] + ["changed"] + own[11:]).encode()]
+    common = np.sort(near_dedup.numbered_shingles(near_dedup.Words([" ".join(passage).encode()]))[3])
+    sizes, given, keys = near_dedup.rarest_shingles(texts, common, np.full(len(common), 40), 0.8)
+    assert set(sizes) == {100} and min(given) > 20
+    found = [set(keys[end - n:end].tolist()) for end, n in zip(np.cumsum(given), given, strict=True)]
+    assert all(len(a & b) >= min(len(a), len(b)) - 20 for a, b in itertools.batched(found, 2))
+    assert not any(found[i] & found[j] for i in range(80) for j in range(i) if i // 2 != j // 2)
+
+
 def brute_site_lines(pages, share=0.3, least=3):
     split = {}
     for page, url, html in pages:
