@@ -169,6 +169,10 @@ class ImportQueries:
     lines: StreamingQuery
     firsts: StreamingQuery
 
+    def log_all_available(self) -> None:
+        """Waits until all lines that have arrived are in the log; the second query follows at its own pace."""
+        self.lines.processAllAvailable()
+
     def processAllAvailable(self) -> None:
         self.lines.processAllAvailable()
         self.firsts.processAllAvailable()

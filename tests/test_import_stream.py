@@ -51,6 +51,21 @@ def test_tables_do_not_depend_on_grouping_or_order(spark, tmp_path, batches):
         ("d/hired_employees.csv", 2, "bad_type", "x,Cy,,1,1")]
 
 
+def test_objects_may_arrive_while_earlier_ones_are_worked_on(spark, tmp_path):
+    """Between arrivals only the log is waited for."""
+    query = None
+    for number, rows in enumerate(ROWS):
+        spark.createDataFrame(rows, STREAM_SCHEMA).coalesce(1).write.mode("append").parquet(f"{tmp_path}/source")
+        query = query or start_import_stream(landing_stream(spark, f"{tmp_path}/source"), f"{tmp_path}/out", f"{tmp_path}/checkpoint")
+        query.log_all_available()
+        assert spark.read.parquet(f"{tmp_path}/out/lines").select("file").distinct().count() == number + 1
+    query.processAllAvailable()
+    query.stop()
+    stream = ImportStream(f"{tmp_path}/out")
+    assert sorted(map(tuple, stream.kept(spark, JOBS).collect())) == [(1, "Cook"), (6, "Baker")]
+    assert sorted(map(tuple, stream.quarter_counts(spark).collect())) == [(2021, 1, 1), (2021, 2, 1)]
+
+
 def test_state_has_no_more_partitions_than_cores(spark, tmp_path):
     before = spark.conf.get("spark.sql.shuffle.partitions")
     imported(spark, str(tmp_path), [[0]])
