@@ -217,6 +217,11 @@ def test_toxic_words_are_learned(spark):
     assert toxicity.toxicity(docs, docs, labels.limit(0)).where("score = 0").count() == len(texts)
 
 
+def test_toxicity_is_learned_outside_the_driver(spark, monkeypatch):
+    monkeypatch.setattr(toxicity, "fit", lambda texts, toxic: os.getpid())
+    assert toxicity.fit_in_task(spark, [], np.zeros(0)) != os.getpid()
+
+
 def test_language_model_counts(spark, docs, rows):
     ranks = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")
     found = language_model.score_texts(docs, docs, ranks, frequent_words=3).collect()
