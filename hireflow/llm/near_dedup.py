@@ -14,6 +14,7 @@ similar texts always share some of them, so no link between groups is missed.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -30,6 +31,7 @@ FILTER_BITS = 1 << 26
 # Shingles whose frequency is known when the rarest ones are picked: those seen twice in one of so many texts.
 ONE_IN, MOST_COMMON = 16, 500_000
 SHARED = 16  # rarest shingles that two similar texts have in common, unless that takes common ones
+TRIES = 8  # pairs of texts that are aligned at once to link two groups
 _LAST = np.iinfo(np.uint64).max
 
 
@@ -274,7 +276,7 @@ def common_shingles(docs: DataFrame) -> tuple[np.ndarray, np.ndarray]:
 
 
 def links_between_groups(docs: DataFrame, groups: DataFrame, least: float) -> DataFrame:
-    """All links (a, b) between texts of different `groups` (node, component), whose text `docs` (doc_id, text) has."""
+    """Links (a, b) that join all `groups` (node, component) with similar texts, which `docs` (doc_id, text) has."""
     id_type = docs.schema["doc_id"].dataType.simpleString()
     common = docs.sparkSession.sparkContext.broadcast(common_shingles(docs))
 
@@ -300,10 +302,41 @@ def links_between_groups(docs: DataFrame, groups: DataFrame, least: float) -> Da
     alike_in_size = F.least("size_a", "size_b") >= F.greatest("size_a", "size_b") * least - 1e-6
     pairs = (one.join(other, "key").where((F.col("component_a") < F.col("component_b")) & alike_in_size)
              .groupBy(F.col("node_a").alias("a"), F.col("node_b").alias("b"))
-             .agg(F.count(F.lit(1)).alias("shared"), F.min(F.least("needed_a", "needed_b")).alias("needed")).where("shared >= needed"))
-    links = aligned_pairs(docs, pairs.select("a", "b"), least)
+             .agg(F.count(F.lit(1)).alias("shared"), F.min(F.least("needed_a", "needed_b")).alias("needed"),
+                  F.min("component_a").alias("group_a"), F.min("component_b").alias("group_b")).where("shared >= needed"))
+    pairs = Staged(pairs.drop("needed"), "near-candidates")
     met.discard()
-    return links
+    return links_that_join(docs, pairs, least)
+
+
+def links_that_join(docs: DataFrame, pairs: Staged, least: float) -> DataFrame:
+    """Links (a, b) among `pairs` (a, b, shared, group_a, group_b) that join all groups which any of the pairs links.
+
+    A text that belongs to a large group is paired with most of it, though one link is enough. So each turn aligns at most
+    `TRIES` pairs for every two groups, of those that share most, and then leaves out pairs whose texts have come together.
+    Once at most twice as many pairs are left as the first turn takes, or a turn finds no link, all that are left are aligned.
+    """
+    links, few, is_stuck = [], None, False
+    while True:
+        best = Staged(pairs.df.groupBy("group_a", "group_b", F.pmod(F.xxhash64("a", "b"), F.lit(TRIES)))
+                      .agg(F.max(F.struct("shared", "a", "b")).alias("best")).select("best.a", "best.b", "group_a", "group_b"), "near-best")
+        few = few or 2 * best.df.count()
+        if is_stuck or pairs.df.count() <= few:
+            links.append(aligned_pairs(docs, pairs.df.select("a", "b"), least))
+            best.discard()
+            pairs.discard()
+            return reduce(DataFrame.unionByName, links)
+        links.append(aligned_pairs(docs, best.df.select("a", "b"), least))
+        merged = connected_components(best.df.join(links[-1], ["a", "b"]).select(F.col("group_a").alias("a"), F.col("group_b").alias("b")))
+        one, other = (F.coalesce(f"into_{side}", f"group_{side}") for side in "ab")
+        left = Staged(pairs.df.join(best.df.select("a", "b"), ["a", "b"], "left_anti")
+                      .join(merged.toDF("group_a", "into_a"), "group_a", "left").join(merged.toDF("group_b", "into_b"), "group_b", "left")
+                      .select("a", "b", "shared", F.least(one, other).alias("group_a"), F.greatest(one, other).alias("group_b"))
+                      .where("group_a <> group_b"), "near-candidates")
+        is_stuck = merged.isEmpty()
+        pairs.discard()
+        best.discard()
+        pairs = left
 
 
 def near_duplicates(docs: DataFrame, least: float = 0.8) -> DataFrame:

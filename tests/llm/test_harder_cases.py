@@ -56,6 +56,25 @@ def test_no_link_between_texts_is_missed(spark):
     assert len(set(group.values())) == 300
 
 
+def test_a_large_group_is_joined_by_few_alignments(spark, monkeypatch):
+    """Texts of 60 words that differ in one; 150 are in one group, each of the other 30 is alone."""
+    rng, aligned, align = random.Random(8), [], near_dedup.aligned_pairs
+    words = [f"w{rng.randrange(1 << 30)}" for _ in range(60)]
+    texts = [(i, " ".join([*words[:i % 60], f"changed{i}", *words[i % 60 + 1:]])) for i in range(180)]
+    docs = spark.createDataFrame(texts, "doc_id long, text string")
+    groups = spark.createDataFrame([(i, 0 if i < 150 else i) for i in range(180)], "node long, component long")
+
+    def counted(docs, pairs, least):
+        aligned.append(pairs.count())
+        return align(docs, pairs, least)
+
+    monkeypatch.setattr(near_dedup, "aligned_pairs", counted)
+    links = near_dedup.links_between_groups(docs, groups, 0.8)
+    joined = near_dedup.connected_components(links.select("a", "b").union(groups))
+    assert joined.select("component").distinct().count() == 1
+    assert sum(aligned) < 2500  # of 4935 pairs in different groups
+
+
 def test_unlike_texts_do_not_meet_by_a_passage_that_all_have():
     """Texts of 100 shingles, 66 of them in all texts; two of each text's own are changed in its copy."""
     rng = random.Random(6)
